@@ -42,14 +42,17 @@ def ingest_flights(lines: DataFrame, table: str, quarantine: str, checkpoint: st
     return read_batches(lines.sparkSession, table).select(*FLIGHT_COLUMNS)
 
 
-_MONTH_KEYS = [F.col("date.year").alias("year"), F.col("date.month").alias("month")]
+def _month_keys():
+    return [F.col("date.year").alias("year"), F.col("date.month").alias("month")]
+
+
 _TOTAL_COLUMNS = ["batch_id", "year", "month", "elapsed", "carrier", "weather", "nas", "late_aircraft"]
 
 
 def delay_totals_stream(lines: DataFrame, out: str, checkpoint: str, **run_args) -> DataFrame:
     """Per micro-batch and (year, month): scheduled minutes and the four delay-cause sums."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        totals = delay_totals(load_flights(batch), _MONTH_KEYS)
+        totals = delay_totals(load_flights(batch), _month_keys())
         write_batch(totals, out, batch_id)
 
     run(lines, handle, checkpoint, **run_args)
@@ -59,7 +62,7 @@ def delay_totals_stream(lines: DataFrame, out: str, checkpoint: str, **run_args)
 def delay_shares_stream(lines: DataFrame, out: str, checkpoint: str, **run_args) -> DataFrame:
     """Per micro-batch and (year, month) with a delayed flight: each cause as a share of scheduled minutes."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(delay_shares(delay_totals(load_flights(batch), _MONTH_KEYS), ["year", "month"]), out, batch_id)
+        write_batch(delay_shares(delay_totals(load_flights(batch), _month_keys()), ["year", "month"]), out, batch_id)
 
     run(lines, handle, checkpoint, **run_args)
     return read_batches(lines.sparkSession, out).select(
