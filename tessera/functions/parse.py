@@ -28,6 +28,11 @@ def strict_int(text: Column | str, default: int | None = None) -> Column:
     return parsed if default is None else F.coalesce(parsed, F.lit(default))
 
 
+def clean_int_columns(df, cols: list[str], default: int | None = -1):
+    """Cast text columns to int; blank, ``NA`` and malformed values take ``default``."""
+    return df.withColumns({c: strict_int(F.col(c), default) for c in cols})
+
+
 def plain_int(text: Column | str) -> Column:
     """Unsigned decimal digits within int range, else NULL."""
     c = _col(text)
