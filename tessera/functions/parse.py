@@ -56,25 +56,38 @@ def csv_field_count(line: Column | str) -> Column:
     return F.length(stripped) - F.length(F.replace(stripped, F.lit(","), F.lit(""))) + 1
 
 
+# A month-first date: three digit runs split by non-digits, anything after a further non-digit ignored.
+DATE_SHAPE = r"^[0-9]+[^0-9]+[0-9]+[^0-9]+[0-9]+(?:[^0-9].*)?\z"
+# A clock time: hour and minute, then optionally a separator and the second.
+TIME_SHAPE = r"^[0-9]+[^0-9]+[0-9]+(?:[^0-9]+[0-9]+(?:[^0-9].*)?)?\z"
+
+
+def _digit_runs(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+
+
 def month_first_date(text: Column | str) -> Column:
     """``struct<year, month, day>`` from a date whose parts are separated by any non-digits.
 
     Parts are positional (month, day, year) and not validated, so an ISO date
     gives month 2013. NULL when there are fewer than three parts or a part is
-    not an integer.
+    not an integer. The shape is checked by one pattern; the parts are then
+    the first three digit runs.
     """
-    parts = F.split(_col(text), r"[^0-9]+", -1)
-    month, day, year = (strict_int(F.get(parts, i)) for i in range(3))
-    ok = (F.size(parts) >= 3) & month.isNotNull() & day.isNotNull() & year.isNotNull()
+    c = _col(text)
+    runs = _digit_runs(c)
+    month, day, year = (F.get(runs, i).try_cast("int") for i in range(3))
+    ok = c.rlike(DATE_SHAPE) & month.isNotNull() & day.isNotNull() & year.isNotNull()
     return F.when(ok, F.struct(year.alias("year"), month.alias("month"), day.alias("day")))
 
 
 def clock_time(text: Column | str) -> Column:
     """``struct<hour, minute, second>`` from ``h:mm`` or ``h:mm:ss``; second defaults to 0."""
-    parts = F.split(_col(text), r"[^0-9]+", -1)
-    hour, minute = strict_int(F.get(parts, 0)), strict_int(F.get(parts, 1))
-    second = F.when(F.size(parts) >= 3, strict_int(F.get(parts, 2))).otherwise(F.lit(0))
-    ok = (F.size(parts) >= 2) & hour.isNotNull() & minute.isNotNull() & second.isNotNull()
+    c = _col(text)
+    runs = _digit_runs(c)
+    hour, minute = F.get(runs, 0).try_cast("int"), F.get(runs, 1).try_cast("int")
+    second = F.when(F.size(runs) >= 3, F.get(runs, 2).try_cast("int")).otherwise(F.lit(0))
+    ok = c.rlike(TIME_SHAPE) & hour.isNotNull() & minute.isNotNull() & second.isNotNull()
     return F.when(ok, F.struct(hour.alias("hour"), minute.alias("minute"), second.alias("second")))
 
 

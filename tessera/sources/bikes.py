@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import month_first_date, month_first_datetime, strict_double, strict_int
+from tessera.sources.records import parse_once
 
 STATION_COLUMNS = ["line_no", "id", "name", "latitude", "longitude", "capacity", "landmark", "onlineDate"]
 TRIP_COLUMNS = ["file_name", "line_no", "tripId", "startTime", "stopTime", "bikeId", "tripDuration",
@@ -19,12 +20,12 @@ def _station_candidates(lines: DataFrame) -> DataFrame:
     def g(i):
         return F.get(F.col("__f"), i)
 
-    parsed = lines.withColumn("__f", f).select(
-        "line_no", "line", F.size("__f").alias("__n"),
+    parsed = parse_once(lines.withColumn("__f", f), [
+        F.col("line_no"), F.col("line"), F.size("__f").alias("__n"),
         strict_int(g(0)).alias("id"), g(1).alias("name"),
         strict_double(g(2)).alias("latitude"), strict_double(g(3)).alias("longitude"),
         strict_int(g(4)).alias("capacity"), strict_int(g(5)).alias("landmark"),
-        month_first_date(g(6)).alias("onlineDate"))
+        month_first_date(g(6)).alias("onlineDate")])
     reason = (F.when(F.col("line").startswith("id"), F.lit("header"))
               .when(F.col("__n") != 7, F.lit("field_count"))
               .when(F.col("id").isNull() | F.col("capacity").isNull() | F.col("landmark").isNull(),
@@ -51,14 +52,14 @@ def _trip_candidates(lines: DataFrame) -> DataFrame:
     def g(i):
         return F.get(F.col("__f"), i)
 
-    parsed = lines.withColumn("__f", f).select(
-        "file_name", "line_no", "line", F.size("__f").alias("__n"),
+    parsed = parse_once(lines.withColumn("__f", f), [
+        F.col("file_name"), F.col("line_no"), F.col("line"), F.size("__f").alias("__n"),
         strict_int(g(0)).alias("tripId"),
         month_first_datetime(g(1)).alias("startTime"), month_first_datetime(g(2)).alias("stopTime"),
         strict_int(g(3)).alias("bikeId"), strict_int(g(4)).alias("tripDuration"),
         strict_int(g(5)).alias("fromStationId"), g(6).alias("fromStationName"),
         strict_int(g(7)).alias("toStationId"), g(8).alias("toStationName"),
-        g(9).alias("userType"), g(10).alias("gender"), g(11).alias("birthday"))
+        g(9).alias("userType"), g(10).alias("gender"), g(11).alias("birthday")])
     ints = ["tripId", "bikeId", "tripDuration", "fromStationId", "toStationId"]
     bad_int = F.lit(False)
     for name in ints:

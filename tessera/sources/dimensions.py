@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import csv_field_count, strict_float, strict_int
+from tessera.sources.records import parse_once
 
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -29,15 +30,16 @@ def load_airports(lines: DataFrame) -> DataFrame:
     """
     parsed = lines.select("line_no", csv_field_count("line").alias("__n"),
                           _csv("line", AIRPORT_FIELDS).alias("__r"))
+
     def r(name):
         return F.coalesce(F.col(f"__r.{name}"), F.lit(""))
 
-    out = parsed.select(
-        "line_no", "__n",
+    out = parse_once(parsed, [
+        F.col("line_no"), F.col("__n"),
         *[r(n).alias(n) for n in ["iata", "airport", "city", "state", "country"]],
         strict_float(F.col("__r.lat")).alias("latitude"),
         strict_float(F.col("__r.long")).alias("longitude"),
-    )
+    ])
     keep = ((F.col("__n") == 7) & (F.col("iata") != "iata")
             & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return out.filter(keep).drop("__n")
@@ -45,8 +47,8 @@ def load_airports(lines: DataFrame) -> DataFrame:
 
 def load_carriers(lines: DataFrame) -> DataFrame:
     """Carriers from ``"code","description"`` lines under an unquoted ``Code,...`` header."""
-    parsed = lines.select("line_no", "line", csv_field_count("line").alias("__n"),
-                          _csv("line", CARRIER_FIELDS).alias("__r"))
+    parsed = parse_once(lines, [F.col("line_no"), F.col("line"), csv_field_count("line").alias("__n"),
+                                _csv("line", CARRIER_FIELDS).alias("__r")])
     header = F.get(F.split(F.col("line"), ",", -1), 0) == "Code"
     return (parsed.filter((F.col("__n") == 2) & ~header)
             .select("line_no",

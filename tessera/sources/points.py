@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.sources.records import parse_once
+
 # Region labels, in order; a label's id is its 0-based position in this list.
 REGION_LABELS = ("AK AL AR AS AZ CA CO CQ CT DC DE FL GA GU HI IA ID IL IN KS KY LA MA MD ME MI MN MO MS MT "
                  "NA NC ND NE NH NJ NM NV NY OH OK OR PA PR RI SC SD TN TX UT VA VI VT WA WI WV WY").split()
@@ -29,10 +31,10 @@ def _candidates(lines: DataFrame) -> DataFrame:
     reason = (F.when(test & ~test_ok, F.lit("malformed"))
               .when(test & (label_pos == 0), F.lit("unknown_label"))
               .when(~test & ~train_ok, F.lit("malformed")))
-    return lines.select(
-        "file_name", "line_no", "line", test.alias("test"),
+    return parse_once(lines, [
+        F.col("file_name"), F.col("line_no"), F.col("line"), test.alias("test"),
         F.when(test, (label_pos - 1).cast("int")).alias("label_id"),
-        x.try_cast("double").alias("x"), y.try_cast("double").alias("y"), reason.alias("reason"))
+        x.try_cast("double").alias("x"), y.try_cast("double").alias("y"), reason.alias("reason")])
 
 
 def parse_points(lines: DataFrame) -> DataFrame:
