@@ -20,8 +20,8 @@ def _station_candidates(lines: DataFrame) -> DataFrame:
     def g(i):
         return F.get(F.col("__f"), i)
 
-    parsed = parse_once(lines.withColumn("__f", f), [
-        F.col("line_no"), F.col("line"), F.size("__f").alias("__n"),
+    parsed = parse_once(lines.withColumn("__f", f), ["line_no", "line"], [
+        F.size("__f").alias("__n"),
         strict_int(g(0)).alias("id"), g(1).alias("name"),
         strict_double(g(2)).alias("latitude"), strict_double(g(3)).alias("longitude"),
         strict_int(g(4)).alias("capacity"), strict_int(g(5)).alias("landmark"),
@@ -52,8 +52,8 @@ def _trip_candidates(lines: DataFrame) -> DataFrame:
     def g(i):
         return F.get(F.col("__f"), i)
 
-    parsed = parse_once(lines.withColumn("__f", f), [
-        F.col("file_name"), F.col("line_no"), F.col("line"), F.size("__f").alias("__n"),
+    parsed = parse_once(lines.withColumn("__f", f), ["file_name", "line_no", "line"], [
+        F.size("__f").alias("__n"),
         strict_int(g(0)).alias("tripId"),
         month_first_datetime(g(1)).alias("startTime"), month_first_datetime(g(2)).alias("stopTime"),
         strict_int(g(3)).alias("bikeId"), strict_int(g(4)).alias("tripDuration"),

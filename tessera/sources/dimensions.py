@@ -34,8 +34,8 @@ def load_airports(lines: DataFrame) -> DataFrame:
     def r(name):
         return F.coalesce(F.col(f"__r.{name}"), F.lit(""))
 
-    out = parse_once(parsed, [
-        F.col("line_no"), F.col("__n"),
+    out = parse_once(parsed, ["line_no"], [
+        F.col("__n"),
         *[r(n).alias(n) for n in ["iata", "airport", "city", "state", "country"]],
         strict_float(F.col("__r.lat")).alias("latitude"),
         strict_float(F.col("__r.long")).alias("longitude"),
@@ -47,8 +47,8 @@ def load_airports(lines: DataFrame) -> DataFrame:
 
 def load_carriers(lines: DataFrame) -> DataFrame:
     """Carriers from ``"code","description"`` lines under an unquoted ``Code,...`` header."""
-    parsed = parse_once(lines, [F.col("line_no"), F.col("line"), csv_field_count("line").alias("__n"),
-                                _csv("line", CARRIER_FIELDS).alias("__r")])
+    parsed = parse_once(lines, ["line_no", "line"], [csv_field_count("line").alias("__n"),
+                                                     _csv("line", CARRIER_FIELDS).alias("__r")])
     header = F.get(F.split(F.col("line"), ",", -1), 0) == "Code"
     return (parsed.filter((F.col("__n") == 2) & ~header)
             .select("line_no",

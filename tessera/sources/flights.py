@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.parse import strict_int
+from tessera.sources.records import parse_once
 
 MISSING = -1
 
@@ -42,13 +43,18 @@ _FIELDS = "__fields"
 
 
 def classify_flight_lines(lines: DataFrame) -> DataFrame:
-    """Add the split fields and a ``status``: header, short, empty_last or ok."""
+    """Add the split fields and a ``status``: header, short, empty_last or ok.
+
+    Each line is split once; the status filter that follows reads the split
+    fields instead of splitting the line again.
+    """
     fields = F.split(F.col("line"), ",", -1)
     status = (F.when(F.get(F.col(_FIELDS), 0) == "Year", F.lit("header"))
               .when(F.size(_FIELDS) < N_FIELDS, F.lit("short"))
               .when(F.get(F.col(_FIELDS), N_FIELDS - 1) == "", F.lit("empty_last"))
               .otherwise(F.lit("ok")))
-    return lines.withColumn(_FIELDS, fields).withColumn("status", status)
+    split = parse_once(lines, lines.columns, [fields.alias(_FIELDS)])
+    return split.withColumn("status", status)
 
 
 def _num(pos: int, default: int | None):

@@ -31,8 +31,8 @@ def _candidates(lines: DataFrame) -> DataFrame:
     reason = (F.when(test & ~test_ok, F.lit("malformed"))
               .when(test & (label_pos == 0), F.lit("unknown_label"))
               .when(~test & ~train_ok, F.lit("malformed")))
-    return parse_once(lines, [
-        F.col("file_name"), F.col("line_no"), F.col("line"), test.alias("test"),
+    return parse_once(lines, ["file_name", "line_no", "line"], [
+        test.alias("test"),
         F.when(test, (label_pos - 1).cast("int")).alias("label_id"),
         x.try_cast("double").alias("x"), y.try_cast("double").alias("y"), reason.alias("reason")])
 
