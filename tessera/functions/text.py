@@ -39,6 +39,29 @@ def index_tokens(text: Column | str, lowercase: bool = True) -> Column:
     return F.regexp_extract_all(source, F.lit(INDEX_RUN), 0)
 
 
+WORD_SEPARATORS = r"[^A-Za-z0-9_]+"
+INDEX_SEPARATOR = r"[^A-Za-z0-9_']"
+
+
+def split_tokens(text: Column | str, kind: str = "word", lowercase: bool = True, keep_empty: bool = False) -> Column:
+    """Array of tokens under either tokenizer, optionally keeping empty tokens.
+
+    With ``keep_empty`` the split follows the classic line-splitting rules:
+    word tokens split at separator runs, index tokens at every single
+    separator character (so adjacent separators give empty tokens); an empty
+    line gives one empty token, a line of separators only gives none, and
+    trailing separators are dropped before splitting.
+    """
+    source = F.lower(_col(text)) if lowercase else _col(text)
+    if not keep_empty:
+        return index_tokens(source, False) if kind == "index" else word_tokens(source, False)
+    sep = INDEX_SEPARATOR if kind == "index" else WORD_SEPARATORS
+    stripped = F.regexp_replace(source, INDEX_SEPARATOR + r"+\z" if kind == "index" else WORD_SEPARATORS + r"\z", "")
+    return (F.when(source == "", F.array(F.lit("")))
+            .when(stripped == "", F.array().cast("array<string>"))
+            .otherwise(F.split(stripped, sep, -1)))
+
+
 def trim_control(text: Column | str) -> Column:
     """Remove characters U+0000 to U+0020 from both ends."""
     return F.btrim(_col(text), F.lit(CONTROL_AND_SPACE))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import index_tokens, wildcard_phrase_regex, word_tokens
+from tessera.functions.text import index_tokens, split_tokens, wildcard_phrase_regex, word_tokens
 from tessera.operators.ordering import top_k, with_row_number, with_running_offset
 
 
@@ -20,6 +20,23 @@ def tokens(lines: DataFrame, text: str = "line", lowercase: bool = True) -> Data
     return lines.select(F.explode(word_tokens(text, lowercase)).alias("word"))
 
 
+def tokenize(df: DataFrame, text: str = "line", kind: str = "word", lowercase: bool = True,
+             keep_empty: bool = False) -> DataFrame:
+    """One row per token with its 0-based ``pos`` within the row (all input columns kept)."""
+    return df.select("*", F.posexplode(split_tokens(text, kind, lowercase, keep_empty)).alias("pos", "word"))
+
+
+def remove_stop_words(toks: DataFrame, stop_words: list[str], drop_numbers: bool = True,
+                      word: str = "word") -> DataFrame:
+    """Drop tokens in ``stop_words`` and, with ``drop_numbers``, tokens made only of digits.
+
+    The list becomes an ``IN`` set inside the filter, evaluated per row on the
+    executors; its size is the caller's parameter, not the data's.
+    """
+    out = toks.filter(~F.col(word).isin(list(stop_words))) if stop_words else toks
+    return out.filter(~F.col(word).rlike(r"^[0-9]+\z")) if drop_numbers else out
+
+
 def word_counts(lines: DataFrame, text: str = "line", lowercase: bool = True) -> DataFrame:
     """``(word, n)``: occurrences of each word token over all rows."""
     return tokens(lines, text, lowercase).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -131,11 +148,8 @@ def inverted_index(docs: DataFrame, stop_words: list[str] | None = None, drop_nu
     ``stop_words`` and, with ``drop_numbers``, all-digit tokens are removed
     before the first aggregate.
     """
-    toks = docs.select("doc_id", F.explode(index_tokens("text")).alias("word"))
-    if stop_words:
-        toks = toks.filter(~F.col("word").isin(list(stop_words)))
-    if drop_numbers:
-        toks = toks.filter(~F.col("word").rlike(r"^[0-9]+\z"))
+    toks = remove_stop_words(docs.select("doc_id", F.explode(index_tokens("text")).alias("word")),
+                             list(stop_words or []), drop_numbers)
     tdc = toks.groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("n"))
     return postings_from_counts(tdc)
 

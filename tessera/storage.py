@@ -34,6 +34,13 @@ def write_ordered_lines(line: Column, df: DataFrame, order: list, path: str) ->
     df.orderBy(*order).select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
+def timestamped(path: str) -> str:
+    """``path`` with a UTC time stamp appended, for outputs that must never overwrite each other."""
+    import datetime as dt
+
+    return f"{path.rstrip('/')}-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d-%H%M%S-%f')}"
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files under ``path`` (hidden and marker files skipped)."""
     jvm = spark.sparkContext._jvm

@@ -246,3 +246,21 @@ def test_ranked_windows_against_brute_force(spark):
         for rank, (k, n) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:2], 1):
             expected[(end, rank)] = (k, n)
     assert got == expected
+
+
+def test_tokenize_keep_empty_modes(spark):
+    from tessera.operators.arrays import array_fold
+    from tessera.operators.text import remove_stop_words, tokenize
+
+    df = spark.createDataFrame([(1, " a, b."), (2, ""), (3, "..."), (4, "it's, ok")], "id int, line string")
+    words = tokenize(df, keep_empty=True).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "word"))))
+    got = {r[0]: [w for _, w in r[1]] for r in words.collect()}
+    assert got[1] == ["", "a", "b"] and got[2] == [""] and 3 not in got
+    idx = {r["pos"]: r["word"] for r in tokenize(df.filter("id = 4"), kind="index", keep_empty=True).collect()}
+    assert idx == {0: "it's", 1: "", 2: "ok"}
+    plain = [r["word"] for r in tokenize(df.filter("id = 1")).orderBy("pos").collect()]
+    assert plain == ["a", "b"]
+    toks = spark.createDataFrame([("the",), ("love",), ("2024",), ("a1",)], "word string")
+    assert sorted(r[0] for r in remove_stop_words(toks, ["the"]).collect()) == ["a1", "love"]
+    keys = spark.createDataFrame([(i,) for i in range(5)], "k int")
+    assert [r["total"] for r in array_fold(keys, "k").orderBy("i").collect()] == [15, 615, 1215, 1815, 2415]
