@@ -121,3 +121,68 @@ ORDER BY f.file_name, f.line_no, p.line_no LIMIT 100"""
 
 PREPARTITIONED_JOIN = f"""WITH {FLIGHTS_CTE}, {PLANES_CTE}
 SELECT f.file_name, f.line_no, f.tailNum, p.kind, p.year FROM flights f JOIN planes p ON f.tailNum = p.tailNum"""
+
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_QUOTED = '"(?:[^"]|"")*"'
+
+# Quoted CSV fields: each field is a quoted run (doubled quotes inside) or an unquoted run without commas.
+_CSV_FIELDS = (f"""list_transform(regexp_extract_all(line, '(?:^|,)({_QUOTED}|[^,"]*)', 1),
+                        lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END)""")
+_CSV_COUNT = (f"""length(regexp_replace(line, '{_QUOTED}', '', 'g'))
+           - length(replace(regexp_replace(line, '{_QUOTED}', '', 'g'), ',', '')) + 1""")
+
+# Airports: exactly seven fields, header skipped, numeric latitude and longitude.
+AIRPORTS_CTE = f"""
+airport_fields AS (SELECT line_no, {_CSV_FIELDS} AS f, {_CSV_COUNT} AS n FROM airport_lines),
+airports AS (
+  SELECT line_no, f[1] AS iata, f[2] AS airport, f[3] AS city, f[4] AS state, f[5] AS country,
+         CAST(f[6] AS FLOAT) AS latitude, CAST(f[7] AS FLOAT) AS longitude
+  FROM airport_fields
+  WHERE n = 7 AND f[1] <> 'iata' AND regexp_full_match(f[6], '{_DECIMAL}') AND regexp_full_match(f[7], '{_DECIMAL}')
+)"""
+
+# Carriers: exactly two quoted fields, the unquoted Code header skipped.
+CARRIERS_CTE = f"""
+carrier_fields AS (SELECT line_no, line, {_CSV_FIELDS} AS f, {_CSV_COUNT} AS n FROM carrier_lines),
+carriers AS (
+  SELECT line_no, f[1] AS code, f[2] AS description FROM carrier_fields
+  WHERE n = 2 AND split_part(line, ',', 1) <> 'Code'
+)"""
+
+LOAD_AIRPORTS = f"WITH {AIRPORTS_CTE} SELECT * FROM airports"
+AIRPORTS_IN_CA = f"WITH {AIRPORTS_CTE} SELECT * FROM airports WHERE state = 'CA'"
+AIRPORTS_OUTSIDE_USA = f"WITH {AIRPORTS_CTE} SELECT * FROM airports WHERE country <> 'USA'"
+LOAD_CARRIERS = f"WITH {CARRIERS_CTE} SELECT * FROM carriers"
+CARRIERS_WITH_PREFIX_U = f"""WITH {CARRIERS_CTE}
+SELECT line_no, code AS carrier_code, description AS carrier_name FROM carriers WHERE starts_with(code, 'U')"""
+CARRIERS_JSON_ROUNDTRIP = f"WITH {CARRIERS_CTE} SELECT code, description, line_no::BIGINT AS line_no FROM carriers"
+
+FLIGHTS_WITH_ORIGIN = f"""WITH {FLIGHTS_CTE}, {AIRPORTS_CTE}
+SELECT f.file_name, f.line_no, f.origin, a.airport AS origin_airport,
+       row_number() OVER (ORDER BY f.date.year, f.date.month, f.date.dayOfMonth, f.times.depTime,
+                          f.times.crsDepTime, f.times.arrTime, f.times.crsArrTime, f.file_name, f.line_no,
+                          a.airport) AS rank
+FROM flights f JOIN airports a ON f.origin = a.iata WHERE f.date.month = 1"""
+
+FLIGHTS_WITH_ENDPOINTS = f"""WITH {FLIGHTS_CTE}, {AIRPORTS_CTE}
+SELECT f.file_name, f.line_no, f.origin, o.airport AS origin_airport, f.dest, d.airport AS dest_airport
+FROM flights f JOIN airports o ON f.origin = o.iata JOIN airports d ON f.dest = d.iata"""
+
+FLIGHTS_ENRICHED = f"""WITH {FLIGHTS_CTE}, {AIRPORTS_CTE}, {PLANES_CTE}
+SELECT f.file_name, f.line_no, o.airport AS origin_airport, d.airport AS dest_airport, p.kind AS plane_kind
+FROM flights f JOIN airports o ON f.origin = o.iata JOIN airports d ON f.dest = d.iata
+JOIN planes p ON f.tailNum = p.tailNum WHERE f.date.month = 1"""
+
+ROUTES_NAMED = f"""WITH {FLIGHTS_CTE}, {AIRPORTS_CTE},
+routes AS (SELECT origin, dest, count(*) AS n FROM flights GROUP BY origin, dest)
+SELECT r.origin, o.airport AS origin_airport, r.dest, d.airport AS dest_airport, r.n
+FROM routes r JOIN airports o ON r.origin = o.iata JOIN airports d ON r.dest = d.iata"""
+
+JOIN_AUDIT = f"""WITH {FLIGHTS_CTE}, {AIRPORTS_CTE}
+SELECT (SELECT count(*) FROM flights) AS left_rows,
+       (SELECT count(*) FROM flights f JOIN airports a ON f.origin = a.iata) AS joined_rows,
+       (SELECT count(*) FROM flights) = (SELECT count(*) FROM flights f JOIN airports a ON f.origin = a.iata)
+         AS matches"""
+
+DEPARTURES_TO_S = f"""WITH {FLIGHTS_CTE}, {AIRPORTS_CTE}
+SELECT count(*) AS n FROM flights f JOIN airports a ON f.origin = a.iata WHERE starts_with(f.dest, 'S')"""

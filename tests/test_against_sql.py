@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import flight_jobs, flight_sql, text_jobs, text_sql, verse_jobs, verse_sql
+from tessera.plans import (bike_jobs, bike_sql, edit_jobs, edit_sql, flight_jobs, flight_sql, text_jobs, text_sql,
+                           verse_jobs, verse_sql)
 from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, spark_rows
 
 CASES = [
@@ -34,8 +35,8 @@ CASES = [
     (verse_jobs.load_verses, verse_sql.LOAD_VERSES, {}),
     (verse_jobs.verses_per_book, verse_sql.VERSES_PER_BOOK, {}),
     (verse_jobs.search_text, verse_sql.SEARCH_TEXT_LOVE, {"needle": "love"}),
-    (verse_jobs.verses_parquet_roundtrip, verse_sql.SEARCH_TEXT_LOVE.replace(
-        "SELECT book, chapter, verse, text", "SELECT file_name, line_no, book, chapter, verse, text"), {}),
+    (verse_jobs.verses_parquet_roundtrip, verse_sql.VERSES_PARQUET_LOVE, {}),
+    (verse_jobs.split_key_text, verse_sql.SPLIT_KEY_TEXT, {}),
     (verse_jobs.group_text_length, verse_sql.GROUP_TEXT_LENGTH, {}),
     (verse_jobs.inverse_term_density, verse_sql.INVERSE_TERM_DENSITY, {}),
     (verse_jobs.term_scores, verse_sql.TERM_SCORES, {}),
@@ -57,6 +58,19 @@ CASES = [
     (flight_jobs.load_planes, flight_sql.LOAD_PLANES, {}),
     (flight_jobs.flights_with_planes, flight_sql.FLIGHTS_WITH_PLANES, {"limit": 100}),
     (flight_jobs.prepartitioned_join, flight_sql.PREPARTITIONED_JOIN, {}),
+    (flight_jobs.load_airports, flight_sql.LOAD_AIRPORTS, {}),
+    (flight_jobs.airports_in_state, flight_sql.AIRPORTS_IN_CA, {"state": "CA"}),
+    (flight_jobs.airports_outside, flight_sql.AIRPORTS_OUTSIDE_USA, {"country": "USA"}),
+    (flight_jobs.load_carriers, flight_sql.LOAD_CARRIERS, {}),
+    (flight_jobs.carriers_with_prefix, flight_sql.CARRIERS_WITH_PREFIX_U, {"prefix": "U"}),
+    (flight_jobs.carriers_json_roundtrip, flight_sql.CARRIERS_JSON_ROUNDTRIP, {}),
+    (flight_jobs.flights_with_origin, flight_sql.FLIGHTS_WITH_ORIGIN, {"month": 1}),
+    (flight_jobs.flights_with_endpoints, flight_sql.FLIGHTS_WITH_ENDPOINTS, {}),
+    (flight_jobs.flights_enriched, flight_sql.FLIGHTS_ENRICHED, {"month": 1}),
+    (flight_jobs.routes_named, flight_sql.ROUTES_NAMED, {}),
+    (flight_jobs.sql_over_views, flight_sql.ROUTES_NAMED, {}),
+    (flight_jobs.join_audit, flight_sql.JOIN_AUDIT, {}),
+    (flight_jobs.departures_to_prefix, flight_sql.DEPARTURES_TO_S, {"prefix": "S"}),
 ]
 
 
@@ -70,3 +84,22 @@ def test_job_matches_sql(spark, folder, job, sql, kw):
 
 
 
+
+
+MORE = [
+    (bike_jobs.load_stations, bike_sql.LOAD_STATIONS, {}),
+    (bike_jobs.column_stats, bike_sql.COLUMN_STATS, {}),
+    (bike_jobs.scale_features, bike_sql.SCALE_FEATURES, {}),
+    (bike_jobs.trips_per_station, bike_sql.TRIPS_PER_STATION, {}),
+    (bike_jobs.resize_dataset, bike_sql.RESIZED_TRIPS, {"n_files": 3}),
+    (edit_jobs.split_corrupt_edits, edit_sql.SPLIT_CORRUPT_EDITS, {}),
+    (edit_jobs.normalize_edits, edit_sql.NORMALIZE_EDITS, {}),
+    (edit_jobs.select_json_paths, edit_sql.SELECT_JSON_PATHS, {}),
+]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job,sql,kw", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_jobs_match_sql(spark, folder, job, sql, kw):
+    base = data_dir(folder)
+    assert_same_rows(spark_rows(job(spark, base, **kw)), duck_rows(duck_for(base), sql))
