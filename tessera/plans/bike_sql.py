@@ -79,3 +79,61 @@ SELECT per.station_id, s.name, s.capacity, per.n, per.total_duration
 FROM per LEFT JOIN first_station s ON per.station_id = s.id"""
 
 RESIZED_TRIPS = f"WITH {TRIPS_CTE} SELECT file_name, line_no, tripId, tripDuration FROM trips"
+
+
+def _five(x: str) -> str:
+    """Five decimals of the shortest decimal form, rounded half away from zero."""
+    return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 18)), 5) AS DECIMAL(38, 5))::VARCHAR"
+
+
+STATION_COORDINATES = f"""WITH {STATIONS_CTE}, c AS (SELECT {_five('latitude')} || ',' || {_five('longitude')} AS coords
+                                            FROM stations)
+SELECT row_number() OVER (ORDER BY coords) AS rank, coords FROM c"""
+
+# Scaled stations and the check centres: the ten kept stations with the smallest line numbers.
+_SCALED = f"""{STATIONS_CTE}, s AS (
+  SELECT avg(latitude) AS la, max(latitude) - min(latitude) AS ls,
+         avg(longitude) AS oa, max(longitude) - min(longitude) AS os FROM stations),
+scaled AS (
+  SELECT line_no, latitude, longitude, CASE WHEN ls = 0 THEN 0.0 ELSE (latitude - la) / ls END AS x,
+         CASE WHEN os = 0 THEN 0.0 ELSE (longitude - oa) / os END AS y FROM stations, s),
+centres AS (SELECT (row_number() OVER (ORDER BY line_no) - 1)::INTEGER AS cluster, x, y
+            FROM scaled ORDER BY line_no LIMIT 10)"""
+
+KMEANS_COST = f"""WITH {_SCALED}
+SELECT coalesce(sum(d2), 0.0) AS cost FROM (SELECT d2 FROM scaled p, LATERAL (
+  SELECT min((p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y)) AS d2 FROM centres c))"""
+
+UNSCALE_CENTROIDS = f"""WITH {_SCALED}, u AS (
+  SELECT cluster, ls * x + la AS latitude, os * y + oa AS longitude FROM centres, s)
+SELECT cluster, latitude, longitude, {_five('latitude')} || ',' || {_five('longitude')} AS text FROM u"""
+
+CLUSTER_PLOT_TABLE = f"""WITH {_SCALED}
+SELECT 'point' AS kind, latitude, longitude FROM stations
+UNION ALL
+SELECT 'center', ls * x + la, os * y + oa FROM centres, s"""
+
+
+def _dt_part(x: str, date: bool, i: int) -> str:
+    part = 1 if date else 2
+    return f"try_cast(regexp_extract_all(string_split_regex({x}, '\\s+')[{part}], '[0-9]+')[{i}] AS INTEGER)"
+
+
+def _dt_struct(x: str) -> str:
+    second = (f"coalesce({_dt_part(x, False, 3)}, 0)")
+    return (f"{{'ymd': {{'year': {_dt_part(x, True, 3)}, 'month': {_dt_part(x, True, 1)}, "
+            f"'day': {_dt_part(x, True, 2)}}}, 'hms': {{'hour': {_dt_part(x, False, 1)}, "
+            f"'minute': {_dt_part(x, False, 2)}, 'second': {second}}}}}")
+
+
+LOAD_TRIPS = f"""WITH {TRIPS_CTE}
+SELECT t.file_name, t.line_no, t.tripId, {_dt_struct('p.c2')} AS startTime, {_dt_struct('p.c3')} AS stopTime,
+       t.bikeId, t.tripDuration, t.fromStationId, t.fromStationName, t.toStationId, t.toStationName, t.userType,
+       p.c11 AS gender, p.c12 AS birthday
+FROM trips t JOIN trip_parts USING (file_name, line_no)"""
+
+CONVERTED_TRIPS = f"""WITH {TRIPS_CTE}
+SELECT t.tripId, t.bikeId, t.tripDuration, t.fromStationId, t.toStationId, t.userType,
+       {_dt_part('p.c2', True, 3)} AS start_year, {_dt_part('p.c2', True, 1)} AS start_month,
+       {_dt_part('p.c2', True, 2)} AS start_day
+FROM trips t JOIN trip_parts USING (file_name, line_no)"""

@@ -186,3 +186,6 @@ SELECT (SELECT count(*) FROM flights) AS left_rows,
 
 DEPARTURES_TO_S = f"""WITH {FLIGHTS_CTE}, {AIRPORTS_CTE}
 SELECT count(*) AS n FROM flights f JOIN airports a ON f.origin = a.iata WHERE starts_with(f.dest, 'S')"""
+
+ROWS_TO_JSON = f"""WITH {CARRIERS_CTE}
+SELECT line_no, json_object('code', code, 'description', description)::VARCHAR AS json FROM carriers"""

@@ -132,5 +132,3 @@ FROM (SELECT unnest(regexp_extract_all(lower(value), '[A-Za-z0-9_]+')) AS word F
 HEAD_ROWS = f"""WITH {_DOCS}
 SELECT CAST(row_number() OVER (ORDER BY doc_id, text) AS INTEGER) AS rank, doc_id, text
 FROM docs WHERE text <> '' ORDER BY doc_id, text LIMIT 10"""
-
-READ_PLAY_LINES = "SELECT line AS value FROM play_lines"

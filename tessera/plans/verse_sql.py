@@ -68,10 +68,6 @@ SELECT row_number() OVER (ORDER BY a.bookRank NULLS FIRST, v.chapter, v.verse, v
        a.bookName, v.chapter, v.verse, v.text
 FROM good v JOIN abbrevs a ON v.book = a.book"""
 
-EXTERNAL_TABLE_BOOK_COUNTS = """
-SELECT split_part(line, '|', 1) AS book, count(*) AS n FROM verse_lines
-WHERE split_part(line, '|', 1) <> '' GROUP BY 1"""
-
 SPLIT_KEY_TEXT = """
 WITH p AS (SELECT file_name, line_no, string_split(line, '|') AS f FROM verse_lines),
 q AS (SELECT file_name, line_no, f, list_filter(list_transform(generate_series(1, len(f)), lambda i: CASE WHEN f[i] <> '' THEN i END), lambda i: i IS NOT NULL) AS nz FROM p)

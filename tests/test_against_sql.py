@@ -95,6 +95,13 @@ MORE = [
     (edit_jobs.split_corrupt_edits, edit_sql.SPLIT_CORRUPT_EDITS, {}),
     (edit_jobs.normalize_edits, edit_sql.NORMALIZE_EDITS, {}),
     (edit_jobs.select_json_paths, edit_sql.SELECT_JSON_PATHS, {}),
+    (bike_jobs.station_coordinates, bike_sql.STATION_COORDINATES, {}),
+    (bike_jobs.kmeans_cost, bike_sql.KMEANS_COST, {}),
+    (bike_jobs.unscale_centroids, bike_sql.UNSCALE_CENTROIDS, {}),
+    (bike_jobs.cluster_plot_table, bike_sql.CLUSTER_PLOT_TABLE, {}),
+    (bike_jobs.load_trips, bike_sql.LOAD_TRIPS, {}),
+    (bike_jobs.convert_format, bike_sql.CONVERTED_TRIPS, {}),
+    (flight_jobs.rows_to_json, flight_sql.ROWS_TO_JSON, {}),
 ]
 
 
