@@ -160,13 +160,13 @@ def prepartitioned_join(spark: SparkSession, base: str, partitions: int | None =
     batches = [fl.filter(F.col("file_name") == name) for name in names]
 
     def write_batch(i, df):
-        df.write.mode("overwrite").parquet(f"{out}/batch={i:06d}")
+        df.write.mode("overwrite").parquet(f"{out}/joined/batch={i:06d}")
 
-    FL.prepartitioned_join(batches, planes(spark, base), partitions, write_batch)
+    FL.prepartitioned_join(spark, batches, planes(spark, base), partitions, f"{out}/planes", write_batch)
     if not names:
         return fl.select("file_name", "line_no", "tailNum").limit(0).withColumn("kind", F.lit("")).withColumn(
             "year", F.lit(0))
-    return spark.read.parquet(out).select("file_name", "line_no", "tailNum", "kind", "year")
+    return spark.read.parquet(f"{out}/joined").select("file_name", "line_no", "tailNum", "kind", "year")
 
 
 def sample_airports(spark: SparkSession, base: str, n: int = 1000, seed: int = 42) -> DataFrame:
