@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bike jobs, over the raw line tables as views."""
+"""Independent DuckDB statements of the results of the bike jobs, over the raw line tables as views."""
 
 _INT = "[+-]?[0-9]+"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the edit-feed jobs, over ``edit_events`` as a view."""
+"""Independent DuckDB statements of the results of the edit-feed jobs, over ``edit_events`` as a view."""
 
 _GOOD = ("CASE WHEN json_valid(payload) THEN json_type(payload::JSON) = 'OBJECT' ELSE false END "
          "AND starts_with(trim(payload), '{') AND ends_with(trim(payload), '}')")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the flight jobs, over the raw line tables as views."""
+"""Independent DuckDB statements of the results of the flight jobs, over the raw line tables as views."""
 
 
 def _int(k: int) -> str:

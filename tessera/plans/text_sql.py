@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text jobs, over the raw tables as views.
+"""Independent DuckDB statements of the results of the text jobs, over the raw tables as views.
 
 Each constant states a job's result independently of the Spark code; the
 tests run both and compare.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the verse jobs, over the raw line tables as views."""
+"""Independent DuckDB statements of the results of the verse jobs, over the raw line tables as views."""
 
 _TRIM = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 

@@ -1,4 +1,4 @@
-"""Each job against reference SQL run by DuckDB on the same raw tables."""
+"""Each job against an independent DuckDB statement of its result, on the same raw tables."""
 
 from __future__ import annotations
 
