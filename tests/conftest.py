@@ -46,10 +46,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     return v
 
 
@@ -61,9 +59,30 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return [_norm(r) for r in con.execute(sql).fetchall()]
 
 
+def _coarse(v):
+    """A sort key in which floats are rounded, so rows differing in the last float bits sort together."""
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    if isinstance(v, float):
+        return ("f", round(v, 6))
+    return ("n", "") if v is None else ("v", repr(v))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
 def assert_same_rows(actual: list, expected: list) -> None:
+    """Equal as multisets; floats compare with a relative tolerance of 1e-9."""
     a, e = Counter(actual), Counter(expected)
     missing, extra = e - a, a - e
-    assert not missing and not extra, (
-        f"{len(actual)} vs {len(expected)} rows; missing {list(missing.items())[:5]}; "
-        f"extra {list(extra.items())[:5]}")
+    if not missing and not extra:
+        return
+    left = sorted(missing.elements(), key=_coarse)
+    right = sorted(extra.elements(), key=_coarse)
+    assert len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right)), (
+        f"{len(actual)} vs {len(expected)} rows; missing {left[:5]}; extra {right[:5]}")
