@@ -217,3 +217,21 @@ def prepartitioned_join(spark, batches: list[DataFrame], planes: DataFrame, buck
             write_batch(i, joined.select("file_name", "line_no", "tailNum", "kind", "year"))
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def carrier_delays(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Per flying carrier: flights, cancellations and mean arrival delay, with the carrier's name.
+
+    ``flights`` must be loaded without sentinels (unreadable numbers NULL), so
+    the mean covers readable arrival delays only. A code listed twice in the
+    carrier table takes the description of its first line. The carrier
+    table is reduced to one row per code before the join, so the join never
+    multiplies flights.
+    """
+    per = flights.groupBy(F.col("uniqueCarrier").alias("carrier")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("canceled") > 0).alias("canceled"),
+        F.avg("times.arrDelay").cast("double").alias("avg_arr_delay"))
+    names = carriers.groupBy(F.col("code").alias("carrier")).agg(
+        F.min_by("description", "line_no").alias("description"))
+    return per.join(names, "carrier", "left").select("carrier", "description", "flights", "canceled",
+                                                     "avg_arr_delay")

@@ -47,3 +47,18 @@ def select_json_paths(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_edits(spark: SparkSession, base: str) -> DataFrame:
     return E.normalize_edits(_events(spark, base))
+
+
+def hourly_edit_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Edits, distinct editors and distinct pages per wiki server and hour of the edit's own timestamp.
+
+    Every delivery counts (a repeated delivery is a second edit row); corrupt
+    payloads are skipped. The hour is the epoch timestamp truncated to the
+    hour, in UTC.
+    """
+    edits = E.normalize_edits(_events(spark, base))
+    server = F.regexp_extract("pageUrl", r"^(.*)/wiki/", 1)
+    hour = F.timestamp_seconds(F.floor(F.col("timestamp") / 3600) * 3600)
+    return (edits.groupBy(server.alias("server_url"), hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("edits"), F.count_distinct("user").alias("editors"),
+                 F.count_distinct("pageUrl").alias("pages")))

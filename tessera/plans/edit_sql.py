@@ -25,3 +25,10 @@ SELECT event_offset, json_extract_string(payload, '$.title') AS title,
        {_number('$.revision.new.id', '$.revision.new')} AS revision_new_id,
        {_number('$.revision.old', '$.revision')} AS revision_old
 FROM edit_events WHERE {_GOOD}"""
+
+HOURLY_EDIT_ACTIVITY = f"""
+WITH e AS ({NORMALIZE_EDITS})
+SELECT regexp_extract(pageUrl, '^(.*)/wiki/', 1) AS server_url,
+       make_timestamp((floor(timestamp / 3600) * 3600 * 1000000)::BIGINT) AS hour,
+       count(*) AS edits, count(DISTINCT user) AS editors, count(DISTINCT pageUrl) AS pages
+FROM e GROUP BY ALL"""

@@ -169,6 +169,12 @@ def prepartitioned_join(spark: SparkSession, base: str, partitions: int | None =
     return spark.read.parquet(f"{out}/joined").select("file_name", "line_no", "tailNum", "kind", "year")
 
 
+def carrier_delays(spark: SparkSession, base: str) -> DataFrame:
+    """Flights, cancellations and mean readable arrival delay per carrier, with its description."""
+    raw = parse_flights(read_table(spark, base, "flight_lines"), default=None)
+    return FL.carrier_delays(raw, carriers(spark, base))
+
+
 def sample_airports(spark: SparkSession, base: str, n: int = 1000, seed: int = 42) -> DataFrame:
     drawn = sample_with_replacement(spark, airports(spark, base), [F.col("line_no")], n, seed)
     return drawn.select("draw", "line_no", "iata", "airport")

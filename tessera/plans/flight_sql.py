@@ -189,3 +189,18 @@ SELECT count(*) AS n FROM flights f JOIN airports a ON f.origin = a.iata WHERE s
 
 ROWS_TO_JSON = f"""WITH {CARRIERS_CTE}
 SELECT line_no, json_object('code', code, 'description', description)::VARCHAR AS json FROM carriers"""
+
+
+def _nullable(k: int) -> str:
+    return f"CASE WHEN regexp_full_match(f[{k}], '[+-]?[0-9]+') THEN try_cast(f[{k}] AS INTEGER) END"
+
+
+CARRIER_DELAYS = f"""WITH {CARRIERS_CTE},
+ok AS (SELECT string_split(line, ',') AS f FROM flight_lines),
+fl AS (SELECT f[9] AS carrier, {_nullable(22)} AS canceled, {_nullable(15)} AS arr_delay
+       FROM ok WHERE f[1] <> 'Year' AND len(f) >= 29 AND f[29] <> ''),
+per AS (SELECT carrier, count(*) AS flights, count(*) FILTER (WHERE canceled > 0) AS canceled,
+               avg(arr_delay)::DOUBLE AS avg_arr_delay FROM fl GROUP BY carrier),
+names AS (SELECT code, arg_min(description, line_no) AS description FROM carriers GROUP BY code)
+SELECT per.carrier, names.description, per.flights, per.canceled, per.avg_arr_delay
+FROM per LEFT JOIN names ON per.carrier = names.code"""

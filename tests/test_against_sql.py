@@ -102,6 +102,8 @@ MORE = [
     (bike_jobs.load_trips, bike_sql.LOAD_TRIPS, {}),
     (bike_jobs.convert_format, bike_sql.CONVERTED_TRIPS, {}),
     (flight_jobs.rows_to_json, flight_sql.ROWS_TO_JSON, {}),
+    (flight_jobs.carrier_delays, flight_sql.CARRIER_DELAYS, {}),
+    (edit_jobs.hourly_edit_activity, edit_sql.HOURLY_EDIT_ACTIVITY, {}),
 ]
 
 
