@@ -46,7 +46,7 @@ def station_coordinates(spark: SparkSession, base: str, out: str | None = None)
     ranked = materialize(with_row_number(K.coordinates_text(stations(spark, base)), [F.col("coords")]),
                          f"{out}/table")
     ranked.orderBy("rank").select("coords").write.mode("errorifexists").text(f"{out}/csv")
-    return ranked.select("rank", "coords")
+    return ranked.select("rank", "coords").orderBy("rank")
 
 
 def column_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -107,7 +107,7 @@ def kmeans_stations(spark: SparkSession, base: str, k: int = 10, max_iter: int =
         plot.write.mode("errorifexists").option("header", "true").csv(f"{out}/plot")
     finally:
         scaled.unpersist()
-    return result.select("cluster", "latitude", "longitude", "cost")
+    return result.select("cluster", "latitude", "longitude", "cost").orderBy("cluster")
 
 
 def trips_per_station(spark: SparkSession, base: str) -> DataFrame:

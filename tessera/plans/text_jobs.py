@@ -42,14 +42,14 @@ def words_by_count(spark: SparkSession, base: str, out: str | None = None) -> Da
     grouped = materialize(T.words_by_count(T.word_counts(_plays(spark, base), lowercase=False)), f"{out}/table")
     line = F.format_string("(%d,%s)", F.col("n"), F.array_join("words", " "))
     write_ordered_lines(line, grouped, [F.col("n")], f"{out}/text")
-    return grouped
+    return grouped.orderBy("n")
 
 
 def _ranked_counts(spark, base, ranker, name, out):
     out = out or new_work_dir(spark, name)
     ranked = materialize(ranker(T.word_counts(_plays(spark, base))), f"{out}/table")
     write_ordered_lines(pair_line(F.col("word"), F.col("n")), ranked, [F.col("rank")], f"{out}/text")
-    return ranked
+    return ranked.orderBy("rank")
 
 
 def sort_by_word(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def first_letter_counts(spark: SparkSession, base: str, out: str | None = None)
     out = out or new_work_dir(spark, "first-letter")
     counts = materialize(T.first_letter_counts(_plays(spark, base)), f"{out}/table")
     write_ordered_lines(pair_line(F.col("letter"), F.col("n")), counts, [F.col("letter").desc()], f"{out}/text")
-    return counts
+    return counts.orderBy(F.col("letter").desc())
 
 
 def corpus_size(spark: SparkSession, base: str) -> DataFrame:
@@ -99,7 +99,7 @@ def top_phrases(spark: SparkSession, base: str, pattern: str = "% love % %", k:
     ranked = materialize(ranked, f"{out}/table")
     (ranked.orderBy("rank").coalesce(1).select(pair_line(F.col("ngram"), F.col("n")).alias("value"))
      .write.mode("errorifexists").text(f"{out}/text"))
-    return ranked
+    return ranked.orderBy("rank")
 
 
 def sliding_ngrams(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
