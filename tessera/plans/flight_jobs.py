@@ -49,6 +49,11 @@ def load_flights(spark: SparkSession, base: str, out: str | None = None) -> Data
     (classified.select(*typed, F.when(~is_ok, F.col("line")).alias("line"), "status")
      .write.mode("errorifexists").partitionBy("status").parquet(f"{out}/lines"))
     stored = spark.read.parquet(f"{out}/lines")
+    counts = stored.groupBy().pivot("status", ["ok", "short", "empty_last", "header"]).count().na.fill(0)
+    (counts.select(F.col("ok").alias("accepted"), (F.col("short") + F.col("empty_last")).alias("rejected"),
+                   F.col("header").alias("headers"),
+                   (F.col("ok") + F.col("short") + F.col("empty_last") + F.col("header")).alias("input_lines"))
+     .write.mode("errorifexists").json(f"{out}/counts"))
     return stored.filter(F.col("status") == "ok").select(*FLIGHT_COLUMNS)
 
 
