@@ -20,7 +20,7 @@ from tessera.sources.mail import crawl
 from tessera.sources.points import parse_points, point_rejects
 from tessera.functions.text import index_tokens
 from tessera.streaming.runtime import read_batches, run, write_batch
-from tessera.streaming.windows import bucket_counts, changelog_writer, ranked_windows
+from tessera.streaming.windows import bucket_counts, incremental_top_k_writer, read_ranked
 
 
 def ingest_flights(lines: DataFrame, table: str, quarantine: str, checkpoint: str, **run_args) -> DataFrame:
@@ -74,9 +74,9 @@ def top_routes_stream(lines: DataFrame, out: str, checkpoint: str, length: str =
     """Busiest routes per sliding window of arrival time (``received_at``)."""
     flights = load_flights(lines, keep=("received_at",))
     counts = bucket_counts(flights, "received_at", ["origin", "dest"], length, slide, watermark)
-    run(counts, changelog_writer(out), checkpoint, output_mode="update", **run_args)
-    changes = read_batches(lines.sparkSession, out)
-    return ranked_windows(changes, ["origin", "dest"], length, slide, k)
+    writer = incremental_top_k_writer(out, ["origin", "dest"], length, slide, k)
+    run(counts, writer, checkpoint, output_mode="update", **run_args)
+    return read_ranked(lines.sparkSession, out, ["origin", "dest"])
 
 
 def trending_pages_stream(events: DataFrame, out: str, checkpoint: str, length: str = "120 seconds",
@@ -85,9 +85,9 @@ def trending_pages_stream(events: DataFrame, out: str, checkpoint: str, length:
     """Most edited pages per sliding window of arrival time; corrupt payloads are skipped."""
     edits = normalize_edits(events, keep=("received_at",))
     counts = bucket_counts(edits, "received_at", ["pageUrl"], length, slide, watermark)
-    run(counts, changelog_writer(out), checkpoint, output_mode="update", **run_args)
-    changes = read_batches(events.sparkSession, out)
-    return ranked_windows(changes, ["pageUrl"], length, slide, k)
+    writer = incremental_top_k_writer(out, ["pageUrl"], length, slide, k)
+    run(counts, writer, checkpoint, output_mode="update", **run_args)
+    return read_ranked(events.sparkSession, out, ["pageUrl"])
 
 
 def mail_batch_id(doc_id) -> F.Column:
