@@ -177,4 +177,4 @@ def head_rows(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def read_lines(spark: SparkSession, paths) -> DataFrame:
     """One ``value`` row per line of the given files or folders (LF-separated, a CR stays)."""
-    return spark.read.option("lineSep", "\n").text(paths).select("value")
+    return spark.read.text(paths, lineSep="\n").select("value")

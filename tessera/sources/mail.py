@@ -29,7 +29,7 @@ def read_mail_folder(spark: SparkSession, glob: str) -> DataFrame:
     """
     raw = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
-    return (spark.read.option("wholetext", "true").text(glob)
+    return (spark.read.text(glob, wholetext=True)
             .select(decoded.alias("path"), F.col("value").alias("contents")))
 
 

@@ -264,3 +264,36 @@ def test_tokenize_keep_empty_modes(spark):
     assert sorted(r[0] for r in remove_stop_words(toks, ["the"]).collect()) == ["a1", "love"]
     keys = spark.createDataFrame([(i,) for i in range(5)], "k int")
     assert [r["total"] for r in array_fold(keys, "k").orderBy("i").collect()] == [15, 615, 1215, 1815, 2415]
+
+
+def test_crawl_from_folder_decodes_names(spark, tmp_path):
+    # Mail files made up for the test.
+    ham = tmp_path / "mail" / "b0" / "ham"
+    ham.mkdir(parents=True)
+    (ham / "a b.txt").write_bytes(b"Subject: x \r\n y\r\n")
+    (ham / "c+d.txt").write_bytes(b"Subject: q\n")
+    (ham / "empty.txt").write_bytes(b"")
+    from tessera.sources.mail import read_mail_folder
+
+    files = read_mail_folder(spark, str(tmp_path / "mail" / "*" / "*" / "*.txt"))
+    got = sorted(tuple(r) for r in crawl(files).collect())
+    assert got == [("a b.txt", "Subject: x y"), ("c+d.txt", "Subject: q")]
+
+
+def test_text_folder_stream(spark, tmp_path):
+    from tessera.streaming.runtime import run, watch_text_folder
+
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "one.txt").write_text("a\nb\r\n\n")
+    (feed / "two.txt").write_text("c\n")
+    out = tmp_path / "out"
+    seen = []
+
+    def handle(batch, batch_id):
+        seen.extend((batch_id, r["value"]) for r in batch.collect())
+
+    run(watch_text_folder(spark, str(feed)), handle, str(tmp_path / "chk"))
+    assert sorted(v for _, v in seen) == ["", "a", "b\r", "c"]
+    assert len({b for b, _ in seen}) == 2
+    assert not out.exists()
