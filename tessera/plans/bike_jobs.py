@@ -125,32 +125,29 @@ def trips_per_station(spark: SparkSession, base: str) -> DataFrame:
 
 FORMATS = ("text", "csv", "tsv", "parquet", "orc")
 
+# Delimited formats mark NULL as \N so that an empty string and a NULL stay different after a copy.
+_DELIMITED = {
+    "csv": {"header": "true", "nullValue": "\\N"},
+    "tsv": {"header": "true", "sep": "\t", "nullValue": "\\N"},
+    "text": {"sep": "|", "nullValue": "\\N"},
+}
+
 
 def write_format(df: DataFrame, path: str, fmt: str) -> None:
-    """Write ``df`` in one of ``FORMATS``; text is pipe-delimited without quoting."""
-    w = df.write.mode("errorifexists")
-    if fmt == "csv":
-        w.option("header", "true").csv(path)
-    elif fmt == "tsv":
-        w.option("header", "true").option("sep", "\t").csv(path)
-    elif fmt == "text":
-        w.option("sep", "|").option("quote", "\u0000").option("escape", "\u0000").csv(path)
+    """Write ``df`` in one of ``FORMATS``; text is pipe-delimited, quoting only where a value needs it."""
+    if fmt in _DELIMITED:
+        df.write.mode("errorifexists").options(**_DELIMITED[fmt]).csv(path)
     elif fmt in ("parquet", "orc"):
-        w.format(fmt).save(path)
+        df.write.mode("errorifexists").format(fmt).save(path)
     else:
         raise ValueError(f"unknown format {fmt}")
 
 
 def read_format(spark: SparkSession, path: str, fmt: str, schema: str) -> DataFrame:
     """Read a folder written by :func:`write_format` under a declared schema."""
-    r = spark.read.schema(schema)
-    if fmt == "csv":
-        return r.option("header", "true").csv(path)
-    if fmt == "tsv":
-        return r.option("header", "true").option("sep", "\t").csv(path)
-    if fmt == "text":
-        return r.option("sep", "|").option("quote", "\u0000").option("escape", "\u0000").csv(path)
-    return r.format(fmt).load(path)
+    if fmt in _DELIMITED:
+        return spark.read.schema(schema).options(**_DELIMITED[fmt]).csv(path)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def convert_format(spark: SparkSession, base: str, steps=(("parquet", "orc"), ("orc", "csv")),

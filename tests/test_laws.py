@@ -99,3 +99,18 @@ def test_station_coordinates_half_away_from_zero(spark):
 
 
 
+
+
+@pytest.mark.parametrize("steps", [(("parquet", "orc"), ("orc", "csv")), (("csv", "tsv"), ("tsv", "text")),
+                                   (("orc", "parquet"),)])
+def test_format_copies_keep_rows(spark, steps):
+    from tessera.session import new_work_dir
+    from tessera.sources.bikes import FLAT_TRIP_SCHEMA, flatten_trips
+
+    base = data_dir("odd")
+    out = new_work_dir(spark, "convert")
+    got = bike_jobs.convert_format(spark, base, steps=steps, out=out)
+    final = bike_jobs.read_format(spark, f"{out}/{len(steps)}-{steps[-1][1]}", steps[-1][1], FLAT_TRIP_SCHEMA)
+    source = flatten_trips(bike_jobs.trips(spark, base))
+    assert Counter(map(tuple, final.collect())) == Counter(map(tuple, source.collect()))
+    assert got.count() == source.count()
