@@ -92,10 +92,11 @@ def flights_with_endpoints(flights: DataFrame, airports: DataFrame) -> DataFrame
             .select("file_name", "line_no", "origin", "origin_airport", "dest", "dest_airport"))
 
 
-def flights_enriched(flights: DataFrame, airports: DataFrame, planes: DataFrame, month: int = 1) -> DataFrame:
-    """Star join: one month's flights with both airport names and the plane kind."""
+def flights_enriched(flights: DataFrame, airports: DataFrame, planes: DataFrame, month: int | None = 1) -> DataFrame:
+    """Star join: one month's flights (all flights when ``month`` is None) with both airport names and the plane kind."""
     kinds = planes.select("tailNum", F.col("kind").alias("plane_kind"))
-    return (flights_in_month(flights, month).select("file_name", "line_no", "origin", "dest", "tailNum")
+    chosen = flights if month is None else flights_in_month(flights, month)
+    return (chosen.select("file_name", "line_no", "origin", "dest", "tailNum")
             .join(_airport_names(airports, "origin"), "origin")
             .join(_airport_names(airports, "dest"), "dest")
             .join(kinds, "tailNum")
@@ -147,12 +148,18 @@ def _joined_count(left_keys: DataFrame, airports: DataFrame, key: str) -> DataFr
 
 
 def join_audit(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """``(left_rows, joined_rows, matches)`` for the origin join."""
-    left = flights.agg(F.count(F.lit(1)).alias("left_rows"))
-    joined = _joined_count(flights.select("origin"), airports, "origin").select(F.col("n").alias("joined_rows"))
-    return (left.crossJoin(joined)
-            .select("left_rows", F.col("joined_rows").cast("long").alias("joined_rows"),
-                    (F.col("left_rows") == F.col("joined_rows")).alias("matches")))
+    """``(left_rows, joined_rows, matches)`` for the origin join, from one pass over the flights.
+
+    Flights are counted per origin once; the left count is the sum of those
+    counts and the joined count multiplies each by its number of airport rows.
+    """
+    per = flights.groupBy("origin").agg(F.count(F.lit(1)).alias("__l"))
+    right = airports.groupBy(F.col("iata").alias("origin")).agg(F.count(F.lit(1)).alias("__r"))
+    totals = per.join(right, "origin", "left").agg(
+        F.coalesce(F.sum("__l"), F.lit(0)).cast("long").alias("left_rows"),
+        F.coalesce(F.sum(F.col("__l") * F.coalesce(F.col("__r"), F.lit(0))), F.lit(0)).cast("long")
+        .alias("joined_rows"))
+    return totals.select("left_rows", "joined_rows", (F.col("left_rows") == F.col("joined_rows")).alias("matches"))
 
 
 def departures_to_prefix(flights: DataFrame, airports: DataFrame, prefix: str = "S") -> DataFrame:

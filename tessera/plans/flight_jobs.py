@@ -120,12 +120,16 @@ def flights_enriched(spark: SparkSession, base: str, month: int = 1, out: str |
     """Star join of one month's flights; writes the rows and a count report.
 
     The report holds the month's flight count, the count after the origin
-    join, and whether they differ.
+    join, and whether they differ. The raw flights are scanned once: the
+    month's flights, projected to the join columns, are stored first, and
+    both the star join and the report read them.
     """
     out = out or new_work_dir(spark, "flights-enriched")
-    fl, ap = flights(spark, base), airports(spark, base)
-    enriched = materialize(FL.flights_enriched(fl, ap, planes(spark, base), month), f"{out}/table")
-    audit = FL.join_audit(FL.flights_in_month(fl, month), ap)
+    ap = airports(spark, base)
+    month_rows = materialize(FL.flights_in_month(flights(spark, base), month)
+                             .select("file_name", "line_no", "origin", "dest", "tailNum"), f"{out}/month")
+    enriched = materialize(FL.flights_enriched(month_rows, ap, planes(spark, base), None), f"{out}/table")
+    audit = FL.join_audit(month_rows, ap)
     (audit.select(F.col("left_rows").alias("month_flights"), F.col("joined_rows").alias("after_origin_join"),
                   (~F.col("matches")).alias("differ"))
      .write.mode("errorifexists").json(f"{out}/report"))
