@@ -11,7 +11,7 @@ from tessera.session import new_work_dir
 from tessera.sources.bikes import FLAT_TRIP_SCHEMA, flatten_trips
 from tessera.sources.bikes import load_stations as parse_stations
 from tessera.sources.bikes import load_trips as parse_trips
-from tessera.sources.bikes import station_rejects, trip_rejects
+from tessera.sources.bikes import TRIP_COLUMNS, station_rejects, trip_candidates
 from tessera.storage import data_files, materialize, read_table
 
 COORDS = ["latitude", "longitude"]
@@ -34,10 +34,23 @@ def load_stations(spark: SparkSession, base: str, out: str | None = None) -> Dat
 
 
 def load_trips(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Trips, with the rejected non-header lines and their reasons written beside them."""
+    """Trips, with the rejected non-header lines and their reasons written beside them.
+
+    The lines are read and parsed once: one write, partitioned by outcome,
+    holds the loaded trips (``status=ok``) and the non-header rejects with
+    their reasons; both are then partition-pruned reads of it.
+    """
     out = out or new_work_dir(spark, "trips")
-    trip_rejects(read_table(spark, base, "trip_lines")).write.mode("errorifexists").parquet(f"{out}/rejects")
-    return trips(spark, base)
+    candidates = trip_candidates(read_table(spark, base, "trip_lines"))
+    status = F.coalesce(F.col("reason"), F.lit("ok"))
+    (candidates.filter(status != "header")
+     .select(*TRIP_COLUMNS, F.when(status != "ok", F.col("line")).alias("line"), status.alias("status"))
+     .write.mode("errorifexists").partitionBy("status").parquet(f"{out}/lines"))
+    stored = spark.read.parquet(f"{out}/lines")
+    (stored.filter(F.col("status") != "ok")
+     .select("file_name", "line_no", "line", F.col("status").alias("reason"))
+     .write.mode("errorifexists").parquet(f"{out}/rejects"))
+    return stored.filter(F.col("status") == "ok").select(*TRIP_COLUMNS)
 
 
 def station_coordinates(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -46,7 +46,8 @@ def station_rejects(lines: DataFrame) -> DataFrame:
     return c.filter(F.col("reason").isNotNull() & (F.col("reason") != "header")).select("line_no", "line", "reason")
 
 
-def _trip_candidates(lines: DataFrame) -> DataFrame:
+def trip_candidates(lines: DataFrame) -> DataFrame:
+    """Every trip line parsed once, with ``reason`` NULL for loadable lines (else header, short, bad_int, bad_datetime)."""
     f = F.split(F.col("line"), ",", 12)
 
     def g(i):
@@ -73,12 +74,12 @@ def _trip_candidates(lines: DataFrame) -> DataFrame:
 
 def load_trips(lines: DataFrame) -> DataFrame:
     """Trips: up to 12 fields (the 12th keeps any rest), strict ints, positional date-times."""
-    return _trip_candidates(lines).filter(F.col("reason").isNull()).select(*TRIP_COLUMNS)
+    return trip_candidates(lines).filter(F.col("reason").isNull()).select(*TRIP_COLUMNS)
 
 
 def trip_rejects(lines: DataFrame) -> DataFrame:
     """Non-header trip lines that do not load, with the reason."""
-    c = _trip_candidates(lines)
+    c = trip_candidates(lines)
     return (c.filter(F.col("reason").isNotNull() & (F.col("reason") != "header"))
             .select("file_name", "line_no", "line", "reason"))
 
