@@ -18,7 +18,8 @@ TEST_PATTERN = rf"^\(([^,()\[\]]*),\[({_NUM}),({_NUM})\]\)\z"
 POINT_COLUMNS = ["file_name", "line_no", "test", "label_id", "x", "y"]
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
+def point_candidates(lines: DataFrame) -> DataFrame:
+    """Every point line parsed once, with ``reason`` NULL for kept lines (else malformed, unknown_label)."""
     labels = F.array(*[F.lit(x) for x in REGION_LABELS])
     line = F.col("line")
     test = F.col("file_name").contains("/test/")
@@ -39,9 +40,9 @@ def _candidates(lines: DataFrame) -> DataFrame:
 
 def parse_points(lines: DataFrame) -> DataFrame:
     """Kept points: training lines under ``/training/``, labelled ones under ``/test/``."""
-    return _candidates(lines).filter(F.col("reason").isNull()).select(*POINT_COLUMNS)
+    return point_candidates(lines).filter(F.col("reason").isNull()).select(*POINT_COLUMNS)
 
 
 def point_rejects(lines: DataFrame) -> DataFrame:
     """Malformed lines and unknown labels, with the reason."""
-    return _candidates(lines).filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return point_candidates(lines).filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")

@@ -17,7 +17,7 @@ from tessera.operators.flights import delay_shares, delay_totals
 from tessera.sources.edits import normalize_edits
 from tessera.sources.flights import FLIGHT_COLUMNS, classify_flight_lines, flight_columns, load_flights
 from tessera.sources.mail import crawl
-from tessera.sources.points import parse_points, point_rejects
+from tessera.sources.points import POINT_COLUMNS, parse_points, point_candidates
 from tessera.functions.text import index_tokens
 from tessera.streaming.runtime import read_batches, run, write_batch
 from tessera.streaming.windows import bucket_counts, incremental_top_k_writer, read_ranked
@@ -117,8 +117,13 @@ def mail_index_stream(files: DataFrame, out: str, checkpoint: str, **run_args) -
 def points_stream(lines: DataFrame, out: str, quarantine: str, checkpoint: str, **run_args) -> DataFrame:
     """Parsed points per batch, rejected lines with a reason beside them."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(parse_points(batch), out, batch_id)
-        write_batch(point_rejects(batch), quarantine, batch_id)
+        parsed = point_candidates(batch).persist()
+        try:
+            write_batch(parsed.filter(F.col("reason").isNull()).select(*POINT_COLUMNS), out, batch_id)
+            write_batch(parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
+                        quarantine, batch_id)
+        finally:
+            parsed.unpersist()
 
     run(lines, handle, checkpoint, **run_args)
     return read_batches(lines.sparkSession, out).drop("batch_id")
