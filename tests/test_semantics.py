@@ -297,3 +297,15 @@ def test_text_folder_stream(spark, tmp_path):
     assert sorted(v for _, v in seen) == ["", "a", "b\r", "c"]
     assert len({b for b, _ in seen}) == 2
     assert not out.exists()
+
+
+def test_spread_only_narrow_scans(spark, tmp_path):
+    from tessera.storage import spread_narrow
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_narrow(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = spread_narrow(narrow)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
