@@ -27,7 +27,8 @@ def split_corrupt_edits(spark: SparkSession, base: str, out: str | None = None)
     return stored.select("event_offset", "corrupt", "payload")
 
 
-def expand_edit_json(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def expand_edit_json(spark: SparkSession, base: str, out: str | None = None,
+                     sampling_ratio: float = 1.0) -> DataFrame:
     """Infer one schema over all good payloads and expand them into columns.
 
     The good payloads are written as JSON-lines text and read by the JSON
@@ -37,7 +38,7 @@ def expand_edit_json(spark: SparkSession, base: str, out: str | None = None) ->
     out = out or new_work_dir(spark, "edit-json")
     good = E.split_corrupt(_events(spark, base)).filter(~F.col("corrupt"))
     good.select("payload").write.mode("errorifexists").text(f"{out}/payloads")
-    schema = E.infer_payload_schema(f"{out}/payloads", spark)
+    schema = E.infer_payload_schema(f"{out}/payloads", spark, sampling_ratio)
     return E.expand_payloads(good.select("event_offset", "payload"), schema)
 
 
