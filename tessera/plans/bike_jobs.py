@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering as K
-from tessera.operators.ordering import with_row_number
+from tessera.operators.ordering import top_k, with_row_number
 from tessera.session import new_work_dir
 from tessera.sources.bikes import FLAT_TRIP_SCHEMA, flatten_trips
 from tessera.sources.bikes import load_stations as parse_stations
@@ -134,6 +134,23 @@ def trips_per_station(spark: SparkSession, base: str) -> DataFrame:
                     "n", "total_duration"))
 
 
+def busiest_station_pairs(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The ``k`` (start, end) station pairs with the most trips, with both station names.
+
+    Trips are counted per pair (partial aggregation absorbs a hot start
+    station) before the top ``k`` are taken; only those ``k`` rows meet the
+    station names, each id named by its first station row. Ties go to the
+    smaller start id, then the smaller end id.
+    """
+    per = trips(spark, base).groupBy(F.col("fromStationId").alias("from_id"), F.col("toStationId").alias("to_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("tripDuration").cast("double").alias("avg_duration"))
+    best = top_k(per, k, [F.col("n").desc(), F.col("from_id").asc(), F.col("to_id").asc()])
+    names = stations(spark, base).groupBy("id").agg(F.min_by("name", "line_no").alias("name"))
+    return (best.join(names.select(F.col("id").alias("from_id"), F.col("name").alias("from_name")), "from_id", "left")
+            .join(names.select(F.col("id").alias("to_id"), F.col("name").alias("to_name")), "to_id", "left")
+            .select("rank", "from_id", "from_name", "to_id", "to_name", "n", "avg_duration").orderBy("rank"))
+
+
 # ---------------------------------------------------------------- formats
 
 FORMATS = ("text", "csv", "tsv", "parquet", "orc")

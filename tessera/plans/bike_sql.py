@@ -137,3 +137,12 @@ SELECT t.tripId, t.bikeId, t.tripDuration, t.fromStationId, t.toStationId, t.use
        {_dt_part('p.c2', True, 3)} AS start_year, {_dt_part('p.c2', True, 1)} AS start_month,
        {_dt_part('p.c2', True, 2)} AS start_day
 FROM trips t JOIN trip_parts USING (file_name, line_no)"""
+
+BUSIEST_STATION_PAIRS = f"""WITH {STATIONS_CTE}, {TRIPS_CTE},
+per AS (SELECT fromStationId AS from_id, toStationId AS to_id, count(*) AS n, avg(tripDuration)::DOUBLE AS avg_duration
+        FROM trips GROUP BY ALL),
+best AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, from_id, to_id) AS INTEGER) AS rank, * FROM per
+         ORDER BY n DESC, from_id, to_id LIMIT 20),
+names AS (SELECT id, arg_min(name, line_no) AS name FROM stations GROUP BY id)
+SELECT best.rank, best.from_id, f.name AS from_name, best.to_id, t.name AS to_name, best.n, best.avg_duration
+FROM best LEFT JOIN names f ON best.from_id = f.id LEFT JOIN names t ON best.to_id = t.id"""

@@ -104,6 +104,7 @@ MORE = [
     (flight_jobs.rows_to_json, flight_sql.ROWS_TO_JSON, {}),
     (flight_jobs.carrier_delays, flight_sql.CARRIER_DELAYS, {}),
     (edit_jobs.hourly_edit_activity, edit_sql.HOURLY_EDIT_ACTIVITY, {}),
+    (bike_jobs.busiest_station_pairs, bike_sql.BUSIEST_STATION_PAIRS, {"k": 20}),
 ]
 
 
