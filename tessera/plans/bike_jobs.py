@@ -19,10 +19,12 @@ SCALED = ["lat_scaled", "lon_scaled"]
 
 
 def stations(spark: SparkSession, base: str) -> DataFrame:
+    """Loaded stations: seven fields, strict numbers, month-first online date; repeated lines kept."""
     return parse_stations(read_table(spark, base, "station_lines"))
 
 
 def trips(spark: SparkSession, base: str) -> DataFrame:
+    """Loaded trips: twelve fields, strict ints, positional month-first date-times."""
     return parse_trips(read_table(spark, base, "trip_lines"))
 
 
@@ -63,6 +65,7 @@ def station_coordinates(spark: SparkSession, base: str, out: str | None = None)
 
 
 def column_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Mean, minimum, maximum and range of the station coordinates, one row per coordinate."""
     return K.column_stats(stations(spark, base), COORDS)
 
 
@@ -71,6 +74,7 @@ def _scaled(spark, base):
 
 
 def scale_features(spark: SparkSession, base: str) -> DataFrame:
+    """Station coordinates centred on their mean and divided by their range (0 for a zero range)."""
     return _scaled(spark, base).select("line_no", "id", *SCALED)
 
 
@@ -81,11 +85,13 @@ def check_centres(spark: SparkSession, base: str, k: int = 10) -> list[tuple[flo
 
 
 def kmeans_cost(spark: SparkSession, base: str, centres: list[tuple[float, float]] | None = None) -> DataFrame:
+    """Sum of squared distances from the scaled stations to the nearest of the given scaled centres."""
     centres = centres or check_centres(spark, base)
     return K.kmeans_cost(_scaled(spark, base), *SCALED, centres)
 
 
 def unscale_centroids(spark: SparkSession, base: str, centres: list[tuple[float, float]] | None = None) -> DataFrame:
+    """Scaled centres mapped back to latitude and longitude, with five-decimal text."""
     centres = centres or check_centres(spark, base)
     return K.unscale_centroids(spark, centres, K.stats_row(stations(spark, base), COORDS), COORDS)
 

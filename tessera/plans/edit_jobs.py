@@ -43,10 +43,12 @@ def expand_edit_json(spark: SparkSession, base: str, out: str | None = None,
 
 
 def select_json_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Nested numbers (length.new, revision.new.id, revision.old) and the title of good payloads."""
     return project_paths(_events(spark, base))
 
 
 def normalize_edits(spark: SparkSession, base: str) -> DataFrame:
+    """Compact edit records with a page URL, one per payload with string server URL and title."""
     return E.normalize_edits(_events(spark, base))
 
 

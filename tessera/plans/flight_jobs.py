@@ -17,18 +17,22 @@ from tessera.storage import materialize, read_table
 
 
 def flights(spark: SparkSession, base: str) -> DataFrame:
+    """Typed flights from the raw flight lines (headers skipped, broken lines rejected, bad numbers -1)."""
     return parse_flights(read_table(spark, base, "flight_lines"))
 
 
 def airports(spark: SparkSession, base: str) -> DataFrame:
+    """Airports from the quoted airport lines."""
     return D.load_airports(read_table(spark, base, "airport_lines"))
 
 
 def carriers(spark: SparkSession, base: str) -> DataFrame:
+    """Carriers from the quoted carrier lines."""
     return D.load_carriers(read_table(spark, base, "carrier_lines"))
 
 
 def planes(spark: SparkSession, base: str) -> DataFrame:
+    """Planes from the ragged plane lines (nine fields or a tail number alone)."""
     return D.load_planes(read_table(spark, base, "plane_lines"))
 
 
@@ -65,54 +69,67 @@ def stored_flight_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 
 def flight_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Non-header flight lines the loader drops, with the reason."""
     return reject_lines(read_table(spark, base, "flight_lines"))
 
 
 def canceled_flights(spark: SparkSession, base: str) -> DataFrame:
+    """Flights with canceled greater than 0 (the -1 of an unreadable field is not a cancellation)."""
     return FL.canceled_flights(flights(spark, base))
 
 
 def flight_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Number of flights and number of canceled flights."""
     return FL.flight_totals(flights(spark, base))
 
 
 def cancellations_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Canceled flights per calendar month, years merged."""
     return FL.cancellations_by_month(flights(spark, base))
 
 
 def flights_in_month(spark: SparkSession, base: str, month: int = 1) -> DataFrame:
+    """Flights in one calendar month of any year."""
     return FL.flights_in_month(flights(spark, base), month)
 
 
 def route_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Flights per directed route, delivered in route order."""
     return FL.route_counts(flights(spark, base)).orderBy("origin", "dest")
 
 
 def busiest_routes(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The k routes with most flights, ranked."""
     return FL.busiest_routes(flights(spark, base), k)
 
 
 def flights_chronological(spark: SparkSession, base: str) -> DataFrame:
+    """Every flight numbered by date, the four clock times, then file and line."""
     return FL.flights_chronological(flights(spark, base))
 
 
 def flights_by_airport(spark: SparkSession, base: str, sort=(("origin", "asc"), ("dest", "desc"))) -> DataFrame:
+    """Every flight numbered in the given column order, then file and line."""
     return FL.flights_by_airport(flights(spark, base), list(sort))
 
 
 def label_flight_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Each flight's readable date label with its weekday name."""
     return FL.label_flight_dates(flights(spark, base))
 
 
 def monthly_delay_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Delay-cause shares of scheduled minutes per year and month over all flights."""
     return FL.monthly_delay_shares(flights(spark, base))
 
 
 def flights_with_origin(spark: SparkSession, base: str, month: int = 1) -> DataFrame:
+    """One month's flights with the origin airport's name, numbered chronologically."""
     return FL.flights_with_origin(flights(spark, base), airports(spark, base), month)
 
 
 def flights_with_endpoints(spark: SparkSession, base: str) -> DataFrame:
+    """Flights with the names of both airports."""
     return FL.flights_with_endpoints(flights(spark, base), airports(spark, base))
 
 
@@ -137,10 +154,12 @@ def flights_enriched(spark: SparkSession, base: str, month: int = 1, out: str |
 
 
 def flights_with_planes(spark: SparkSession, base: str, limit: int = 100) -> DataFrame:
+    """The first flight-plane matches by file, line and plane line."""
     return FL.flights_with_planes(flights(spark, base), planes(spark, base), limit)
 
 
 def routes_named(spark: SparkSession, base: str) -> DataFrame:
+    """Route counts with both airports named."""
     return FL.routes_named(flights(spark, base), airports(spark, base))
 
 
@@ -151,10 +170,12 @@ def sql_over_views(spark: SparkSession, base: str) -> DataFrame:
 
 
 def join_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Whether joining flights to airports on origin changes the row count."""
     return FL.join_audit(flights(spark, base), airports(spark, base))
 
 
 def departures_to_prefix(spark: SparkSession, base: str, prefix: str = "S") -> DataFrame:
+    """Origin-joined flights to destinations whose code starts with a prefix."""
     return FL.departures_to_prefix(flights(spark, base), airports(spark, base), prefix)
 
 
@@ -191,37 +212,45 @@ def carrier_delays(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sample_airports(spark: SparkSession, base: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Exactly n airport rows drawn uniformly with replacement, repeatable for a seed."""
     drawn = sample_with_replacement(spark, airports(spark, base), [F.col("line_no")], n, seed)
     return drawn.select("draw", "line_no", "iata", "airport")
 
 
 def load_airports(spark: SparkSession, base: str) -> DataFrame:
+    """Airports from the quoted airport lines."""
     return airports(spark, base)
 
 
 def load_carriers(spark: SparkSession, base: str) -> DataFrame:
+    """Carriers from the quoted carrier lines."""
     return carriers(spark, base)
 
 
 def load_planes(spark: SparkSession, base: str) -> DataFrame:
+    """Planes from the ragged plane lines."""
     return planes(spark, base)
 
 
 def airports_in_state(spark: SparkSession, base: str, state: str = "CA") -> DataFrame:
+    """Airports in one state, compared exactly."""
     return airports(spark, base).filter(F.col("state") == state)
 
 
 def airports_outside(spark: SparkSession, base: str, country: str = "USA") -> DataFrame:
+    """Airports outside one country, compared exactly."""
     return airports(spark, base).filter(F.col("country") != country)
 
 
 def carriers_with_prefix(spark: SparkSession, base: str, prefix: str = "U") -> DataFrame:
+    """Carriers whose code starts with a prefix, under renamed columns."""
     c = carriers(spark, base)
     return c.filter(F.col("code").startswith(prefix)).select(
         "line_no", F.col("code").alias("carrier_code"), F.col("description").alias("carrier_name"))
 
 
 def rows_to_json(spark: SparkSession, base: str) -> DataFrame:
+    """One JSON object string per carrier row."""
     return render_json(carriers(spark, base), "line_no", ["code", "description"])
 
 

@@ -76,18 +76,22 @@ def first_letter_counts(spark: SparkSession, base: str, out: str | None = None)
 
 
 def corpus_size(spark: SparkSession, base: str) -> DataFrame:
+    """Token occurrences and vocabulary size of the play lines."""
     return T.corpus_size(T.word_counts(_plays(spark, base)))
 
 
 def frequency_spectrum(spark: SparkSession, base: str) -> DataFrame:
+    """How many distinct words occur exactly n times, for each n."""
     return T.frequency_spectrum(T.word_counts(_plays(spark, base)))
 
 
 def relative_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Each word's share of all token occurrences."""
     return T.relative_frequency(T.word_counts(_plays(spark, base)))
 
 
 def search_terms(spark: SparkSession, base: str, all_of=("love",), any_of=("thou", "thy")) -> DataFrame:
+    """Play lines holding every all_of string and any any_of string, ignoring case."""
     return T.search_terms(_plays(spark, base), list(all_of), list(any_of)).select("file_name", "line_no", "line")
 
 
@@ -103,10 +107,12 @@ def top_phrases(spark: SparkSession, base: str, pattern: str = "% love % %", k:
 
 
 def sliding_ngrams(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
+    """Every run of n adjacent word tokens along the whole play corpus."""
     return T.sliding_ngrams(_plays(spark, base), n)
 
 
 def ngram_counts(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
+    """Frequencies of the sliding n-grams, most frequent first."""
     return T.ngram_counts(T.sliding_ngrams(_plays(spark, base), n))
 
 
@@ -129,6 +135,7 @@ def load_crawl_output(spark: SparkSession, base: str) -> DataFrame:
 
 
 def term_doc_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Index-token occurrences per crawled mail document."""
     return T.term_doc_counts(_docs(spark, base))
 
 
@@ -153,14 +160,17 @@ def inverted_index_filtered(spark: SparkSession, base: str, stop_words=tuple(DEF
 
 
 def docs_containing(spark: SparkSession, base: str, word: str = "the") -> DataFrame:
+    """Distinct mail documents holding a whole token, case-sensitive."""
     return T.docs_containing(_docs(spark, base), word)
 
 
 def lookup_term(spark: SparkSession, base: str, key: str = "love") -> DataFrame:
+    """The inverted-index entry of one word (lower-cased first)."""
     return T.lookup_term(T.inverted_index(_docs(spark, base)), key)
 
 
 def top_words(spark: SparkSession, base: str, k: int = 100, min_length: int = 1) -> DataFrame:
+    """The k most frequent mail tokens of at least a minimum length."""
     return T.top_words(_docs(spark, base), k, min_length)
 
 
