@@ -46,6 +46,7 @@ def strict_double(text: Column | str) -> Column:
 
 
 def strict_float(text: Column | str) -> Column:
+    """A decimal number as float, else NULL."""
     c = _col(text)
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("float"))
 

@@ -25,6 +25,7 @@ def flight_totals(flights: DataFrame) -> DataFrame:
 
 
 def canceled_flights(flights: DataFrame) -> DataFrame:
+    """Flights with canceled greater than 0; -1 (unreadable) and 0 are not cancellations."""
     return flights.filter(F.col("canceled") > 0)
 
 
@@ -35,6 +36,7 @@ def cancellations_by_month(flights: DataFrame) -> DataFrame:
 
 
 def flights_in_month(flights: DataFrame, month: int = 1) -> DataFrame:
+    """Flights whose date.month equals ``month``, in any year."""
     return flights.filter(F.col("date.month") == month)
 
 
@@ -197,6 +199,7 @@ def delay_shares(totals: DataFrame, keys: list) -> DataFrame:
 
 
 def monthly_delay_shares(flights: DataFrame) -> DataFrame:
+    """Delay-cause shares of scheduled minutes per (year, month) over all given flights."""
     keys = [F.col("date.year").alias("year"), F.col("date.month").alias("month")]
     return delay_shares(delay_totals(flights, keys), ["year", "month"])
 
