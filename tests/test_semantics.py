@@ -309,3 +309,24 @@ def test_spread_only_narrow_scans(spark, tmp_path):
     spread = spread_narrow(narrow)
     assert spread.rdd.getNumPartitions() == cores
     assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+
+
+def test_phrase_patterns_and_search_terms(spark):
+    from tessera.functions.text import wildcard_phrase_regex
+
+    assert wildcard_phrase_regex("% Love  %") == r"[A-Za-z0-9_']+\s+love\s+[A-Za-z0-9_']+"
+    assert wildcard_phrase_regex("%. (%)") == r"[A-Za-z0-9_']+\.\s+\([A-Za-z0-9_']+\)"
+    df = lines_df(spark, ["O'er the hill. (yes) and o'er  the dale", "Thou art my Love", "glove thy hand"])
+    got = [(r["ngram"], r["n"]) for r in T.top_phrases(df, "o'er the %", 5).collect()]
+    assert got == [("o'er  the dale", 1), ("o'er the hill", 1)]
+    assert [(r["ngram"]) for r in T.top_phrases(df, "%. (%)", 5).collect()] == ["hill. (yes)"]
+    assert [r["line_no"] for r in T.search_terms(df, ["love"], []).collect()] == [2, 3]
+    assert [r["line_no"] for r in T.search_terms(df, ["love"], ["thou", "thy"]).collect()] == [2, 3]
+    assert [r["line"] for r in T.search_terms(df, ["art"], []).collect()] == ["thou art my love"]
+
+
+def test_filtered_index_drops_stop_words_and_numbers(spark):
+    docs = spark.createDataFrame([("d1", "The cat and 42 cats, it's 4x4"), ("d2", "the CAT")], "doc_id string, text string")
+    words = {r["word"]: (r["n_docs"], r["total"]) for r in
+             T.inverted_index(docs, stop_words=["the", "and"], drop_numbers=True).collect()}
+    assert words == {"cat": (2, 2), "cats": (1, 1), "it's": (1, 1), "4x4": (1, 1)}
