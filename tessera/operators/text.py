@@ -80,15 +80,17 @@ def sort_by_word(counts: DataFrame) -> DataFrame:
     return with_row_number(counts, [F.col("word").desc()]).select("rank", "word", "n")
 
 
-def sort_by_count(counts: DataFrame) -> DataFrame:
-    """Counts ranked by count ascending, then word ascending."""
-    return with_row_number(counts, [F.col("n").asc(), F.col("word").asc()]).select("rank", "word", "n")
+def sort_by_count(counts: DataFrame, ascending: bool = True) -> DataFrame:
+    """Counts ranked by count (ascending by default), then word ascending."""
+    by_count = F.col("n").asc() if ascending else F.col("n").desc()
+    return with_row_number(counts, [by_count, F.col("word").asc()]).select("rank", "word", "n")
 
 
-def sort_by_length(counts: DataFrame) -> DataFrame:
-    """Counts ranked by word length descending, then word ascending."""
+def sort_by_length(counts: DataFrame, ascending: bool = False) -> DataFrame:
+    """Counts ranked by word length (descending by default), then word ascending."""
     with_len = counts.withColumn("length", F.length("word").cast("int"))
-    return (with_row_number(with_len, [F.col("length").desc(), F.col("word").asc()])
+    by_length = F.col("length").asc() if ascending else F.col("length").desc()
+    return (with_row_number(with_len, [by_length, F.col("word").asc()])
             .select("rank", "length", "word", "n"))
 
 

@@ -57,14 +57,14 @@ def sort_by_word(spark: SparkSession, base: str, out: str | None = None) -> Data
     return _ranked_counts(spark, base, T.sort_by_word, "sort-by-word", out)
 
 
-def sort_by_count(spark: SparkSession, base: str) -> DataFrame:
-    """Word counts ranked by count ascending, then word."""
-    return T.sort_by_count(T.word_counts(_plays(spark, base)))
+def sort_by_count(spark: SparkSession, base: str, ascending: bool = True) -> DataFrame:
+    """Word counts ranked by count (ascending by default), then word."""
+    return T.sort_by_count(T.word_counts(_plays(spark, base)), ascending)
 
 
-def sort_by_length(spark: SparkSession, base: str) -> DataFrame:
-    """Word counts ranked by word length descending, then word."""
-    return T.sort_by_length(T.word_counts(_plays(spark, base)))
+def sort_by_length(spark: SparkSession, base: str, ascending: bool = False) -> DataFrame:
+    """Word counts ranked by word length (descending by default), then word."""
+    return T.sort_by_length(T.word_counts(_plays(spark, base)), ascending)
 
 
 def first_letter_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

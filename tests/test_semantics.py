@@ -330,3 +330,11 @@ def test_filtered_index_drops_stop_words_and_numbers(spark):
     words = {r["word"]: (r["n_docs"], r["total"]) for r in
              T.inverted_index(docs, stop_words=["the", "and"], drop_numbers=True).collect()}
     assert words == {"cat": (2, 2), "cats": (1, 1), "it's": (1, 1), "4x4": (1, 1)}
+
+
+def test_sort_directions(spark):
+    counts = spark.createDataFrame([("bb", 2), ("a", 5), ("ccc", 1)], "word string, n long")
+    assert [r["word"] for r in T.sort_by_count(counts).orderBy("rank").collect()] == ["ccc", "bb", "a"]
+    assert [r["word"] for r in T.sort_by_count(counts, False).orderBy("rank").collect()] == ["a", "bb", "ccc"]
+    assert [r["word"] for r in T.sort_by_length(counts).orderBy("rank").collect()] == ["ccc", "bb", "a"]
+    assert [r["word"] for r in T.sort_by_length(counts, True).orderBy("rank").collect()] == ["a", "bb", "ccc"]
