@@ -30,3 +30,9 @@ def five_decimals(value: Column) -> Column:
 def pair_line(key: Column, value: Column) -> Column:
     """The ``(key,value)`` line format of the text outputs."""
     return F.format_string("(%s,%s)", key.cast("string"), value.cast("string"))
+
+
+def fixed_width_line(columns: list[Column], widths: list[int]) -> Column:
+    """Columns as one line of fixed-width fields: positive widths right-align, negative widths left-align."""
+    template = " ".join(f"%{w}s" for w in widths)
+    return F.format_string(template, *[c.cast("string") for c in columns])

@@ -338,3 +338,12 @@ def test_sort_directions(spark):
     assert [r["word"] for r in T.sort_by_count(counts, False).orderBy("rank").collect()] == ["a", "bb", "ccc"]
     assert [r["word"] for r in T.sort_by_length(counts).orderBy("rank").collect()] == ["ccc", "bb", "a"]
     assert [r["word"] for r in T.sort_by_length(counts, True).orderBy("rank").collect()] == ["a", "bb", "ccc"]
+
+
+def test_line_formats(spark):
+    from tessera.functions.format import fixed_width_line, pair_line
+
+    df = spark.createDataFrame([("love", 12)], "word string, n long")
+    row = df.select(pair_line(F.col("word"), F.col("n")).alias("p"),
+                    fixed_width_line([F.col("word"), F.col("n")], [-8, 5]).alias("f")).first()
+    assert row["p"] == "(love,12)" and row["f"] == "love        12"
