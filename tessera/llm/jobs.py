@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact, licenses, mixing, quality, simhash
+from tessera.llm import (exact, language, licenses, mixing, packing, quality, samples, secret_scan, simhash,
+                         toxicity)
 
 
 def _documents(spark: SparkSession, base: str, *columns: str) -> DataFrame:
@@ -48,3 +49,39 @@ def group_near_copies(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of each document."""
     found = simhash.near_duplicates(_documents(spark, base, "doc_id", "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def find_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in each document: counts of the basic kinds and the places of all."""
+    secrets = F.col("secrets")
+    kinds = ["assign", "access", "hex"]
+    count = lambda kind: F.size(F.filter(secrets, lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return secret_scan.scan(_documents(spark, base, "doc_id", "text")).select(
+        "doc_id", *(count(k).alias(f"n_{k}") for k in kinds),
+        F.sha2(listed(F.filter(secrets, lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"),
+        listed(secrets).alias("spans"))
+
+
+def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of each document by a model fitted on two thirds of the labelled ones."""
+    docs = _documents(spark, base, "doc_id", "text")
+    held_out = samples.remainder("doc_id", 3) == 1
+    model = toxicity.train(docs, spark.read.parquet(f"{base.rstrip('/')}/labels.parquet").filter(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "worst_sentence", "sentence_score")
+
+
+def identify_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of each document by a model fitted on three quarters of the labelled ones."""
+    held_out = samples.remainder("doc_id", 4) == 2
+    model = language.train(_documents(spark, base, "doc_id", "text", "lang").filter(~held_out))
+    found = language.identify(_documents(spark, base, "doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Place of each document piece in training sequences of 1024 tokens."""
+    return packing.pack_documents(_documents(spark, base, "doc_id", "text"))

@@ -31,3 +31,15 @@ def map_columns(df: DataFrame, schema: str | StructType, make: Callable[[Iterato
 def text_bytes(texts: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; empty for null."""
     return [b or b"" for b in texts.cast(pa.binary()).to_pylist()]
+
+
+def by_bytes(texts: list, limit: int = BATCH_BYTES) -> Iterator[slice]:
+    """Slices of ``texts`` that hold about ``limit`` bytes or characters each; a longer text is a slice of its own."""
+    begin = held = 0
+    for i, text in enumerate(texts):
+        held += len(text)
+        if held > limit and i > begin:
+            yield slice(begin, i)
+            begin, held = i, len(text)
+    if begin < len(texts):
+        yield slice(begin, len(texts))
