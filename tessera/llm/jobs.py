@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (exact, language, licenses, mixing, packing, quality, samples, secret_scan, simhash,
-                         toxicity)
+from tessera.llm import (exact, language, licenses, mixing, packing, quality, repeats, samples, secret_scan,
+                         simhash, toxicity)
 
 
 def _documents(spark: SparkSession, base: str, *columns: str) -> DataFrame:
@@ -85,3 +85,10 @@ def identify_languages(spark: SparkSession, base: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Place of each document piece in training sequences of 1024 tokens."""
     return packing.pack_documents(_documents(spark, base, "doc_id", "text"))
+
+
+def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that occurred before."""
+    cut = repeats.remove_repeats(_documents(spark, base, "doc_id", "text"), digest_only=True)
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                      F.lower(F.hex("rest")).alias("kept_sha256"))

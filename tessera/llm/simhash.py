@@ -48,12 +48,13 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a long) of each row."""
+    """``doc_id``, ``text_key`` (a hash of the text) and ``fingerprint`` (the 64 bits as a long) of each row."""
     def run(batches: Iterator[dict]) -> Iterator[dict]:
         for b in batches:
             prints = np.array([fingerprint(t, width) for t in text_bytes(b["text"])], np.uint64)
-            yield {"doc_id": b["doc_id"], "fingerprint": prints.view(np.int64)}
-    return map_columns(docs.select("doc_id", "text"), "doc_id bigint, fingerprint bigint", run)
+            yield b | {"fingerprint": prints.view(np.int64)}
+    return map_columns(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")),
+                       "doc_id bigint, text_key bigint, fingerprint bigint", run)
 
 
 def within_radius(values: np.ndarray, radius: int = RADIUS, rows: slice = slice(None)) -> np.ndarray:
@@ -160,19 +161,32 @@ def links(prints: DataFrame, radius: int = RADIUS, group: int = GROUP) -> DataFr
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of each row.
+    """``doc_id``, ``text_key``, ``fingerprint``, ``component`` and ``component_id`` of each row.
 
-    ``component_id`` is the smallest ``doc_id`` reachable over links of at
-    most ``radius`` differing bits (null ids count only if there is no other).
-    Texts without words share fingerprint zero and are linked like any other.
-    Repeated rows get the same component. An empty table gives an empty result.
+    ``component`` is a fingerprint that names the connected group over links
+    of at most ``radius`` differing bits, and ``component_id`` the smallest
+    ``doc_id`` in it (null only if it has no other). Texts without words share
+    fingerprint zero and are linked like any other. Repeated rows get the same
+    component. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    prints = materialize(fingerprints(docs, width), new_work_dir(spark, "fingerprints"))
+    prints = materialize(fingerprints(docs, width), new_work_dir(docs.sparkSession, "fingerprints"))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
     roots = component_roots(links(distinct, radius))
     rooted = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-              .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint")
+              .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("component")))
+    smallest = rooted.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    return prints.join(rooted.join(smallest, "component").drop("least_id"), "fingerprint")
+
+
+def representatives(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """The rows of ``docs`` with one document of each near-duplicate group: the smallest ``doc_id``, null last.
+
+    Rows that repeat both id and text of a kept document are kept with it;
+    exact deduplication removes them.
+    """
+    found = near_duplicates(docs, width, radius)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    kept = found.groupBy("component").agg(first).select(
+        F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"))
+    return docs.join(kept, (F.xxhash64(docs["text"]) == kept["kept_key"]) & docs["doc_id"].eqNullSafe(kept["kept_id"]),
+                     "left_semi")

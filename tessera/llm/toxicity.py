@@ -82,8 +82,9 @@ def fit(texts: list[str], toxic: list[int], features: int = FEATURES, rounds: in
     for f, n in seen[1].items():
         p, q = (n + 0.5) / n1, (seen[0][f] + 0.5) / n0
         if n > 1 and p > q:
-            telling[f] = (p - q) / np.sqrt(p * (1 - min(p, 0.99)) / n1 + q * (1 - min(q, 0.99)) / n0)
-    chosen = sorted((f for f, z in telling.items() if z > 4), key=lambda f: (-telling[f], f))[:features]
+            both = (n + seen[0][f] + 1) / (n1 + n0)
+            telling[f] = (p - q) / np.sqrt(both * max(1 - both, 0.01) * (1 / n1 + 1 / n0))
+    chosen = sorted((f for f, z in telling.items() if z > 5), key=lambda f: (-telling[f], f))[:features]
     number = {f: i for i, f in enumerate(chosen)}
     plain, owner, row, column = np.zeros(len(texts)), [], [], []
     for d, doc in enumerate(sentences):
