@@ -73,10 +73,13 @@ def fit(texts: list[str], toxic: list[int], features: int = FEATURES, rounds: in
     ``features`` most telling ones; all sentences without any share one score.
     """
     toxic = np.asarray(toxic, float)
-    sentences = [[{f for w in s.split() for f in _features(w)} for s in _SENTENCE_END.split(t.lower())] for t in texts]
-    seen = {0: Counter(), 1: Counter()}
-    for doc, label in zip(sentences, toxic):
-        seen[int(label)].update(set().union(*doc))
+    spoken = lambda text: {f for w in set(text.split()) for f in _features(w)}
+    seen = {1: Counter(), 0: Counter()}
+    for label in seen:  # toxic documents first: only their features are counted in the others
+        for text, y in zip(texts, toxic):
+            if y == label:
+                found = spoken(_SENTENCE_END.sub(" ", text.lower()))
+                seen[label].update(found if label else found & seen[1].keys())
     n1, n0 = toxic.sum() + 1, (1 - toxic).sum() + 1
     telling = {}
     for f, n in seen[1].items():
@@ -87,9 +90,9 @@ def fit(texts: list[str], toxic: list[int], features: int = FEATURES, rounds: in
     chosen = sorted((f for f, z in telling.items() if z > 5), key=lambda f: (-telling[f], f))[:features]
     number = {f: i for i, f in enumerate(chosen)}
     plain, owner, row, column = np.zeros(len(texts)), [], [], []
-    for d, doc in enumerate(sentences):
-        for s in doc:
-            hits = [number[f] for f in s if f in number]
+    for d, text in enumerate(texts):
+        for s in _SENTENCE_END.split(text.lower()):
+            hits = [number[f] for f in spoken(s) if f in number]
             if hits:
                 row += [len(owner)] * len(hits)
                 column += hits
