@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 UNSIGNED_PATTERN = r"^[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+QUOTED_FIELD = r'"[^"]*"'
 
 
 def _col(c: Column | str) -> Column:

@@ -69,7 +69,7 @@ def trim_control(text: Column | str) -> Column:
 
 def flatten_line_breaks(text: Column | str) -> Column:
     """Replace each white-space run holding a CR or LF by one space."""
-    return F.regexp_replace(_col(text), r"\s*[\r\n]\s*", " ")
+    return F.regexp_replace(_col(text), r"(?<!\s)[^\S\r\n]*+[\r\n]\s*+", " ")
 
 
 def base_name(path: Column | str) -> Column:

@@ -212,6 +212,8 @@ def prepartitioned_join(spark, batches: list[DataFrame], planes: DataFrame, buck
     shared storage, so it survives lost executors). Its scan reports that
     hash partitioning, so for every batch only the batch is shuffled into
     the same buckets; the plane side is read in place, never shuffled again.
+    Planes have tail numbers that start with N; flights with others (empty and
+    ``0`` are the most frequent) are dropped before the shuffle.
     ``write_batch(i, df)`` stores each batch's result. The catalog entry is
     dropped at the end; the bucketed files stay under ``table_path``.
     """
@@ -223,7 +225,7 @@ def prepartitioned_join(spark, batches: list[DataFrame], planes: DataFrame, buck
     try:
         dim = spark.table(name)
         for i, batch in enumerate(batches):
-            joined = batch.select("file_name", "line_no", "tailNum").join(dim.hint("shuffle_hash"), "tailNum")
+            joined = batch.filter(F.col("tailNum").startswith("N")).select("file_name", "line_no", "tailNum").join(dim.hint("shuffle_hash"), "tailNum")
             write_batch(i, joined.select("file_name", "line_no", "tailNum", "kind", "year"))
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.sources.edits import corrupt_flag
+from tessera.sources.edits import corrupt_flag, typed_value
+from tessera.sources.records import parse_once
 
 
 def rows_to_json(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -14,17 +15,10 @@ def rows_to_json(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
 
 
 def select_json_paths(events: DataFrame) -> DataFrame:
-    """Nested numbers out of good edit payloads; values of another shape give NULL.
-
-    The payload is read under a declared schema in which ``length`` and
-    ``revision`` stay raw JSON text, and each nested path is read from that
-    text under its own schema, so one odd shape cannot null its neighbours.
-    """
-    top = F.from_json("payload", "title string, length string, revision string")
-    good = events.filter(~corrupt_flag()).select("event_offset", top.alias("__t"))
-    length_new = F.from_json(F.col("__t.length"), "new long")["new"]
-    revision_new = F.from_json(F.col("__t.revision"), "new string")["new"]
-    revision_new_id = F.from_json(revision_new, "id long")["id"]
-    revision_old = F.from_json(F.col("__t.revision"), "old long")["old"]
-    return good.select("event_offset", F.col("__t.title").alias("title"), length_new.alias("length_new"),
-                       revision_new_id.alias("revision_new_id"), revision_old.alias("revision_old"))
+    """Nested numbers out of good edit payloads; a value of another type, or inside one, gives NULL."""
+    number = lambda path: typed_value(F.col("parsed"), path, "BIGINT", "long")
+    record = [corrupt_flag().alias("corrupt"), F.from_json("payload", "title string")["title"].alias("title"),
+              F.try_parse_json("payload").alias("parsed")]
+    return (parse_once(events, ["event_offset"], record).filter(~F.col("corrupt"))
+            .select("event_offset", "title", number("$.length.new").alias("length_new"),
+                    number("$.revision.new.id").alias("revision_new_id"), number("$.revision.old").alias("revision_old")))

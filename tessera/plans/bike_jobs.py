@@ -162,17 +162,21 @@ def busiest_station_pairs(spark: SparkSession, base: str, k: int = 20) -> DataFr
 FORMATS = ("text", "csv", "tsv", "parquet", "orc")
 
 # Delimited formats mark NULL as \N so that an empty string and a NULL stay different after a copy.
-_DELIMITED = {
-    "csv": {"header": "true", "nullValue": "\\N"},
-    "tsv": {"header": "true", "sep": "\t", "nullValue": "\\N"},
-    "text": {"sep": "|", "nullValue": "\\N"},
-}
+# A value that looks like the marker gets one more N, as does one that looks like that.
+_EXACT = {"nullValue": "\\N", "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DELIMITED = {"csv": {"header": "true", **_EXACT}, "tsv": {"header": "true", "sep": "\t", **_EXACT},
+              "text": {"sep": "|", **_EXACT}}
+
+
+def _strings(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(c)).alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes])
 
 
 def write_format(df: DataFrame, path: str, fmt: str) -> None:
     """Write ``df`` in one of ``FORMATS``; text is pipe-delimited, quoting only where a value needs it."""
     if fmt in _DELIMITED:
-        df.write.mode("errorifexists").options(**_DELIMITED[fmt]).csv(path)
+        marked = _strings(df, lambda c: F.regexp_replace(c, r"^(\\N+)\z", "$1N"))
+        marked.write.mode("errorifexists").options(**_DELIMITED[fmt]).csv(path)
     elif fmt in ("parquet", "orc"):
         df.write.mode("errorifexists").format(fmt).save(path)
     else:
@@ -182,7 +186,8 @@ def write_format(df: DataFrame, path: str, fmt: str) -> None:
 def read_format(spark: SparkSession, path: str, fmt: str, schema: str) -> DataFrame:
     """Read a folder written by :func:`write_format` under a declared schema."""
     if fmt in _DELIMITED:
-        return spark.read.schema(schema).options(**_DELIMITED[fmt]).csv(path)
+        read = spark.read.schema(schema).options(**_DELIMITED[fmt]).csv(path)
+        return _strings(read, lambda c: F.regexp_replace(c, r"^(\\N+)N\z", "$1"))
     return spark.read.schema(schema).format(fmt).load(path)
 
 

@@ -27,8 +27,7 @@ def split_corrupt_edits(spark: SparkSession, base: str, out: str | None = None)
     return stored.select("event_offset", "corrupt", "payload")
 
 
-def expand_edit_json(spark: SparkSession, base: str, out: str | None = None,
-                     sampling_ratio: float = 1.0) -> DataFrame:
+def expand_edit_json(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Infer one schema over all good payloads and expand them into columns.
 
     The good payloads are written as JSON-lines text and read by the JSON
@@ -38,7 +37,7 @@ def expand_edit_json(spark: SparkSession, base: str, out: str | None = None,
     out = out or new_work_dir(spark, "edit-json")
     good = E.split_corrupt(_events(spark, base)).filter(~F.col("corrupt"))
     good.select("payload").write.mode("errorifexists").text(f"{out}/payloads")
-    schema = E.infer_payload_schema(f"{out}/payloads", spark, sampling_ratio)
+    schema = E.infer_payload_schema(f"{out}/payloads", spark)
     return E.expand_payloads(good.select("event_offset", "payload"), schema)
 
 
@@ -59,9 +58,8 @@ def hourly_edit_activity(spark: SparkSession, base: str) -> DataFrame:
     payloads are skipped. The hour is the epoch timestamp truncated to the
     hour, in UTC.
     """
-    edits = E.normalize_edits(_events(spark, base))
-    server = F.regexp_extract("pageUrl", r"^(.*)/wiki/", 1)
+    edits = E.edit_records(_events(spark, base))
     hour = F.timestamp_seconds(F.floor(F.col("timestamp") / 3600) * 3600)
-    return (edits.groupBy(server.alias("server_url"), hour.alias("hour"))
+    return (edits.groupBy("server_url", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("edits"), F.count_distinct("user").alias("editors"),
-                 F.count_distinct("pageUrl").alias("pages")))
+                 F.count_distinct(F.replace(F.col("title"), F.lit(" "), F.lit("_"))).alias("pages")))

@@ -27,8 +27,9 @@ SELECT event_offset, json_extract_string(payload, '$.title') AS title,
 FROM edit_events WHERE {_GOOD}"""
 
 HOURLY_EDIT_ACTIVITY = f"""
-WITH e AS ({NORMALIZE_EDITS})
-SELECT regexp_extract(pageUrl, '^(.*)/wiki/', 1) AS server_url,
+WITH e AS (SELECT n.*, json_extract_string(payload, '$.server_url') AS server_url
+           FROM ({NORMALIZE_EDITS}) n JOIN edit_events USING (event_offset))
+SELECT server_url,
        make_timestamp((floor(timestamp / 3600) * 3600 * 1000000)::BIGINT) AS hour,
        count(*) AS edits, count(DISTINCT user) AS editors, count(DISTINCT pageUrl) AS pages
 FROM e GROUP BY ALL"""

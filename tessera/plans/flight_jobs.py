@@ -68,9 +68,11 @@ def stored_flight_rejects(spark: SparkSession, out: str) -> DataFrame:
             .select("file_name", "line_no", "line", F.col("status").alias("reason")))
 
 
-def flight_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Non-header flight lines the loader drops, with the reason."""
-    return reject_lines(read_table(spark, base, "flight_lines"))
+def flight_rejects(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Non-header flight lines the loader drops, with the reason, from the quarantine beside the loaded table."""
+    out = out or new_work_dir(spark, "flights")
+    load_flights(spark, base, out)
+    return stored_flight_rejects(spark, out)
 
 
 def canceled_flights(spark: SparkSession, base: str) -> DataFrame:

@@ -62,22 +62,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has cores.
-
-    A raw table stored as one or a few row groups scans as that many tasks,
-    so the CPU-heavy parsing after it would use a few cores. Such a scan is
-    redistributed across all cores first; a scan as wide as the cluster (any
-    large input) is left as it is, without a shuffle. Column pruning and
-    filter pushdown still reach the scan below the redistribution.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
+def read_table(spark: SparkSession, base: str, name: str, partitions: int | None = None) -> DataFrame:
+    """One table of a folder of Parquet tables, ``<base>/<name>.parquet``.
 
-def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
-    """One table of a folder of Parquet tables, ``<base>/<name>.parquet``, spread if narrow."""
+    ``partitions`` deals the rows to so many tasks, for a table stored as a few
+    row groups whose parsing would otherwise use as few cores.
+    """
     df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-    return spread_narrow(df) if spread else df
+    return df.repartition(partitions) if partitions else df

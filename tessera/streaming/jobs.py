@@ -20,7 +20,7 @@ from tessera.sources.mail import crawl
 from tessera.sources.points import POINT_COLUMNS, parse_points, point_candidates
 from tessera.functions.text import index_tokens
 from tessera.streaming.runtime import read_batches, run, write_batch
-from tessera.streaming.windows import bucket_counts, incremental_top_k_writer, read_ranked
+from tessera.streaming.windows import incremental_top_k_writer, read_ranked
 
 
 def ingest_flights(lines: DataFrame, table: str, quarantine: str, checkpoint: str, **run_args) -> DataFrame:
@@ -70,23 +70,20 @@ def delay_shares_stream(lines: DataFrame, out: str, checkpoint: str, **run_args)
 
 
 def top_routes_stream(lines: DataFrame, out: str, checkpoint: str, length: str = "25 seconds",
-                      slide: str = "5 seconds", k: int = 20, watermark: str = "3 hours", **run_args) -> DataFrame:
+                      slide: str = "5 seconds", k: int = 20, **run_args) -> DataFrame:
     """Busiest routes per sliding window of arrival time (``received_at``)."""
     flights = load_flights(lines, keep=("received_at",))
-    counts = bucket_counts(flights, "received_at", ["origin", "dest"], length, slide, watermark)
-    writer = incremental_top_k_writer(out, ["origin", "dest"], length, slide, k)
-    run(counts, writer, checkpoint, output_mode="update", **run_args)
+    writer = incremental_top_k_writer(out, "received_at", ["origin", "dest"], length, slide, k)
+    run(flights, writer, checkpoint, **run_args)
     return read_ranked(lines.sparkSession, out, ["origin", "dest"])
 
 
 def trending_pages_stream(events: DataFrame, out: str, checkpoint: str, length: str = "120 seconds",
-                          slide: str = "2 seconds", k: int = 20, watermark: str = "1 hour",
-                          **run_args) -> DataFrame:
+                          slide: str = "2 seconds", k: int = 20, **run_args) -> DataFrame:
     """Most edited pages per sliding window of arrival time; corrupt payloads are skipped."""
     edits = normalize_edits(events, keep=("received_at",))
-    counts = bucket_counts(edits, "received_at", ["pageUrl"], length, slide, watermark)
-    writer = incremental_top_k_writer(out, ["pageUrl"], length, slide, k)
-    run(counts, writer, checkpoint, output_mode="update", **run_args)
+    writer = incremental_top_k_writer(out, "received_at", ["pageUrl"], length, slide, k)
+    run(edits, writer, checkpoint, **run_args)
     return read_ranked(events.sparkSession, out, ["pageUrl"])
 
 

@@ -232,9 +232,8 @@ def test_ranked_windows_against_brute_force(spark):
         b = (t // 5) * 5
         buckets[(b, k)] = buckets.get((b, k), 0) + 1
     changes = spark.createDataFrame(
-        [(dt.datetime.fromtimestamp(b, dt.timezone.utc).replace(tzinfo=None), k, n, 0)
-         for (b, k), n in buckets.items()], "bucket_start timestamp_ntz, key string, n long, batch_id long")
-    changes = changes.withColumn("bucket_start", F.col("bucket_start").cast("timestamp"))
+        [(b, k, part, batch) for (b, k), n in buckets.items() for batch, part in enumerate((n - n // 2, n // 2))],
+        "bucket long, key string, n long, batch_id long")
     got = {(int(r["window_end"].replace(tzinfo=dt.timezone.utc).timestamp()), r["rank"]): (r["key"], r["n"])
            for r in ranked_windows(changes, ["key"], "25 seconds", "5 seconds", 2).collect()}
     expected = {}
@@ -299,18 +298,6 @@ def test_text_folder_stream(spark, tmp_path):
     assert not out.exists()
 
 
-def test_spread_only_narrow_scans(spark, tmp_path):
-    from tessera.storage import spread_narrow
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_narrow(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_narrow(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-
-
 def test_phrase_patterns_and_search_terms(spark):
     from tessera.functions.text import wildcard_phrase_regex
 
@@ -347,3 +334,69 @@ def test_line_formats(spark):
     row = df.select(pair_line(F.col("word"), F.col("n")).alias("p"),
                     fixed_width_line([F.col("word"), F.col("n")], [-8, 5]).alias("f")).first()
     assert row["p"] == "(love,12)" and row["f"] == "love        12"
+
+
+def test_rows_count_however_late_they_arrive(spark, tmp_path):
+    """Made-up flights received at noon, later, and five hours earlier, in one batch each; then the last one again."""
+    import datetime as dt
+
+    from tessera.streaming.windows import incremental_top_k_writer, read_ranked
+
+    handle = incremental_top_k_writer(str(tmp_path), "at", ["route"], "25 seconds", "5 seconds", 3)
+    times = [dt.datetime(2024, 1, 1, 12), dt.datetime(2024, 1, 1, 12, 6), dt.datetime(2024, 1, 1, 7)]
+    batches = [spark.createDataFrame([(t, "a-b")], "at timestamp, route string") for t in times]
+    for i, batch in enumerate(batches):
+        handle(batch, i)
+    first = sorted(tuple(r) for r in read_ranked(spark, str(tmp_path), ["route"]).collect())
+    assert len(first) == 15 and all(r[3] == 1 for r in first)
+    handle(batches[2], 2)
+    assert sorted(tuple(r) for r in read_ranked(spark, str(tmp_path), ["route"]).collect()) == first
+
+
+def test_only_one_json_object_is_a_good_payload(spark):
+    """Payloads made up for this test, many of them deliberately broken."""
+    from tessera.operators.jsondata import select_json_paths
+    from tessera.sources.edits import corrupt_flag, normalize_edits
+
+    good = ['{"a":1}', ' {"a":{"b":[1]}}\n', "{}", '{"a":"]"}']
+    bad = ['{"a":1} {"b":2}', '{"a":1}}', "{'a':1}", '{"a":NaN}', '{"a":1},{"b":2}', '{"a":', "", None, "[1]", "1", '{"a":1}]']
+    rows = spark.createDataFrame([(p,) for p in good + bad], "payload string")
+    assert [r[0] for r in rows.select(corrupt_flag()).collect()] == [False] * len(good) + [True] * len(bad)
+    events = spark.createDataFrame([
+        (1, '{"server_url":"https://w","title":5,"x":{"title":"nested"}}'),
+        (2, '{"server_url":"https://w","title":"A/wiki/B c","id":7,"length":"{\\"new\\":3}"}'),
+        (3, '{"title":"t","length":{"new":4},"revision":{"new":{"id":5},"old":6}}')], "event_offset long, payload string")
+    assert [(r.event_offset, r.pageUrl, r.id) for r in normalize_edits(events).collect()] == [
+        (2, "https://w/wiki/A/wiki/B_c", "7")]
+    found = {r.event_offset: (r.length_new, r.revision_new_id, r.revision_old) for r in select_json_paths(events).collect()}
+    assert found == {1: (None, None, None), 2: (None, None, None), 3: (4, 5, 6)}
+
+
+def test_long_white_space_and_long_quoted_fields(spark):
+    from tessera.functions.text import flatten_line_breaks
+    from tessera.sources.dimensions import load_carriers
+
+    text = "a" + " " * 200_000 + "b \r\n c"
+    assert spark.createDataFrame([(text,)], "t string").select(flatten_line_breaks("t")).first()[0] == text[:-6] + "b c"
+    lines = spark.createDataFrame([(1, "Code,Description"), (2, '"XX","' + "d, " * 70_000 + '"')], "line_no int, line string")
+    assert len(load_carriers(lines).first()["description"]) > 200_000
+
+
+@pytest.mark.parametrize("fmt", ["text", "csv", "tsv"])
+def test_format_copies_are_exact(spark, tmp_path, fmt):
+    from tessera.plans.bike_jobs import read_format, write_format
+
+    values = [" a ", "", None, "\\N", "\\NN", "x\ry", 'q"q', "b\\", "a|b,c\td", "\\"]
+    rows = spark.createDataFrame(list(enumerate(values)), "i int, v string")
+    write_format(rows, str(tmp_path / fmt), fmt)
+    assert dict(tuple(r) for r in read_format(spark, str(tmp_path / fmt), fmt, "i int, v string").collect()) == dict(enumerate(values))
+
+
+def test_external_table_counts_blank_books_and_leaves_the_files(spark, tmp_path):
+    from tessera.plans.verse_jobs import external_table_verses
+
+    file = tmp_path / "verses.txt"
+    file.write_text("Gen|1|1|a~\n   \n\nGen|1|2|b~\n")
+    before = {r[0] for r in spark.sql("SHOW DATABASES").collect()}
+    assert {tuple(r) for r in external_table_verses(spark, str(tmp_path)).collect()} == {("Gen", 2), ("   ", 1)}
+    assert file.exists() and {r[0] for r in spark.sql("SHOW DATABASES").collect()} == before
