@@ -56,7 +56,8 @@ def split_tokens(text: Column | str, kind: str = "word", lowercase: bool = True,
     if not keep_empty:
         return index_tokens(source, False) if kind == "index" else word_tokens(source, False)
     sep = INDEX_SEPARATOR if kind == "index" else WORD_SEPARATORS
-    stripped = F.regexp_replace(source, INDEX_SEPARATOR + r"+\z" if kind == "index" else WORD_SEPARATORS + r"\z", "")
+    one = INDEX_SEPARATOR if kind == "index" else WORD_SEPARATORS[:-1]
+    stripped = F.regexp_replace(source, rf"(?<!{one}){one}++\z", "")  # tried once per run of separators
     return (F.when(source == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, sep, -1)))

@@ -55,6 +55,47 @@ def with_running_offset(df: DataFrame, order: list, weight: str, name: str) -> D
             .drop(_PART, _MONO, "__first", "__before", "__local"))
 
 
+def with_previous(df: DataFrame, order: list, columns: list[str], name: str) -> DataFrame:
+    """Add ``name``: a struct of ``columns`` of the row before in ``order`` (NULL for the first row).
+
+    No key needs to fit one task: a sorted partition looks back within itself,
+    and its first row takes the last row of the partition before, from a table
+    with one row per partition.
+    """
+    ordered = _sorted_checkpoint(df, order).withColumn("__row", F.struct(*columns))
+    last = ordered.groupBy(_PART).agg(F.max_by("__row", _MONO).alias("__last"))
+    before = last.select(_PART, F.lag("__last").over(Window.orderBy(_PART)).alias("__before"))
+    local = F.lag("__row").over(Window.partitionBy(_PART).orderBy(_MONO))
+    return (ordered.withColumn("__local", local).join(F.broadcast(before), _PART)
+            .withColumn(name, F.coalesce("__local", "__before"))
+            .drop(_PART, _MONO, "__row", "__local", "__before"))
+
+
+def with_following_tokens(df: DataFrame, order: list, tokens: str, n: int) -> DataFrame:
+    """Add ``start``, the tokens before each row in ``order``, and ``following``, the next ``n`` tokens after it.
+
+    Every row must hold at least one token. Rows stay whole: each one looks at
+    the first tokens of the next ``n`` rows, and at the end of a sorted
+    partition at those of the next partitions, which hold ``n`` tokens each.
+    """
+    ordered = _sorted_checkpoint(df, order).withColumn("__head", F.slice(tokens, 1, n))
+    rows = Window.partitionBy(_PART).orderBy(_MONO)
+    near = F.flatten(F.collect_list("__head").over(rows.rowsBetween(1, max(n, 1))))
+    done = F.sum(F.size(tokens).cast("long")).over(rows.rowsBetween(Window.unboundedPreceding, -1))
+    local = ordered.withColumns({"__near": near, "__done": F.coalesce(done, F.lit(0))})
+    parts = ordered.groupBy(_PART).agg(F.sum(F.size(tokens).cast("long")).alias("__w"), F.min(_MONO).alias("__first"))
+    heads = (local.join(F.broadcast(parts), _PART).filter(F.col(_MONO) == F.col("__first"))
+             .select(_PART, "__w", F.slice(F.concat("__head", "__near"), 1, n).alias("__opening")))
+    by_part = Window.orderBy(_PART)
+    around = heads.select(
+        _PART, F.coalesce(F.sum("__w").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
+        F.flatten(F.collect_list("__opening").over(by_part.rowsBetween(1, max(n, 1)))).alias("__far"))
+    return (local.join(F.broadcast(around), _PART)
+            .withColumns({"start": F.col("__before") + F.col("__done"),
+                          "following": F.slice(F.concat("__near", "__far"), 1, n)})
+            .drop(_PART, _MONO, "__head", "__near", "__done", "__before", "__far"))
+
+
 def top_k(df: DataFrame, k: int, order: list, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based int ``name``.
 

@@ -8,11 +8,11 @@ no more than rare ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import index_tokens, split_tokens, wildcard_phrase_regex, word_tokens
-from tessera.operators.ordering import top_k, with_row_number, with_running_offset
+from tessera.operators.ordering import top_k, with_following_tokens, with_row_number
 
 
 def tokens(lines: DataFrame, text: str = "line", lowercase: bool = True) -> DataFrame:
@@ -173,6 +173,39 @@ def lookup_term(index: DataFrame, key: str) -> DataFrame:
     return index.filter(F.col("word") == key.lower())
 
 
+def query_counts(docs: DataFrame, words: list[str]) -> DataFrame:
+    """``(doc_id, length, hits)``: index tokens of each document and occurrences of each of ``words``.
+
+    Equal ids are one document. Documents without tokens are left out. The
+    tokens are counted inside their row and never exploded.
+    """
+    toks = docs.select("doc_id", index_tokens("text").alias("toks")).filter(F.size("toks") > 0)
+    times = lambda word: F.size(F.filter("toks", lambda t: t == word)).cast("long")
+    found = [times(word).alias(f"w{i}") for i, word in enumerate(words)]
+    sums = [F.sum(f"w{i}") for i in range(len(words))]
+    return (toks.select("doc_id", F.size("toks").cast("long").alias("length"), *found).groupBy("doc_id")
+            .agg(F.sum("length").alias("length"), F.array(*sums).cast("array<bigint>").alias("hits")))
+
+
+def rank_documents(counts: DataFrame, n_words: int) -> DataFrame:
+    """``(doc_id, matched, score)`` of the documents of :func:`query_counts` with a hit, best first (BM25).
+
+    A rare query word weighs more, further occurrences add less and less, and
+    long documents need more of them.
+    """
+    held = [F.count_if(F.get("hits", F.lit(i)) > 0) for i in range(n_words)]
+    stats = counts.agg(F.count(F.lit(1)).alias("docs"), F.avg("length").alias("mean"),
+                       F.array(*held).cast("array<bigint>").alias("held"))
+    weights = F.transform("held", lambda d: F.log((F.col("docs") - d + 0.5) / (d + 0.5) + 1))
+    damp = 1.2 * (0.25 + 0.75 * F.col("length") / F.col("mean"))
+    gains = F.zip_with("hits", "weights", lambda n, w: w * 2.2 * n / (n + damp))
+    return (counts.filter(F.exists("hits", lambda n: n > 0))
+            .crossJoin(F.broadcast(stats.withColumn("weights", weights)))
+            .select("doc_id", F.size(F.filter("hits", lambda n: n > 0)).alias("matched"),
+                    F.aggregate(gains, F.lit(0.0), lambda total, x: total + x).alias("score"))
+            .orderBy(F.col("score").desc(), "doc_id"))
+
+
 # ---------------------------------------------------------------- phrases and n-grams
 
 def top_phrases(lines: DataFrame, pattern: str = "% love % %", k: int = 100, text: str = "line") -> DataFrame:
@@ -183,37 +216,21 @@ def top_phrases(lines: DataFrame, pattern: str = "% love % %", k: int = 100, tex
     return top_k(counts, k, [F.col("n").desc(), F.col("ngram").asc()]).select("rank", "ngram", "n")
 
 
-BLOCK = 8192
-
-
-def sliding_ngrams(lines: DataFrame, n: int, order: tuple = ("file_name", "line_no"), text: str = "line",
-                   block: int = BLOCK) -> DataFrame:
+def sliding_ngrams(lines: DataFrame, n: int, order: tuple = ("file_name", "line_no"), text: str = "line") -> DataFrame:
     """``(pos, ngram)``: every run of ``n`` adjacent word tokens along the whole corpus.
 
-    Token positions come from a prefix sum of per-line token counts in corpus
-    order (see :mod:`tessera.operators.ordering`). Positions are then cut into
-    fixed blocks, and the first ``n - 1`` tokens of each block are copied into
-    the block before, so each block forms its n-grams alone in a window of
-    bounded size; runs still cross line and file ends.
+    Each line forms its own n-grams and borrows only the next ``n - 1`` tokens
+    of the lines after it, so single tokens never cross a shuffle; runs still
+    cross line and file ends.
     """
-    per_line = (lines.select(*order, word_tokens(text).alias("toks"))
-                .withColumn("ntok", F.size("toks")).filter(F.col("ntok") > 0))
-    located = with_running_offset(per_line, [F.col(c) for c in order], "ntok", "start")
-    toks = located.select(F.posexplode("toks").alias("i", "word"), "start").select(
-        (F.col("start") + F.col("i") + 1).alias("pos"), "word")
-    home = F.floor((F.col("pos") - 1) / block)
-    spill = ((F.col("pos") - 1) % block < n - 1) & (home > 0)
-    placed = toks.select("pos", "word", F.explode(
-        F.array(F.struct(home.alias("blk"), F.lit(True).alias("own")),
-                F.when(spill, F.struct((home - 1).alias("blk"), F.lit(False).alias("own"))))).alias("p"))
-    placed = placed.filter(F.col("p").isNotNull()).select("pos", "word", "p.blk", "p.own")
-    w = Window.partitionBy("blk").orderBy("pos")
-    nexts = [F.lead("word", j).over(w) for j in range(1, n)]
-    gram = F.concat_ws(" ", F.col("word"), *nexts)
-    return (placed.withColumn("__last", nexts[-1] if nexts else F.col("word"))
-            .withColumn("ngram", gram)
-            .filter(F.col("own") & F.col("__last").isNotNull())
-            .select("pos", "ngram"))
+    per_line = lines.select(*order, word_tokens(text).alias("toks")).filter(F.size("toks") > 0)
+    placed = with_following_tokens(per_line, [F.col(c) for c in order], "toks", n - 1)
+    run = F.concat("toks", "following")
+    grams = F.transform("toks", lambda t, i: F.when(
+        i + n <= F.size("run"), F.concat_ws(" ", F.slice("run", i + 1, F.lit(n)))))
+    return (placed.select("start", "toks", run.alias("run"))
+            .select("start", F.posexplode(grams).alias("i", "ngram")).filter(F.col("ngram").isNotNull())
+            .select((F.col("start") + F.col("i") + 1).cast("long").alias("pos"), "ngram"))
 
 
 def ngram_counts(grams: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering as K
-from tessera.operators.ordering import top_k, with_row_number
+from tessera.operators.ordering import top_k, with_previous, with_row_number
 from tessera.session import new_work_dir
 from tessera.sources.bikes import FLAT_TRIP_SCHEMA, flatten_trips
 from tessera.sources.bikes import load_stations as parse_stations
@@ -215,3 +215,30 @@ def resize_dataset(spark: SparkSession, base: str, n_files: int = 3, out: str |
     if written > n_files:
         raise RuntimeError(f"expected at most {n_files} files, wrote {written}")
     return spark.read.parquet(out).select("file_name", "line_no", "tripId", "tripDuration")
+
+
+def _time(parts: str) -> Column:
+    """A trip's date and time, or NULL if there is no such day or time of day."""
+    ymd = [F.col(f"{parts}.ymd.{p}") for p in ("year", "month", "day")]
+    hms = [F.col(f"{parts}.hms.{p}") for p in ("hour", "minute", "second")]
+    return F.when(hms[2] < 60, F.try_make_timestamp(*ymd, *hms))
+
+
+def bike_moves(spark: SparkSession, base: str) -> DataFrame:
+    """Bikes that start a trip at another station than the one where their trip before ended.
+
+    Trips without a real start or stop time are left out, and a trip stored
+    repeatedly counts once.
+    """
+    fields = {"trip_id": "tripId", "bike_id": "bikeId", "from_id": "fromStationId", "to_id": "toStationId"}
+    timed = (trips(spark, base)
+             .select("file_name", "line_no", *[F.col(c).alias(n) for n, c in fields.items()],
+                     _time("startTime").alias("begun"), _time("stopTime").alias("ended"))
+             .filter(F.col("begun").isNotNull() & F.col("ended").isNotNull()))
+    first = timed.groupBy("trip_id").agg(F.min(F.struct(*[c for c in timed.columns if c != "trip_id"])).alias("t"))
+    linked = with_previous(first.select("trip_id", "t.*"), ["bike_id", "begun", "trip_id"],
+                           ["bike_id", "to_id", "ended"], "before")
+    return (linked.filter((F.col("before.bike_id") == F.col("bike_id")) & (F.col("before.to_id") != F.col("from_id")))
+            .select("trip_id", "bike_id", F.col("before.to_id").alias("from_station_id"),
+                    F.col("from_id").alias("to_station_id"), F.col("before.ended").alias("left_at"),
+                    F.col("begun").alias("found_at")))

@@ -146,3 +146,23 @@ best AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, from_id, to_id) AS INTE
 names AS (SELECT id, arg_min(name, line_no) AS name FROM stations GROUP BY id)
 SELECT best.rank, best.from_id, f.name AS from_name, best.to_id, t.name AS to_name, best.n, best.avg_duration
 FROM best LEFT JOIN names f ON best.from_id = f.id LEFT JOIN names t ON best.to_id = t.id"""
+
+
+def _moment(x: str) -> str:
+    part = [_dt_part(x, True, i) for i in (3, 1, 2)] + [_dt_part(x, False, i) for i in (1, 2)]
+    second = f"coalesce({_dt_part(x, False, 3)}, 0)"
+    text = "printf('%04d-%02d-%02d %02d:%02d:%02d', " + ", ".join([*part, second]) + ")"
+    return f"CASE WHEN {second} < 60 AND {part[3]} < 24 THEN try_cast({text} AS TIMESTAMP) END"
+
+
+# Bikes found at another station than the one where their last trip ended.
+BIKE_MOVES = f"""WITH {TRIPS_CTE}, timed AS (
+  SELECT t.*, {_moment('p.c2')} AS begun, {_moment('p.c3')} AS ended
+  FROM (SELECT DISTINCT * FROM trips) t JOIN (SELECT DISTINCT file_name, line_no, p FROM trip_parts) USING (file_name, line_no)
+), once AS (
+  SELECT DISTINCT ON (tripId) * FROM timed WHERE begun IS NOT NULL AND ended IS NOT NULL ORDER BY tripId, file_name, line_no
+), linked AS (
+  SELECT *, lag(toStationId) OVER w AS was, lag(ended) OVER w AS left_at
+  FROM once WINDOW w AS (PARTITION BY bikeId ORDER BY begun, tripId))
+SELECT tripId AS trip_id, bikeId AS bike_id, was AS from_station_id, fromStationId AS to_station_id, left_at, begun AS found_at
+FROM linked WHERE was <> fromStationId"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.jsondata import select_json_paths as project_paths
+from tessera.operators.sessions import sessions
 from tessera.session import new_work_dir
 from tessera.sources import edits as E
 from tessera.storage import read_table
@@ -63,3 +64,14 @@ def hourly_edit_activity(spark: SparkSession, base: str) -> DataFrame:
     return (edits.groupBy("server_url", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("edits"), F.count_distinct("user").alias("editors"),
                  F.count_distinct(F.replace(F.col("title"), F.lit(" "), F.lit("_"))).alias("pages")))
+
+
+def edit_sessions(spark: SparkSession, base: str, gap: int = 1800) -> DataFrame:
+    """Working sessions of each editor: edits with no pause over ``gap`` seconds of the edits' own time.
+
+    An edit delivered repeatedly (an identical payload) counts once.
+    """
+    events = _events(spark, base).withColumn("digest", F.sha2("payload", 256))
+    edits = E.normalize_edits(events, ("digest",), named=True).dropDuplicates(["digest"])
+    found = sessions(edits, "user", "timestamp", "pageUrl", gap, new_work_dir(spark, "edit-sessions"))
+    return found.select("user", "started", "ended", F.col("events").alias("edits"), F.col("items").alias("pages"))

@@ -33,3 +33,23 @@ SELECT server_url,
        make_timestamp((floor(timestamp / 3600) * 3600 * 1000000)::BIGINT) AS hour,
        count(*) AS edits, count(DISTINCT user) AS editors, count(DISTINCT pageUrl) AS pages
 FROM e GROUP BY ALL"""
+
+# Working sessions: a user's edits, each payload once, cut where more than half an hour passes.
+EDIT_SESSIONS = f"""
+WITH e AS (SELECT DISTINCT ON (payload) n.user, n.timestamp AS t, n.pageUrl, payload
+           FROM ({NORMALIZE_EDITS}) n JOIN edit_events USING (event_offset)
+           WHERE json_type(payload, '$.user') = 'VARCHAR' AND json_type(payload, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+             AND n.timestamp IS NOT NULL),
+g AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY user ORDER BY t) > 1800, true)::INT AS opens FROM e),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY user ORDER BY t, opens DESC ROWS UNBOUNDED PRECEDING) AS k FROM g)
+SELECT user, min(t) AS started, max(t) AS ended, count(*) AS edits, count(DISTINCT pageUrl) AS pages
+FROM s GROUP BY user, k"""
+
+# Pages whose edits in ten minutes of arrival reach five times one more than their mean before.
+BREAKING_PAGES = f"""
+WITH c AS (SELECT floor(epoch(received_at) / 600)::BIGINT AS i, pageUrl, count(*) AS n
+           FROM ({NORMALIZE_EDITS}) JOIN edit_events USING (event_offset) GROUP BY ALL),
+b AS (SELECT c.*, i - (SELECT min(i) FROM c) AS k,
+             coalesce((SELECT sum(n) FROM c p WHERE p.pageUrl = c.pageUrl AND p.i < c.i), 0)::BIGINT AS seen FROM c)
+SELECT make_timestamp(i * 600000000) AS interval_start, pageUrl, n, seen / k AS baseline
+FROM b WHERE k > 0 AND n * k >= 5 * (seen + k)"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import flights as FL
+from tessera.operators.graph import page_rank
 from tessera.operators.jsondata import rows_to_json as render_json
 from tessera.operators.sampling import sample_with_replacement
 from tessera.session import new_work_dir
@@ -261,3 +262,11 @@ def carriers_json_roundtrip(spark: SparkSession, base: str, out: str | None = No
     out = out or new_work_dir(spark, "carriers-json")
     carriers(spark, base).select("line_no", "code", "description").write.mode("errorifexists").json(out)
     return spark.read.json(out).select("code", "description", "line_no")
+
+
+def airport_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    """Airports by their importance in the network of routes, each weighted by its flights."""
+    routes = FL.route_counts(flights(spark, base)).select(F.col("origin").alias("src"), F.col("dest").alias("dst"), "n")
+    names = airports(spark, base).groupBy(F.col("iata").alias("node")).agg(F.min_by("airport", "line_no").alias("airport"))
+    return (page_rank(routes.checkpoint()).join(names, "node", "left")
+            .select(F.col("node").alias("code"), "airport", "score"))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.format import pair_line
+from tessera.functions.text import INDEX_RUN, base_name
 from tessera.operators import text as T
+from tessera.operators.bayes import NaiveBayes
 from tessera.operators.ordering import top_k
 from tessera.session import new_work_dir
-from tessera.sources.mail import crawl, crawl_line, load_crawl_output as parse_crawl_lines, mail_corpus
+from tessera.sources.mail import crawl, crawl_line, load_crawl_output as parse_crawl_lines, mail_corpus, read_mail_folder
 from tessera.storage import materialize, read_table, write_ordered_lines
 
 # Stop words used when no list is given: common English function words.
@@ -116,17 +120,33 @@ def ngram_counts(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
     return T.ngram_counts(T.sliding_ngrams(_plays(spark, base), n))
 
 
+def tokenize(spark: SparkSession, base: str, separator: str = "word", lower_case: bool = True,
+             keep_empty: bool = True) -> DataFrame:
+    """Tokens of every play line with their positions, counted from 1."""
+    toks = T.tokenize(_plays(spark, base), kind=separator, lowercase=lower_case, keep_empty=keep_empty)
+    return toks.select("file_name", "line_no", (F.col("pos") + 1).alias("pos"), "word")
+
+
 # ---------------------------------------------------------------- mail
 
-def crawl_mail(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Turn each mail file into a ``(doc_id, text)`` record and write ``(doc_id,text)`` lines."""
+def crawl_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Crawl every file in the tree under ``folder`` into ``(doc_id, text)`` records and write their lines."""
     out = out or new_work_dir(spark, "crawl")
-    docs = materialize(_docs(spark, base), f"{out}/table")
+    return _write_crawl(crawl(read_mail_folder(spark, folder)), out)
+
+
+def _write_crawl(docs: DataFrame, out: str) -> DataFrame:
+    docs = materialize(docs, f"{out}/table")
     docs.select(crawl_line(F.col("doc_id"), F.col("text")).alias("value")).write.mode("errorifexists").text(
         f"{out}/text")
     return docs
 
 
+def crawl_mail(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Turn each mail file into a ``(doc_id, text)`` record and write ``(doc_id,text)`` lines."""
+    return _write_crawl(_docs(spark, base), out or new_work_dir(spark, "crawl"))
+
+
 def load_crawl_output(spark: SparkSession, base: str) -> DataFrame:
     """Run the crawl, then read its written text lines back into records."""
     out = new_work_dir(spark, "crawl")
@@ -169,6 +189,28 @@ def lookup_term(spark: SparkSession, base: str, key: str = "love") -> DataFrame:
     return T.lookup_term(T.inverted_index(_docs(spark, base)), key)
 
 
+def rank_mail(spark: SparkSession, base: str, query: str = "King's love, love lov'd") -> DataFrame:
+    """Mail documents that hold a word of ``query``, most relevant first; case, order and repeats don't matter."""
+    words = sorted(set(re.findall(INDEX_RUN, query.lower())))
+    counts = materialize(T.query_counts(_docs(spark, base), words), new_work_dir(spark, "query-counts"))
+    return T.rank_documents(counts, len(words))
+
+
+def spam_classifier(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Learn spam from ham on nine tenths of the labelled mail, store the model, and score the rest.
+
+    A file's folder is its label. Files whose leading number ends in 0 are
+    held out. The model is stored under ``out`` for later mail.
+    """
+    out = out or new_work_dir(spark, "spam-model")
+    files = read_table(spark, base, "mail_files").select("path", "contents").withColumns({
+        "kind": F.regexp_extract("path", r"(?:^|/)(ham|spam)/[^/]*\z", 1),
+        "held_out": base_name("path").rlike(r"^[0-9]*0(?![0-9])")}).filter(F.col("kind") != "")
+    model = NaiveBayes.train(files.filter(~F.col("held_out")), "contents", "kind", "spam", "ham", out)
+    return (model.score(files.filter("held_out"), "path", "contents", ["kind"])
+            .withColumn("predicted", F.when(F.col("log_odds") > 0, "spam").otherwise("ham")))
+
+
 def top_words(spark: SparkSession, base: str, k: int = 100, min_length: int = 1) -> DataFrame:
     """The k most frequent mail tokens of at least a minimum length."""
     return T.top_words(_docs(spark, base), k, min_length)

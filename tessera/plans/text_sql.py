@@ -129,6 +129,37 @@ WITH lines AS (
 SELECT word, count(*) AS n
 FROM (SELECT unnest(regexp_extract_all(lower(value), '[A-Za-z0-9_]+')) AS word FROM lines) GROUP BY word"""
 
+# Tokens of every play line with empty ones kept, except those at the end of a line that isn't empty.
+TOKENIZE = """
+WITH t AS (SELECT DISTINCT file_name, line_no, line, regexp_replace(lower(line), '[^a-z0-9_]+$', '') AS kept, copies
+           FROM (SELECT *, count(*) OVER (PARTITION BY file_name, line_no) AS copies FROM play_lines)),
+s AS (SELECT *, CASE WHEN line <> '' AND kept = '' THEN [] ELSE string_split_regex(kept, '[^a-z0-9_]+') END AS words FROM t)
+SELECT file_name, line_no, i::INTEGER AS pos, words[i] AS word
+FROM s, LATERAL (SELECT unnest(range(1, len(words) + 1)) AS i), LATERAL (SELECT unnest(range(copies)))"""
+
+# Mail by relevance to the words king's, love and lov'd.
+RANK_MAIL = f"""WITH {_DOCS},
+lengths AS (SELECT doc_id, sum(n) AS len FROM tdc GROUP BY doc_id),
+stats AS (SELECT count(*) AS docs, avg(len) AS mean FROM lengths),
+hits AS (SELECT *, count(*) OVER (PARTITION BY word) AS d FROM tdc WHERE word IN ('king''s', 'love', 'lov''d'))
+SELECT doc_id, count(*)::INTEGER AS matched,
+       sum(ln(1 + (docs - d + 0.5) / (d + 0.5)) * 2.2 * n / (n + 1.2 * (0.25 + 0.75 * len / mean))) AS score
+FROM hits JOIN lengths USING (doc_id), stats GROUP BY doc_id ORDER BY score DESC, doc_id"""
+
+# Held-out mail under a naive Bayes model of the rest.
+SPAM_CLASSIFIER = """
+WITH f AS (SELECT path, regexp_extract(path, '(?:^|/)(ham|spam)/[^/]*$', 1) AS kind,
+                  regexp_extract(path, '[^/]*$') AS name, contents
+           FROM mail_files),
+g AS (SELECT path, kind, contents, coalesce(regexp_extract(name, '^[0-9]+') LIKE '%0', false) AS held FROM f WHERE kind <> ''),
+w AS (SELECT path, kind, held, unnest(regexp_extract_all(lower(contents), '[A-Za-z0-9_]+')) AS word FROM g),
+c AS (SELECT word, count(*) FILTER (kind = 'spam') AS s, count(*) FILTER (kind = 'ham') AS h FROM w WHERE NOT held GROUP BY word),
+t AS (SELECT sum(s) AS ts, sum(h) AS th, count(*) AS v FROM c),
+p AS (SELECT ln((count(*) FILTER (kind = 'spam') + 1) / (count(*) FILTER (kind = 'ham') + 1)) AS prior FROM g WHERE NOT held),
+e AS (SELECT path, sum(ln((s + 1) / (ts + v)) - ln((h + 1) / (th + v))) AS x FROM w JOIN c USING (word), t WHERE held GROUP BY path)
+SELECT path, kind, prior + coalesce(x, 0) AS log_odds, CASE WHEN prior + coalesce(x, 0) > 0 THEN 'spam' ELSE 'ham' END AS predicted
+FROM g LEFT JOIN e USING (path), p WHERE held"""
+
 HEAD_ROWS = f"""WITH {_DOCS}
 SELECT CAST(row_number() OVER (ORDER BY doc_id, text) AS INTEGER) AS rank, doc_id, text
 FROM docs WHERE text <> '' ORDER BY doc_id, text LIMIT 10"""

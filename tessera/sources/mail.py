@@ -21,7 +21,7 @@ def crawl(files: DataFrame, path: str = "path", contents: str = "contents") -> D
 
 
 def read_mail_folder(spark: SparkSession, glob: str) -> DataFrame:
-    """``(path, contents)`` for every file under a folder glob, one row per whole file.
+    """``(path, contents)`` for every file under a folder or glob, subfolders included, one row per whole file.
 
     File paths come percent-encoded from the file source; they are decoded
     with a literal ``+`` protected first, so ``a+b.txt`` keeps its plus sign.
@@ -29,7 +29,7 @@ def read_mail_folder(spark: SparkSession, glob: str) -> DataFrame:
     """
     raw = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
-    return (spark.read.text(glob, wholetext=True)
+    return (spark.read.text(glob, wholetext=True, recursiveFileLookup=True)
             .select(decoded.alias("path"), F.col("value").alias("contents")))
 
 

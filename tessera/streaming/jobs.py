@@ -9,7 +9,7 @@ DataFrame over what it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.clustering import nearest_centre
@@ -87,6 +87,48 @@ def trending_pages_stream(events: DataFrame, out: str, checkpoint: str, length:
     return read_ranked(events.sparkSession, out, ["pageUrl"])
 
 
+def breaking_pages_stream(events: DataFrame, out: str, checkpoint: str, minutes: int = 10, surge: int = 5,
+                          **run_args) -> DataFrame:
+    """Pages edited far more often in an interval of arrival time than in all intervals before it.
+
+    Each micro-batch stores its edits per interval and page under its batch id,
+    so late rows count and replayed batches don't count twice. :func:`surges`
+    judges the sums.
+    """
+    width = 60 * minutes
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        interval = F.floor(F.unix_seconds(F.col("received_at").cast("timestamp")) / width).alias("interval")
+        counted = batch.filter("received_at IS NOT NULL").groupBy(interval, "pageUrl").agg(F.count(F.lit(1)).alias("n"))
+        write_batch(counted, out, batch_id)
+
+    run(normalize_edits(events, keep=("received_at",)), handle, checkpoint, **run_args)
+    found = surges(read_batches(events.sparkSession, out), "pageUrl", surge)
+    return found.select(F.timestamp_seconds(F.col("interval") * width).alias("interval_start"), "pageUrl", "n", "baseline")
+
+
+def surges(counts: DataFrame, key: str, surge: int) -> DataFrame:
+    """``(interval, key, n, baseline)`` where ``n`` is at least ``surge`` times one more than the baseline.
+
+    ``counts`` may hold several rows per interval and key. The baseline is the
+    mean over all intervals since the first of any key, empty ones included.
+    The comparison is made in whole numbers.
+    """
+    total = counts.groupBy("interval", key).agg(F.sum("n").cast("long").alias("n"))
+    earlier = Window.partitionBy(key).orderBy("interval").rowsBetween(Window.unboundedPreceding, -1)
+    passed = F.col("interval") - F.col("opening")
+    return (total.withColumn("seen", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+            .crossJoin(F.broadcast(counts.agg(F.min("interval").alias("opening"))))
+            .filter((passed > 0) & (F.col("n") * passed >= surge * (F.col("seen") + passed)))
+            .select("interval", key, "n", (F.col("seen") / passed).alias("baseline")))
+
+
+def lines_stream(lines: DataFrame, out: str, checkpoint: str, **run_args) -> DataFrame:
+    """Lines of landed text files as they are, with the micro-batch that brought them."""
+    run(lines.select("value"), lambda batch, batch_id: write_batch(batch, out, batch_id), checkpoint, **run_args)
+    return read_batches(lines.sparkSession, out).select("batch_id", "value")
+
+
 def mail_batch_id(doc_id) -> F.Column:
     """Leading digits of a mail file's base name, divided by 500 and rounded down."""
     digits = F.regexp_extract(doc_id, r"^([0-9]+)", 1)

@@ -14,7 +14,7 @@ from pyspark.sql import Row
 from tessera.session import build_session, ensure_checkpoint_dir
 
 RAW_TABLES = ["flight_lines", "airport_lines", "carrier_lines", "plane_lines", "station_lines", "trip_lines",
-              "mail_files", "play_lines", "verse_lines", "book_abbrevs", "edit_events", "point_lines"]
+              "mail_files", "play_lines", "verse_lines", "book_abbrevs", "edit_events", "point_lines", "part"]
 
 
 def data_dir(name: str) -> str:

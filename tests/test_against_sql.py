@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import (bike_jobs, bike_sql, edit_jobs, edit_sql, flight_jobs, flight_sql, text_jobs, text_sql,
-                           verse_jobs, verse_sql)
+from tessera.plans import (bike_jobs, bike_sql, edit_jobs, edit_sql, flight_jobs, flight_sql, part_jobs, text_jobs,
+                           text_sql, verse_jobs, verse_sql)
 from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, spark_rows
 
 CASES = [
@@ -104,6 +104,12 @@ MORE = [
     (flight_jobs.rows_to_json, flight_sql.ROWS_TO_JSON, {}),
     (flight_jobs.carrier_delays, flight_sql.CARRIER_DELAYS, {}),
     (edit_jobs.hourly_edit_activity, edit_sql.HOURLY_EDIT_ACTIVITY, {}),
+    (bike_jobs.bike_moves, bike_sql.BIKE_MOVES, {}),
+    (edit_jobs.edit_sessions, edit_sql.EDIT_SESSIONS, {}),
+    (text_jobs.tokenize, text_sql.TOKENIZE, {}),
+    (text_jobs.rank_mail, text_sql.RANK_MAIL, {}),
+    (text_jobs.spam_classifier, text_sql.SPAM_CLASSIFIER, {}),
+    (part_jobs.array_fold, part_jobs.ARRAY_FOLD, {}),
     (bike_jobs.busiest_station_pairs, bike_sql.BUSIEST_STATION_PAIRS, {"k": 20}),
 ]
 

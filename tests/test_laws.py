@@ -114,3 +114,41 @@ def test_format_copies_keep_rows(spark, steps):
     source = flatten_trips(bike_jobs.trips(spark, base))
     assert Counter(map(tuple, final.collect())) == Counter(map(tuple, source.collect()))
     assert got.count() == source.count()
+
+
+def test_page_rank_matches_power_iteration(spark):
+    from tessera.operators.graph import page_rank
+
+    edges = [("A", "B", 3), ("A", "C", 1), ("B", "A", 2), ("C", "C", 4), ("B", "D", 1), ("E", "A", 1)]  # D has no way out
+    nodes, damping = "ABCDE", 0.85
+    leaving = {v: sum(n for s, _, n in edges if s == v) for v in nodes}
+    score = dict.fromkeys(nodes, 0.2)
+    for _ in range(200):
+        loose = sum(score[v] for v in nodes if not leaving[v])
+        score = {v: 0.15 / 5 + damping * (loose / 5 + sum(score[s] * n / leaving[s] for s, d, n in edges if d == v))
+                 for v in nodes}
+    got = {r["node"]: r["score"] for r in page_rank(spark.createDataFrame(edges, "src string, dst string, n long")).collect()}
+    assert got.keys() == score.keys() and all(abs(got[v] / score[v] - 1) < 1e-4 for v in nodes)
+    assert page_rank(spark.createDataFrame([], "src string, dst string, n long")).count() == 0
+
+
+def test_previous_row_crosses_partitions(spark):
+    from pyspark.sql import functions as F
+    from tessera.operators.ordering import with_previous
+
+    rows = spark.range(500).repartition(7).select((F.col("id") * 3).alias("k"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = {r["k"]: r["p"] and r["p"]["k"] for r in with_previous(rows, ["k"], ["k"], "p").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got == {3 * i: 3 * i - 3 if i else None for i in range(500)}
+
+
+def test_surges_compare_whole_numbers(spark):
+    from tessera.streaming.jobs import surges
+
+    counts = spark.createDataFrame([(1, "a", 1), (3, "a", 3), (3, "a", 4), (3, "b", 5), (3, "c", 4), (1, "d", 99), (4, "e", 5)],
+                                   "interval long, page string, n long")
+    got = sorted(tuple(r) for r in surges(counts, "page", 5).collect())
+    assert got == [(3, "b", 5, 0.0), (4, "e", 5, 0.0)]

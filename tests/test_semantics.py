@@ -131,7 +131,7 @@ def test_phrase_and_sliding_bigrams(spark):
 
 
 @pytest.mark.parametrize("n", [2, 3])
-def test_sliding_ngrams_across_blocks(spark, n):
+def test_sliding_ngrams_across_partitions(spark, n):
     rnd = random.Random(n)
     words = ["w%d" % rnd.randrange(7) for _ in range(120)]
     lines, i = [], 0
@@ -143,8 +143,14 @@ def test_sliding_ngrams_across_blocks(spark, n):
                                "file_name string, line_no int, line string")
     ordered = [w for _, _, s in sorted(((f"f{j % 3}", j, s) for j, s in enumerate(lines))) for w in s.split()]
     expected = [(p + 1, " ".join(ordered[p:p + n])) for p in range(len(ordered) - n + 1)]
-    got = [tuple(r) for r in T.sliding_ngrams(df, n, block=5).orderBy("pos").collect()]
-    assert got == expected
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps the sorted lines in many small partitions
+    spark.conf.set("spark.sql.shuffle.partitions", "25")
+    try:
+        grams = T.sliding_ngrams(df, n)
+        assert [tuple(r) for r in grams.orderBy("pos").collect()] == expected
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
 
 
 def test_global_row_number_and_offsets(spark):
