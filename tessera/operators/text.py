@@ -225,12 +225,11 @@ def sliding_ngrams(lines: DataFrame, n: int, order: tuple = ("file_name", "line_
     """
     per_line = lines.select(*order, word_tokens(text).alias("toks")).filter(F.size("toks") > 0)
     placed = with_following_tokens(per_line, [F.col(c) for c in order], "toks", n - 1)
-    run = F.concat("toks", "following")
-    grams = F.transform("toks", lambda t, i: F.when(
-        i + n <= F.size("run"), F.concat_ws(" ", F.slice("run", i + 1, F.lit(n)))))
-    return (placed.select("start", "toks", run.alias("run"))
-            .select("start", F.posexplode(grams).alias("i", "ngram")).filter(F.col("ngram").isNotNull())
-            .select((F.col("start") + F.col("i") + 1).cast("long").alias("pos"), "ngram"))
+    run = placed.select("start", F.size("toks").alias("size"), F.concat("toks", "following").alias("run"))
+    shifted = F.arrays_zip(*[F.slice("run", j + 1, F.col("size")).alias(f"t{j}") for j in range(n)])
+    words = [F.col(f"w.t{j}") for j in range(n)]
+    return (run.select("start", F.posexplode(shifted).alias("i", "w")).filter(words[-1].isNotNull())
+            .select((F.col("start") + F.col("i") + 1).cast("long").alias("pos"), F.concat_ws(" ", *words).alias("ngram")))
 
 
 def ngram_counts(grams: DataFrame) -> DataFrame:
