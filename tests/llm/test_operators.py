@@ -150,6 +150,17 @@ def test_packing_round_trip(odd):
         assert pieces == [(k, s, n, zlib.crc32(ids[s:s + n].tobytes())) for k, (s, n) in enumerate(packing.cut(len(ids)))]
 
 
+def test_end_marker_in_a_text_is_ordinary_text():
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    reference.encode_special_tokens = True
+    rng = random.Random(5)
+    parts = ["<|endoftext|>", "<|", "|>", " ", "\n", "a", "word", "é", "7", "'s"]
+    for text in ["a <|endoftext|> b", *("".join(rng.choices(parts, k=12)) for _ in range(500))]:
+        ids = packing.tokenizer(folder).encode_ordinary(text)
+        assert ids == reference.encode(text, add_special_tokens=False).ids and 50256 not in ids
+
+
 def test_bins_hold_every_item_and_are_few():
     rng = np.random.default_rng(1)
     for n in (0, 1, 40, 100_000):
