@@ -4,7 +4,9 @@ Only whole documents are labelled, but usually a few sentences make a document
 toxic. Each sentence gets a probability from its words; a document is toxic if
 at least one sentence is (noisy-or). Fitting the sentence model through that
 combination to document labels teaches it which sentences are to blame, so it
-can point them out afterwards.
+can point them out afterwards. A document has one base probability, however
+many sentences without evidence it holds; other sentences add what they have
+beyond it. So length alone never makes a document toxic.
 """
 
 from __future__ import annotations
@@ -62,7 +64,9 @@ class SentenceModel(dict):
         """Probability that ``text`` is toxic, and the number and probability of its most suspicious sentence."""
         scores = self.sentence_scores(text)
         worst = int(scores.argmax())
-        return (float(-np.expm1(-np.logaddexp(0.0, scores).sum())), worst,
+        base = np.logaddexp(0.0, self.bias)
+        beyond = np.maximum(np.logaddexp(0.0, scores) - base, 0.0)
+        return (float(-np.expm1(-base - beyond.sum())), worst,
                 float(np.exp(-np.logaddexp(0.0, -scores[worst]))))
 
 
@@ -70,7 +74,7 @@ def fit(texts: list[str], toxic: list[int], features: int = FEATURES, rounds: in
     """Fit the sentence model to document labels by gradient ascent on the noisy-or likelihood.
 
     Only features more frequent in toxic documents take part, the
-    ``features`` most telling ones; all sentences without any share one score.
+    ``features`` most telling ones; all sentences without any count once together.
     """
     toxic = np.asarray(toxic, float)
     spoken = lambda text: {f for w in set(text.split()) for f in _features(w)}
@@ -89,7 +93,7 @@ def fit(texts: list[str], toxic: list[int], features: int = FEATURES, rounds: in
             telling[f] = (p - q) / np.sqrt(both * max(1 - both, 0.01) * (1 / n1 + 1 / n0))
     chosen = sorted((f for f, z in telling.items() if z > 5), key=lambda f: (-telling[f], f))[:features]
     number = {f: i for i, f in enumerate(chosen)}
-    plain, owner, row, column = np.zeros(len(texts)), [], [], []
+    owner, row, column = [], [], []
     for d, text in enumerate(texts):
         for s in _SENTENCE_END.split(text.lower()):
             hits = [number[f] for f in spoken(s) if f in number]
@@ -97,19 +101,19 @@ def fit(texts: list[str], toxic: list[int], features: int = FEATURES, rounds: in
                 row += [len(owner)] * len(hits)
                 column += hits
                 owner.append(d)
-            else:
-                plain[d] += 1
     owner, row, column = (np.array(x, np.int64) for x in (owner, row, column))
     weights, bias = np.full(len(chosen), 0.5), -6.0
     moment, speed = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -50, 50)))
     for step in range(1, rounds + 1):
         z = bias + np.bincount(row, weights[column], len(owner))
-        total = plain * np.logaddexp(0, bias) + np.bincount(owner, np.logaddexp(0, z), len(texts))
+        base = np.logaddexp(0, bias)
+        total = base + np.bincount(owner, np.maximum(np.logaddexp(0, z) - base, 0), len(texts))
         slope = np.where(toxic == 1, 1 / np.expm1(np.clip(total, 1e-6, 50)), -1.0) / len(texts)
-        pull = slope[owner] * sigmoid(z)
+        beyond = slope[owner] * (z > bias)
+        pull = beyond * sigmoid(z)
         gradient = np.append(np.bincount(column, pull[row], len(chosen)) - 1e-4 * weights,
-                             pull.sum() + (slope * plain).sum() * sigmoid(bias))
+                             pull.sum() + (slope.sum() - beyond.sum()) * sigmoid(bias))
         moment, speed = 0.9 * moment + 0.1 * gradient, 0.99 * speed + 0.01 * gradient ** 2
         change = 0.1 * (moment / (1 - 0.9 ** step)) / (np.sqrt(speed / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights + change[:-1], bias + change[-1]

@@ -194,6 +194,15 @@ def test_toxicity_finds_the_offending_sentence():
             assert any(w in d.split(".")[worst] for w in ("scumbag", "nitwit", "lowlife"))
 
 
+def test_long_clean_texts_are_not_toxic():
+    """Made-up insults; some toxic documents hold none, so the base probability stays above zero."""
+    documents = [f"plain words here. {'you scumbag' if i % 2 and i % 20 > 1 else 'more of them'}. the end" for i in range(400)]
+    model = toxicity.fit(documents, [i % 2 for i in range(400)])
+    clean = "plain words here. " * 100_000
+    assert model.score(clean)[0] == pytest.approx(model.score("plain words here")[0]) and model.score(clean)[0] < 0.5
+    assert model.score(clean + "you scumbag")[0] >= toxicity.THRESHOLD
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = language.train(docs.filter("doc_id % 4 > 0"))
