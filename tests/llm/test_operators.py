@@ -62,6 +62,28 @@ def test_license_phrases_and_notices(odd):
     assert {"gpl-3.0", "cc-by-nc", "mit"} <= set(got[17].labels) and got[3].score == 0
 
 
+def test_licenses_without_their_names(spark):
+    """Texts of licenses as files carry them, some words changed, and made-up texts that only resemble them."""
+    mit = ("# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated "
+           "documentation files (the \"Software\"), to deal\n# in the Software without restriction, including without limitation "
+           "the rights\n# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n# copies of the Software")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that "
+           "the following conditions\n * are met:")
+    gnu = ("Tool is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published "
+           "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    cases = [
+        (mit, "mit"), ("some code " * 500 + mit.replace("merge", "fuse"), "mit"), (mit.replace("restriction", "fear"), ""),
+        (bsd, "bsd"), (bsd.upper(), "bsd"), ("binary forms of the following conditions", ""),
+        (gnu.format("General Public"), "gpl,gpl-3.0"), (gnu.format("Lesser General Public"), "lgpl"),
+        ("// SPDX-License-Identifier: Apache-2.0", "apache-2.0"),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */", "gpl-2.0,mit"),
+        ("SPDX-License-Identifier: none", ""), ("free software, copy, permission, source", ""), (None, "")]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in licenses.scan(docs).collect()}
+    assert [",".join(got[i].labels) for i in range(len(cases))] == [labels for _, labels in cases]
+    assert got[0].score == pytest.approx(1) and licenses.NEAR <= got[1].score < 1 and not got[0].phrase_labels
+
+
 @pytest.mark.parametrize("table_bytes", [exact.TABLE_BYTES, 2000])
 def test_exact_groups(odd, table_bytes):
     """With a small table, buckets have to be dealt again until they fit."""
