@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (exact, language, licenses, mixing, packing, quality, repeats, samples, secret_scan,
-                         simhash, toxicity)
+from tessera.llm import (exact, importance, infill, language, licenses, line_dedup, mixing, packing, quality, repeats,
+                         samples, secret_scan, simhash, toxicity)
 
 
 def _documents(spark: SparkSession, base: str, *columns: str) -> DataFrame:
@@ -92,3 +92,22 @@ def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     cut = repeats.remove_repeats(_documents(spark, base, "doc_id", "text"), digest_only=True)
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                       F.lower(F.hex("rest")).alias("kept_sha256"))
+
+
+def fill_in_middle(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of each document rearranged for filling in its middle, and of the text restored from that."""
+    moved = infill.fill_in_middle(_documents(spark, base, "doc_id", "text"), digest_only=True)
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.lower(F.hex("output")).alias("output_sha256"), F.lower(F.hex("restored")).alias("restored_sha256"))
+
+
+def drop_shared_lines(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without the long lines that many documents share."""
+    left = line_dedup.drop_shared_lines(_documents(spark, base, "doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def draw_like_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """Importance of each document for the texts of ``benchmark``, and its rank if it is drawn."""
+    target = spark.read.parquet(f"{base.rstrip('/')}/benchmark.parquet")
+    return importance.resample(_documents(spark, base, "doc_id", "text"), target)

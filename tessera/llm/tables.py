@@ -43,3 +43,25 @@ def by_bytes(texts: list, limit: int = BATCH_BYTES) -> Iterator[slice]:
             begin, held = i, len(text)
     if begin < len(texts):
         yield slice(begin, len(texts))
+
+
+def map_rows(df: DataFrame, schema: str, make: Callable[[Iterator[tuple]], Iterator[tuple]]) -> DataFrame:
+    """Apply ``make`` to the rows of each partition, in order; it gives rows of ``schema`` as tuples.
+
+    Rows are handed on once they hold some megabytes, so a partition is never held whole.
+    """
+    names = StructType.fromDDL(schema).names
+
+    def run(batches: Iterator[dict]) -> Iterator[dict]:
+        rows = (row for b in batches for row in zip(*(column.to_pylist() for column in b.values())))
+        part, held = [], 0
+        for row in make(rows):
+            part.append(row)
+            held += sum(len(x) for x in row if isinstance(x, bytes))
+            if held > BATCH_BYTES or len(part) >= 10_000:
+                yield dict(zip(names, zip(*part)))
+                part, held = [], 0
+        if part:
+            yield dict(zip(names, zip(*part)))
+
+    return map_columns(df, schema, run)

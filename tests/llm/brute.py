@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import xxhash
@@ -117,3 +119,53 @@ def repeats(rows: list[tuple[int, str | None]], width: int = 100) -> dict[int, t
         kept = bytes(b for b, g in zip(data, gone) if not g)
         out[i] = (len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest())
     return out
+
+def moved(doc_id, text: str | None) -> tuple:
+    """(units, form, characters of prefix and middle, output) of a text rearranged for filling in the middle."""
+    text = text or ""
+    units = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)
+    drawn = hashlib.sha256(f"42:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    h1, h2, h3, h4 = (int(drawn[8 * k:8 * k + 8], 16) for k in range(4))
+    if not text or re.search("<[PSM]>", text) or h3 % 100 >= 50:
+        return len(units), "plain", None, None, text
+    a, b = sorted((h1 % (len(units) + 1), h2 % (len(units) + 1)))
+    prefix, middle, suffix = "".join(units[:a]), "".join(units[a:b]), "".join(units[b:])
+    if h4 % 100 < 80:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def shared_lines(rows: list[tuple[int, str | None]], least: int = 5) -> dict[int, tuple]:
+    """Id -> (lines, dropped lines, the rest) without long lines of ``least`` documents, the largest id apart."""
+    key = lambda line: line.strip(" \t\n\x0b\f\r").translate(LOWER)
+    holders = defaultdict(set)
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            if len(key(line)) >= 40:
+                holders[key(line)].add(i)
+    out = {}
+    for i, text in rows:
+        lines = (text or "").split("\n")
+        kept = [x for x in lines if len(holders.get(key(x), ())) < least or max(holders[key(x)]) == i]
+        out[i] = len(lines), len(lines) - len(kept), "\n".join(kept)
+    return out
+
+
+def resampled(rows: list[tuple[int, str | None]], target: list[str], percent: int = 25) -> dict[int, tuple]:
+    """Id -> (features, weight, score, rank) of documents drawn for their likeness to ``target``."""
+    def features(text):
+        w = LICENSE_WORD.findall((text or "").translate(LOWER))
+        return [zlib.crc32(f.encode()) % 10_000 for f in [*w, *(f"{a} {b}" for a, b in zip(w, w[1:]))]], len(w)
+
+    found = {i: features(text) for i, text in rows}
+    s, t = Counter(b for f, _ in found.values() for b in f), Counter(b for x in target for b in features(x)[0])
+    gain = lambda b: math.floor(1000 * math.log((t[b] + 1) * (sum(s.values()) + 10_000) / ((s[b] + 1) * (sum(t.values()) + 10_000))))
+    gains = {b: gain(b) for b in s}
+    out = {}
+    for i, (f, _) in found.items():
+        weight = sum(gains[b] for b in f) // len(f) if f else 0
+        h = int(hashlib.sha256(f"7:{i}".encode()).hexdigest()[:8], 16)
+        out[i] = len(f), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296)))
+    able = sorted((i for i, (_, n) in found.items() if n >= 20), key=lambda i: (-out[i][2], i))
+    rank = {i: k + 1 for k, i in enumerate(able[:percent * len(able) // 100])}
+    return {i: (*x, rank.get(i)) for i, x in out.items()}
