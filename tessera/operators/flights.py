@@ -204,33 +204,6 @@ def monthly_delay_shares(flights: DataFrame) -> DataFrame:
     return delay_shares(delay_totals(flights, keys), ["year", "month"])
 
 
-def prepartitioned_join(spark, batches: list[DataFrame], planes: DataFrame, buckets: int, table_path: str,
-                        write_batch) -> None:
-    """Join each flight batch to planes, partitioning the plane dimension once.
-
-    The planes are written once as a table bucketed by tail number (on
-    shared storage, so it survives lost executors). Its scan reports that
-    hash partitioning, so for every batch only the batch is shuffled into
-    the same buckets; the plane side is read in place, never shuffled again.
-    Planes have tail numbers that start with N; flights with others (empty and
-    ``0`` are the most frequent) are dropped before the shuffle.
-    ``write_batch(i, df)`` stores each batch's result. The catalog entry is
-    dropped at the end; the bucketed files stay under ``table_path``.
-    """
-    import uuid
-
-    name = f"planes_by_tail_{uuid.uuid4().hex[:8]}"
-    (planes.select("tailNum", "kind", "year").repartition(buckets, "tailNum")
-     .write.bucketBy(buckets, "tailNum").option("path", table_path).saveAsTable(name))
-    try:
-        dim = spark.table(name)
-        for i, batch in enumerate(batches):
-            joined = batch.filter(F.col("tailNum").startswith("N")).select("file_name", "line_no", "tailNum").join(dim.hint("shuffle_hash"), "tailNum")
-            write_batch(i, joined.select("file_name", "line_no", "tailNum", "kind", "year"))
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def carrier_delays(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     """Per flying carrier: flights, cancellations and mean arrival delay, with the carrier's name.
 

@@ -26,15 +26,17 @@ def tokenize(df: DataFrame, text: str = "line", kind: str = "word", lowercase: b
     return df.select("*", F.posexplode(split_tokens(text, kind, lowercase, keep_empty)).alias("pos", "word"))
 
 
-def remove_stop_words(toks: DataFrame, stop_words: list[str], drop_numbers: bool = True,
+def remove_stop_words(toks: DataFrame, stop_words: DataFrame | list[str], drop_numbers: bool = True,
                       word: str = "word") -> DataFrame:
     """Drop tokens in ``stop_words`` and, with ``drop_numbers``, tokens made only of digits.
 
-    The list becomes an ``IN`` set inside the filter, evaluated per row on the
-    executors; its size is the caller's parameter, not the data's.
+    ``stop_words`` is a list or a table of any size with a column ``word``; an
+    anti join takes them out, which Spark broadcasts only if they are few.
     """
-    out = toks.filter(~F.col(word).isin(list(stop_words))) if stop_words else toks
-    return out.filter(~F.col(word).rlike(r"^[0-9]+\z")) if drop_numbers else out
+    if isinstance(stop_words, list):
+        stop_words = toks.sparkSession.createDataFrame([(w,) for w in stop_words], "word string")
+    out = toks.filter(~F.col(word).rlike(r"^[0-9]+\z")) if drop_numbers else toks
+    return out.join(stop_words.select(F.col("word").alias(word)), word, "left_anti").select(*toks.columns)
 
 
 def word_counts(lines: DataFrame, text: str = "line", lowercase: bool = True) -> DataFrame:
@@ -135,7 +137,7 @@ def postings_from_counts(tdc: DataFrame) -> DataFrame:
     """``(word, n_docs, total, postings)`` with postings sorted by count descending, then id.
 
     One word's postings form one array, so the hottest word's documents meet
-    in one task; the long ``(word, doc_id, n)`` table is the scalable form.
+    in one task; :mod:`tessera.operators.index` keeps them in blocks instead.
     """
     entries = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("neg"), F.col("doc_id"))))
     grouped = tdc.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("n").alias("total"),
@@ -144,16 +146,17 @@ def postings_from_counts(tdc: DataFrame) -> DataFrame:
     return grouped.select("word", "n_docs", F.col("total").cast("long").alias("total"), postings.alias("postings"))
 
 
-def inverted_index(docs: DataFrame, stop_words: list[str] | None = None, drop_numbers: bool = False) -> DataFrame:
+def inverted_index(docs: DataFrame, stop_words: DataFrame | list[str] | None = None,
+                   drop_numbers: bool = False) -> DataFrame:
     """Per lower-cased word, the documents holding it with counts.
 
     ``stop_words`` and, with ``drop_numbers``, all-digit tokens are removed
     before the first aggregate.
     """
-    toks = remove_stop_words(docs.select("doc_id", F.explode(index_tokens("text")).alias("word")),
-                             list(stop_words or []), drop_numbers)
-    tdc = toks.groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("n"))
-    return postings_from_counts(tdc)
+    toks = docs.select("doc_id", F.explode(index_tokens("text")).alias("word"))
+    if stop_words is not None or drop_numbers:
+        toks = remove_stop_words(toks, [] if stop_words is None else stop_words, drop_numbers)
+    return postings_from_counts(toks.groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("n")))
 
 
 def postings_line(index: DataFrame):
@@ -168,44 +171,6 @@ def docs_containing(docs: DataFrame, word: str) -> DataFrame:
     return docs.filter(hit).select("doc_id", F.lit(word).alias("word")).distinct()
 
 
-def lookup_term(index: DataFrame, key: str) -> DataFrame:
-    """The index entry of ``key`` lower-cased; the filter is pushed below the grouping."""
-    return index.filter(F.col("word") == key.lower())
-
-
-def query_counts(docs: DataFrame, words: list[str]) -> DataFrame:
-    """``(doc_id, length, hits)``: index tokens of each document and occurrences of each of ``words``.
-
-    Equal ids are one document. Documents without tokens are left out. The
-    tokens are counted inside their row and never exploded.
-    """
-    toks = docs.select("doc_id", index_tokens("text").alias("toks")).filter(F.size("toks") > 0)
-    times = lambda word: F.size(F.filter("toks", lambda t: t == word)).cast("long")
-    found = [times(word).alias(f"w{i}") for i, word in enumerate(words)]
-    sums = [F.sum(f"w{i}") for i in range(len(words))]
-    return (toks.select("doc_id", F.size("toks").cast("long").alias("length"), *found).groupBy("doc_id")
-            .agg(F.sum("length").alias("length"), F.array(*sums).cast("array<bigint>").alias("hits")))
-
-
-def rank_documents(counts: DataFrame, n_words: int) -> DataFrame:
-    """``(doc_id, matched, score)`` of the documents of :func:`query_counts` with a hit, best first (BM25).
-
-    A rare query word weighs more, further occurrences add less and less, and
-    long documents need more of them.
-    """
-    held = [F.count_if(F.get("hits", F.lit(i)) > 0) for i in range(n_words)]
-    stats = counts.agg(F.count(F.lit(1)).alias("docs"), F.avg("length").alias("mean"),
-                       F.array(*held).cast("array<bigint>").alias("held"))
-    weights = F.transform("held", lambda d: F.log((F.col("docs") - d + 0.5) / (d + 0.5) + 1))
-    damp = 1.2 * (0.25 + 0.75 * F.col("length") / F.col("mean"))
-    gains = F.zip_with("hits", "weights", lambda n, w: w * 2.2 * n / (n + damp))
-    return (counts.filter(F.exists("hits", lambda n: n > 0))
-            .crossJoin(F.broadcast(stats.withColumn("weights", weights)))
-            .select("doc_id", F.size(F.filter("hits", lambda n: n > 0)).alias("matched"),
-                    F.aggregate(gains, F.lit(0.0), lambda total, x: total + x).alias("score"))
-            .orderBy(F.col("score").desc(), "doc_id"))
-
-
 # ---------------------------------------------------------------- phrases and n-grams
 
 def top_phrases(lines: DataFrame, pattern: str = "% love % %", k: int = 100, text: str = "line") -> DataFrame:

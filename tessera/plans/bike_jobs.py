@@ -12,7 +12,7 @@ from tessera.sources.bikes import FLAT_TRIP_SCHEMA, flatten_trips
 from tessera.sources.bikes import load_stations as parse_stations
 from tessera.sources.bikes import load_trips as parse_trips
 from tessera.sources.bikes import TRIP_COLUMNS, station_rejects, trip_candidates
-from tessera.storage import data_files, materialize, read_table
+from tessera.storage import data_files, materialize, read_pairs, read_table, write_pairs
 
 COORDS = ["latitude", "longitude"]
 SCALED = ["lat_scaled", "lon_scaled"]
@@ -159,7 +159,7 @@ def busiest_station_pairs(spark: SparkSession, base: str, k: int = 20) -> DataFr
 
 # ---------------------------------------------------------------- formats
 
-FORMATS = ("text", "csv", "tsv", "parquet", "orc")
+FORMATS = ("text", "csv", "tsv", "parquet", "orc", "sequence")
 
 # Delimited formats mark NULL as \N so that an empty string and a NULL stay different after a copy.
 # A value that looks like the marker gets one more N, as does one that looks like that.
@@ -173,12 +173,19 @@ def _strings(df: DataFrame, change) -> DataFrame:
 
 
 def write_format(df: DataFrame, path: str, fmt: str) -> None:
-    """Write ``df`` in one of ``FORMATS``; text is pipe-delimited, quoting only where a value needs it."""
+    """Write ``df`` in one of ``FORMATS``.
+
+    Text is pipe-delimited, quoting only where a value needs it. Sequence files
+    hold each row as JSON under its first column.
+    """
     if fmt in _DELIMITED:
         marked = _strings(df, lambda c: F.regexp_replace(c, r"^(\\N+)\z", "$1N"))
         marked.write.mode("errorifexists").options(**_DELIMITED[fmt]).csv(path)
     elif fmt in ("parquet", "orc"):
         df.write.mode("errorifexists").format(fmt).save(path)
+    elif fmt == "sequence":
+        write_pairs(df.select(F.col(df.columns[0]).cast("string").alias("key"), F.to_json(F.struct("*")).alias("row")),
+                    "key", "row", path)
     else:
         raise ValueError(f"unknown format {fmt}")
 
@@ -188,6 +195,8 @@ def read_format(spark: SparkSession, path: str, fmt: str, schema: str) -> DataFr
     if fmt in _DELIMITED:
         read = spark.read.schema(schema).options(**_DELIMITED[fmt]).csv(path)
         return _strings(read, lambda c: F.regexp_replace(c, r"^(\\N+)N\z", "$1"))
+    if fmt == "sequence":
+        return read_pairs(spark, path).select(F.from_json("value", schema).alias("row")).select("row.*")
     return spark.read.schema(schema).format(fmt).load(path)
 
 

@@ -28,18 +28,10 @@ def split_corrupt_edits(spark: SparkSession, base: str, out: str | None = None)
     return stored.select("event_offset", "corrupt", "payload")
 
 
-def expand_edit_json(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Infer one schema over all good payloads and expand them into columns.
-
-    The good payloads are written as JSON-lines text and read by the JSON
-    reader once to infer and widen the schema; the events are then parsed
-    under that schema, keeping their offsets.
-    """
-    out = out or new_work_dir(spark, "edit-json")
-    good = E.split_corrupt(_events(spark, base)).filter(~F.col("corrupt"))
-    good.select("payload").write.mode("errorifexists").text(f"{out}/payloads")
-    schema = E.infer_payload_schema(f"{out}/payloads", spark)
-    return E.expand_payloads(good.select("event_offset", "payload"), schema)
+def expand_edit_json(spark: SparkSession, base: str) -> DataFrame:
+    """Infer one schema over all good payloads and expand them into columns, keeping their offsets."""
+    good = E.split_corrupt(_events(spark, base)).filter(~F.col("corrupt")).select("event_offset", "payload")
+    return E.expand_payloads(good, E.payload_schema(good))
 
 
 def select_json_paths(spark: SparkSession, base: str) -> DataFrame:

@@ -182,32 +182,6 @@ def departures_to_prefix(spark: SparkSession, base: str, prefix: str = "S") -> D
     return FL.departures_to_prefix(flights(spark, base), airports(spark, base), prefix)
 
 
-def prepartitioned_join(spark: SparkSession, base: str, partitions: int | None = None,
-                        out: str | None = None) -> DataFrame:
-    """Join each landed flight file, in name order, to planes partitioned once by tail number.
-
-    The raw lines are parsed once into a table of the join columns,
-    partitioned by file, so each batch reads only its own partition; the
-    batch list is that table's partition values (one per file).
-    """
-    out = out or new_work_dir(spark, "prepartitioned-join")
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fl = parse_flights(read_table(spark, base, "flight_lines")).select("file_name", "line_no", "tailNum")
-    fl.write.mode("errorifexists").partitionBy("file_name").parquet(f"{out}/by_file")
-    stored = spark.read.schema("line_no int, tailNum string, file_name string").parquet(f"{out}/by_file")
-    names = [r[0] for r in stored.select("file_name").distinct().orderBy("file_name").collect()]
-    batches = [stored.filter(F.col("file_name") == name) for name in names]
-
-    def write_batch(i, df):
-        df.write.mode("overwrite").parquet(f"{out}/joined/batch={i:06d}")
-
-    FL.prepartitioned_join(spark, batches, planes(spark, base), partitions, f"{out}/planes", write_batch)
-    if not names:
-        return fl.select("file_name", "line_no", "tailNum").limit(0).withColumn("kind", F.lit("")).withColumn(
-            "year", F.lit(0))
-    return spark.read.parquet(f"{out}/joined").select("file_name", "line_no", "tailNum", "kind", "year")
-
-
 def carrier_delays(spark: SparkSession, base: str) -> DataFrame:
     """Flights, cancellations and mean readable arrival delay per carrier, with its description."""
     raw = parse_flights(read_table(spark, base, "flight_lines"), default=None)

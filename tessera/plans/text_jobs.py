@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions.format import pair_line
 from tessera.functions.text import INDEX_RUN, base_name
+from tessera.operators import index
 from tessera.operators import text as T
 from tessera.operators.bayes import NaiveBayes
 from tessera.operators.ordering import top_k
 from tessera.session import new_work_dir
 from tessera.sources.mail import crawl, crawl_line, load_crawl_output as parse_crawl_lines, mail_corpus, read_mail_folder
-from tessera.storage import materialize, read_table, write_ordered_lines
+from tessera.storage import materialize, read_pairs, read_table, write_ordered_lines, write_pairs
 
 # Stop words used when no list is given: common English function words.
 DEFAULT_STOP_WORDS = ["the", "and", "of", "to", "in", "that", "is", "it", "you", "my"]
@@ -163,9 +164,9 @@ def _index_job(spark, base, out, name, **kw):
     out = out or new_work_dir(spark, name)
     crawl_dir = f"{out}/crawl"
     docs = crawl_mail(spark, base, crawl_dir)
-    index = materialize(T.inverted_index(docs, **kw), f"{out}/table")
-    write_ordered_lines(T.postings_line(index), index, [F.col("word")], f"{out}/text")
-    return index
+    entries = materialize(T.inverted_index(docs, **kw), f"{out}/table")
+    write_ordered_lines(T.postings_line(entries), entries, [F.col("word")], f"{out}/text")
+    return entries
 
 
 def inverted_index(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -184,16 +185,32 @@ def docs_containing(spark: SparkSession, base: str, word: str = "the") -> DataFr
     return T.docs_containing(_docs(spark, base), word)
 
 
-def lookup_term(spark: SparkSession, base: str, key: str = "love") -> DataFrame:
-    """The inverted-index entry of one word (lower-cased first)."""
-    return T.lookup_term(T.inverted_index(_docs(spark, base)), key)
+def index_mail(spark: SparkSession, base: str, out: str | None = None) -> str:
+    """Store the crawled mail's index for :func:`lookup_term` and :func:`rank_mail`; returns its folder."""
+    out = out or new_work_dir(spark, "mail-index")
+    index.write_index(_docs(spark, base), out)
+    return out
 
 
-def rank_mail(spark: SparkSession, base: str, query: str = "King's love, love lov'd") -> DataFrame:
-    """Mail documents that hold a word of ``query``, most relevant first; case, order and repeats don't matter."""
+def lookup_term(spark: SparkSession, base: str, key: str = "love", stored: str | None = None) -> DataFrame:
+    """The inverted-index entry of one word (lower-cased first), from the index in ``stored`` or a new one."""
+    return index.look_up(spark, stored or index_mail(spark, base), key)
+
+
+def rank_mail(spark: SparkSession, base: str, query: str = "King's love, love lov'd", stored: str | None = None) -> DataFrame:
+    """Mail documents that hold a word of ``query``, most relevant first; case, order and repeats don't matter.
+
+    ``stored`` is the folder of an index; without one the mail is indexed first.
+    """
     words = sorted(set(re.findall(INDEX_RUN, query.lower())))
-    counts = materialize(T.query_counts(_docs(spark, base), words), new_work_dir(spark, "query-counts"))
-    return T.rank_documents(counts, len(words))
+    return index.search(spark, stored or index_mail(spark, base), words)
+
+
+def pack_mail_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Gather the small mail files into few sequence files, path as key and contents as value, and read them back."""
+    out = out or new_work_dir(spark, "mail-pack")
+    write_pairs(read_table(spark, base, "mail_files"), "path", "contents", out)
+    return read_pairs(spark, out, "path", "contents")
 
 
 def spam_classifier(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -163,3 +163,5 @@ FROM g LEFT JOIN e USING (path), p WHERE held"""
 HEAD_ROWS = f"""WITH {_DOCS}
 SELECT CAST(row_number() OVER (ORDER BY doc_id, text) AS INTEGER) AS rank, doc_id, text
 FROM docs WHERE text <> '' ORDER BY doc_id, text LIMIT 10"""
+
+MAIL_FILES = "SELECT path, contents FROM mail_files"

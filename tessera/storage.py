@@ -70,3 +70,39 @@ def read_table(spark: SparkSession, base: str, name: str, partitions: int | None
     """
     df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
     return df.repartition(partitions) if partitions else df
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right under ``path``, hidden ones left out; none if it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    names = [entry.getPath().getName() for entry in found if entry.isDirectory()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in the same run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+_TEXT = "org.apache.hadoop.io.Text"
+#: Bytes of keys and values that one sequence file takes, roughly.
+PAIR_FILE_BYTES = 128_000_000
+
+
+def write_pairs(df: DataFrame, key: str, value: str, path: str) -> None:
+    """Write two string columns as Hadoop sequence files of text pairs, few and of similar size; NULL becomes empty.
+
+    Only the RDD API has this format, so the rows pass through Python.
+    """
+    pairs = df.select(*(F.coalesce(c, F.lit("")) for c in (key, value)))
+    size = pairs.agg(F.sum(sum(F.octet_length(c) for c in pairs.columns))).first()[0] or 0
+    pairs.repartition(1 + size // PAIR_FILE_BYTES).rdd.map(tuple).saveAsSequenceFile(path)
+
+
+def read_pairs(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
+    """The text pairs of a folder of sequence files."""
+    rows = spark.sparkContext.sequenceFile(path, _TEXT, _TEXT)
+    return spark.createDataFrame(rows, f"`{key}` string, `{value}` string", verifySchema=False)

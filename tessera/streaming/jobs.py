@@ -9,6 +9,8 @@ DataFrame over what it wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tessera.sources.flights import FLIGHT_COLUMNS, classify_flight_lines, fligh
 from tessera.sources.mail import crawl
 from tessera.sources.points import POINT_COLUMNS, parse_points, point_candidates
 from tessera.functions.text import index_tokens
+from tessera.storage import path_exists
 from tessera.streaming.runtime import read_batches, run, write_batch
 from tessera.streaming.windows import incremental_top_k_writer, read_ranked
 
@@ -42,6 +45,36 @@ def ingest_flights(lines: DataFrame, table: str, quarantine: str, checkpoint: st
     return read_batches(lines.sparkSession, table).select(*FLIGHT_COLUMNS)
 
 
+def flights_with_planes_stream(lines: DataFrame, planes: DataFrame, out: str, checkpoint: str, buckets: int,
+                               **run_args) -> DataFrame:
+    """Join each landed batch of flights to planes, which are partitioned by tail number only once.
+
+    The planes are written once, in ``buckets`` hash buckets; a restarted job
+    finds them there and goes on at the next file. The table's scan reports that
+    partitioning, so only a batch's flights are shuffled, never the planes.
+    Planes have tail numbers that start with N; flights with others (empty and
+    ``0`` are the most frequent) are dropped before the shuffle.
+    """
+    spark = lines.sparkSession
+    folder, name = f"{out}/planes-{buckets}", f"planes_by_tail_{uuid.uuid4().hex[:8]}"
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        spark.sql(f"CREATE TABLE {name} (tailNum STRING, kind STRING, year INT) USING parquet "
+                  f"CLUSTERED BY (tailNum) INTO {buckets} BUCKETS LOCATION '{folder}'")
+    else:
+        (planes.select("tailNum", "kind", "year").repartition(buckets, "tailNum").write.mode("overwrite")
+         .bucketBy(buckets, "tailNum").option("path", folder).saveAsTable(name))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        flights = load_flights(batch).filter(F.col("tailNum").startswith("N")).select("file_name", "line_no", "tailNum")
+        write_batch(flights.join(batch.sparkSession.table(name).hint("shuffle_hash"), "tailNum"), f"{out}/joined", batch_id)
+
+    try:
+        run(lines, handle, checkpoint, **run_args)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # the files stay
+    return read_batches(spark, f"{out}/joined").select("file_name", "line_no", "tailNum", "kind", "year")
+
+
 def _month_keys():
     return [F.col("date.year").alias("year"), F.col("date.month").alias("month")]
 
@@ -180,33 +213,53 @@ def _load_state(spark: SparkSession, state: str, batch_id: int, start) -> list[t
     return [(r["cluster"], r["x"], r["y"], r["weight"]) for r in rows]
 
 
-def kmeans_stream(points: DataFrame, state: str, checkpoint: str, start=None, decay: float = 1.0,
-                  **run_args) -> DataFrame:
-    """Online k-means: after each batch, ``w' = decay w + m`` and ``c' = (decay w c + s) / w'``.
+def revive_dying(clusters: list[tuple[int, float, float, float]], share: float = 1e-8,
+                 shift: float = 0.01) -> list[tuple[int, float, float, float]]:
+    """Split the heaviest cluster in two as long as another weighs under ``share`` of it.
 
-    The k-row state after batch ``b`` is stored under ``b`` and computed from
-    the state after ``b - 1``, so a replayed batch is not counted twice. Only
-    the k centres pass through the driver; points are assigned and summed by
-    the executors.
+    Both halves stay near the old centre, ``shift`` to either side; equal
+    weights count by number.
+    """
+    found = {c: (x, y, w) for c, x, y, w in clusters}
+    weight = lambda c: found[c][2]
+    while True:
+        heavy, light = min(found, key=lambda c: (-weight(c), c)), min(found, key=lambda c: (weight(c), c))
+        if not weight(light) < share * weight(heavy):
+            return [(c, *found[c]) for c in sorted(found)]
+        (x, y, w), half = found[heavy], (weight(heavy) + weight(light)) / 2
+        found[light], found[heavy] = (x - shift, y - shift, half), (x + shift, y + shift, half)
+
+
+def kmeans_stream(points: DataFrame, state: str, checkpoint: str, start=None, decay: float = 1.0,
+                  half_life: float | None = None, **run_args) -> DataFrame:
+    """Online k-means: after each batch, ``w' = f w + m`` and ``c' = (f w c + s) / w'``.
+
+    Old weights fade by ``f``: ``decay`` per batch, and by half after every
+    ``half_life`` points. With fading, a cluster without points dies out in
+    time and is revived by :func:`revive_dying`. The k-row state after batch
+    ``b`` is stored under ``b`` and computed from the state after ``b - 1``, so
+    a replayed batch is not counted twice. Only the k centres pass through the
+    driver; points are assigned and summed by the executors.
     """
     start = start or initial_centres()
     spark = points.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         current = _load_state(spark, state, batch_id, start)
-        centres = [(x, y) for _, x, y, _ in current]
+        near = nearest_centre(F.col("x"), F.col("y"), [(x, y) for _, x, y, _ in current])
         kept = parse_points(batch).filter(~F.col("test"))
-        near = nearest_centre(F.col("x"), F.col("y"), centres)
         sums = {r["cluster"]: r for r in kept.groupBy(near["id"].alias("cluster")).agg(
             F.count(F.lit(1)).alias("m"), F.sum("x").alias("sx"), F.sum("y").alias("sy")).collect()}
+        fade = decay * (0.5 ** (sum(s["m"] for s in sums.values()) / half_life) if half_life else 1.0)
         updated = []
         for cluster, x, y, w in current:
-            s = sums.get(cluster)
-            m, sx, sy = (s["m"], s["sx"], s["sy"]) if s else (0, 0.0, 0.0)
-            w2 = decay * w + m
-            nx = (decay * w * x + sx) / w2 if w2 else x
-            ny = (decay * w * y + sy) / w2 if w2 else y
-            updated.append((cluster, float(nx), float(ny), float(w2)))
+            old = fade * w
+            if s := sums.get(cluster):
+                x, y = (old * x + s["sx"]) / (old + s["m"]), (old * y + s["sy"]) / (old + s["m"])
+                old += s["m"]
+            updated.append((cluster, float(x), float(y), float(old)))
+        if fade < 1:
+            updated = revive_dying(updated)
         table = spark.createDataFrame(updated, "cluster int, x double, y double, weight double")
         table.coalesce(1).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 

@@ -57,7 +57,6 @@ CASES = [
     (flight_jobs.monthly_delay_shares, flight_sql.MONTHLY_DELAY_SHARES, {}),
     (flight_jobs.load_planes, flight_sql.LOAD_PLANES, {}),
     (flight_jobs.flights_with_planes, flight_sql.FLIGHTS_WITH_PLANES, {"limit": 100}),
-    (flight_jobs.prepartitioned_join, flight_sql.PREPARTITIONED_JOIN, {}),
     (flight_jobs.load_airports, flight_sql.LOAD_AIRPORTS, {}),
     (flight_jobs.airports_in_state, flight_sql.AIRPORTS_IN_CA, {"state": "CA"}),
     (flight_jobs.airports_outside, flight_sql.AIRPORTS_OUTSIDE_USA, {"country": "USA"}),
@@ -108,6 +107,7 @@ MORE = [
     (edit_jobs.edit_sessions, edit_sql.EDIT_SESSIONS, {}),
     (text_jobs.tokenize, text_sql.TOKENIZE, {}),
     (text_jobs.rank_mail, text_sql.RANK_MAIL, {}),
+    (text_jobs.pack_mail_files, text_sql.MAIL_FILES, {}),
     (text_jobs.spam_classifier, text_sql.SPAM_CLASSIFIER, {}),
     (part_jobs.array_fold, part_jobs.ARRAY_FOLD, {}),
     (bike_jobs.busiest_station_pairs, bike_sql.BUSIEST_STATION_PAIRS, {"k": 20}),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import datetime as dt
 import random
 
@@ -15,7 +17,7 @@ from tessera.operators import verses as V
 from tessera.operators.ordering import with_row_number, with_running_offset
 from tessera.sources import dimensions as D
 from tessera.sources.bikes import load_stations, load_trips, trip_rejects
-from tessera.sources.edits import expand_payloads, normalize_edits, split_corrupt
+from tessera.sources.edits import expand_payloads, normalize_edits, payload_schema, split_corrupt
 from tessera.sources.flights import flight_rejects, load_flights
 from tessera.sources.mail import crawl, load_crawl_output
 from tessera.sources.points import parse_points, point_rejects
@@ -222,8 +224,8 @@ def test_json_payloads(spark):
     events = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "event_offset long, payload string")
     flags = {r["event_offset"]: r["corrupt"] for r in split_corrupt(events).collect()}
     assert flags == {0: False, 1: False, 2: True, 3: True}
-    schema = spark.read.json(spark.sparkContext.parallelize(payloads[:2])).schema
-    expanded = {r["event_offset"]: r for r in expand_payloads(events.filter("event_offset < 2"), schema).collect()}
+    good = events.filter("event_offset < 2")
+    expanded = {r["event_offset"]: r for r in expand_payloads(good, payload_schema(good)).collect()}
     assert expanded[1]["id"] == "8" and expanded[0]["minor"] == "true" and expanded[1]["minor"] == "yes"
     edits = {r["event_offset"]: r for r in normalize_edits(events).collect()}
     assert sorted(edits) == [0, 1] and edits[0]["pageUrl"] == "https://w.example/wiki/A_b"
@@ -365,7 +367,7 @@ def test_only_one_json_object_is_a_good_payload(spark):
     from tessera.sources.edits import corrupt_flag, normalize_edits
 
     good = ['{"a":1}', ' {"a":{"b":[1]}}\n', "{}", '{"a":"]"}']
-    bad = ['{"a":1} {"b":2}', '{"a":1}}', "{'a':1}", '{"a":NaN}', '{"a":1},{"b":2}', '{"a":', "", None, "[1]", "1", '{"a":1}]']
+    bad = ['{"a":1},"end"]', '{"a":1},null]', '{"a":1} {"b":2}', '{"a":1}}', "{'a':1}", '{"a":NaN}', '{"a":1},{"b":2}', '{"a":', "", None, "[1]", "1", '{"a":1}]']
     rows = spark.createDataFrame([(p,) for p in good + bad], "payload string")
     assert [r[0] for r in rows.select(corrupt_flag()).collect()] == [False] * len(good) + [True] * len(bad)
     events = spark.createDataFrame([
@@ -378,6 +380,79 @@ def test_only_one_json_object_is_a_good_payload(spark):
     assert found == {1: (None, None, None), 2: (None, None, None), 3: (4, 5, 6)}
 
 
+def test_any_valid_payload_expands(spark):
+    """Made-up payloads: keys twice in an object or in another case, line feeds between keys, nested and mixed values."""
+    payloads = ['{"title":"s","title":"t"}', '{"title":"a"}', '{"Title":"b",\n"extra":5}', '{"extra":6,"o":{"x":1}}',
+                '{"o":{"x":1.5,"y":[true]},"n":{"z":1}}', '{"n":7,"void":null,"odd `name`, too":true}',
+                '{"server_url":"https://w","title":"x","title":"y z"}']
+    events = spark.createDataFrame(list(enumerate(payloads)), "event_offset long, payload string")
+    wide = expand_payloads(events, payload_schema(events))
+    assert [f.simpleString() for f in wide.schema][1:] == [
+        "server_url:string", "title:string", "Title:string", "extra:bigint", "n:string",
+        "o:struct<x:double,y:array<boolean>>", "odd `name`, too:boolean", "void:string"]
+    rows = [tuple(r)[1:] for r in wide.orderBy("event_offset").collect()]
+    assert [r[1] for r in rows] == ["t", "a", None, None, None, None, "y z"]
+    assert rows[2][2:4] == ("b", 5) and rows[3][3] == 6 and rows[4][4] == '{"z":1}' and rows[5][4] == "7" and rows[5][6]
+    assert rows[3][5].x == 1.0 and rows[4][5].y == [True]
+    assert [(r.event_offset, r.pageUrl) for r in normalize_edits(events).collect()] == [(6, "https://w/wiki/y_z")]
+    empty = events.filter("event_offset < 0")
+    assert expand_payloads(empty, payload_schema(empty)).columns == ["event_offset"]
+
+
+def test_old_batches_are_folded(spark, tmp_path, monkeypatch):
+    """Made-up edits, one a batch; the last batches come hours late or are replayed."""
+    import datetime as dt
+
+    from tessera.storage import subfolders
+    from tessera.streaming import windows
+
+    monkeypatch.setattr(windows, "FOLD_AFTER", 3)
+    handle = windows.incremental_top_k_writer(str(tmp_path), "at", ["page"], "60 minutes", "60 minutes", 3)
+    noon = dt.datetime(2024, 1, 1, 12)
+    batch = lambda i: spark.createDataFrame([(noon + dt.timedelta(minutes=i % 50), "ab"[i % 2])], "at timestamp, page string")
+    hour = f"{tmp_path}/counts/hour={int(noon.replace(tzinfo=dt.timezone.utc).timestamp()) // 3600}"
+    most = 0
+    for i in range(14):
+        handle(batch(i), i)
+        most = max(most, len(subfolders(spark, hour)))
+    assert most <= 5
+    handle(batch(13), 13)  # the same batch again
+    restarted = windows.incremental_top_k_writer(str(tmp_path), "at", ["page"], "60 minutes", "60 minutes", 3)
+    restarted(batch(13), 13)
+    restarted(spark.createDataFrame([(noon - dt.timedelta(hours=5), "late")], "at timestamp, page string"), 14)
+    for i in range(15, 22):
+        restarted(batch(i), i)
+    got = sorted((r["window_end"].hour, r["page"], r["n"]) for r in windows.read_ranked(spark, str(tmp_path), ["page"]).collect())
+    assert got == [(8, "late", 1), (13, "a", 10), (13, "b", 11)]
+
+
+def test_hot_words_are_stored_in_blocks(spark, tmp_path, monkeypatch):
+    from tessera.operators import index
+
+    monkeypatch.setattr(index, "BLOCK", 8)
+    docs = spark.createDataFrame([(f"d{i:03}", "the " * (i % 5 + 1) + f"w{i % 7}") for i in range(100)] + [("d000", "The end"), ("x", "")],
+                                 "doc_id string, text string")
+    index.write_index(docs, str(tmp_path / "index"))
+    stored = spark.read.parquet(str(tmp_path / "index" / "blocks"))
+    assert stored.filter("word = 'the'").count() >= 13 and stored.filter("size(postings) > 8").isEmpty()
+    entry = index.look_up(spark, str(tmp_path / "index"), "The")
+    assert "PushedFilters: [In(word, [the])" in entry._jdf.queryExecution().toString() or \
+        "EqualTo(word,the)" in entry._jdf.queryExecution().toString()
+    expected = T.inverted_index(docs).filter("word = 'the'").collect()
+    assert entry.select("word", "n_docs", "total", "postings").collect() == expected
+    assert index.search(spark, str(tmp_path / "index"), ["end", "nothing"]).select("doc_id", "matched").collect() == [("d000", 1)]
+
+
+def test_sequence_files_keep_every_character(spark, tmp_path):
+    from tessera.storage import read_pairs, write_pairs
+
+    values = ["", " a\r\n\tb ", "\x00\x01", "é😀", "line\n" * 50_000, "same", "same"]
+    write_pairs(spark.createDataFrame([(f"m/{i}", v) for i, v in enumerate(values)], "k string, v string").repartition(5),
+                "k", "v", str(tmp_path / "pairs"))
+    assert len([f for f in os.listdir(tmp_path / "pairs") if f.startswith("part-")]) == 1
+    assert sorted(tuple(r) for r in read_pairs(spark, str(tmp_path / "pairs")).collect()) == [(f"m/{i}", v) for i, v in enumerate(values)]
+
+
 def test_long_white_space_and_long_quoted_fields(spark):
     from tessera.functions.text import flatten_line_breaks
     from tessera.sources.dimensions import load_carriers
@@ -388,7 +463,7 @@ def test_long_white_space_and_long_quoted_fields(spark):
     assert len(load_carriers(lines).first()["description"]) > 200_000
 
 
-@pytest.mark.parametrize("fmt", ["text", "csv", "tsv"])
+@pytest.mark.parametrize("fmt", ["text", "csv", "tsv", "sequence"])
 def test_format_copies_are_exact(spark, tmp_path, fmt):
     from tessera.plans.bike_jobs import read_format, write_format
 

@@ -71,3 +71,45 @@ def test_online_kmeans_two_batches(spark, tmp_path):
     assert state[0]["weight"] == 11.0 and state[0]["y"] == pytest.approx(2.0 / 11)
     assert state[9]["weight"] == 11.0 and state[9]["x"] == pytest.approx((10 * 45.0 + 44.0) / 11)
     assert state[4]["weight"] == 10.0 and state[4]["x"] == -5.0
+
+
+def test_dying_clusters_are_revived(spark, tmp_path):
+    """Points stay near one centre, so all other clusters fade until the heaviest is split for them."""
+    feed = str(tmp_path / "points")
+    schema = pa.schema([("file_name", pa.string()), ("line_no", pa.int32()), ("line", pa.string())])
+    for b in range(4):
+        land(feed, f"b{b}.parquet", [{"file_name": f"points/training/b{b}", "line_no": i, "line": f"[{-45 + i % 7 / 10},{i % 5}.0]"}
+                                     for i in range(1000)], schema, 1_000 * (b + 1))
+    run = lambda name, **fade: S.kmeans_stream(watch_folder(spark, feed, "file_name string, line_no int, line string"),
+                                               f"{tmp_path}/{name}", f"{tmp_path}/{name}-c", **fade).collect()
+    kept = run("fading", half_life=30)
+    weights = [r["weight"] for r in kept]
+    assert len(kept) == 10 and min(weights) >= 1e-8 * max(weights) and len({(r["x"], r["y"]) for r in kept}) == 10
+    assert all(-50 < r["x"] < -40 for r in kept)
+    assert max(r["x"] for r in run("decay", decay=0.001)) < -40 < max(r["x"] for r in run("keeping"))
+
+
+def test_revived_clusters_share_the_weight():
+    start = [(0, 0.0, 0.0, 1e-12), (1, 5.0, 5.0, 8.0), (2, 9.0, 9.0, 8.0)]
+    assert S.revive_dying(start) == [(0, 4.99, 4.99, pytest.approx(4)), (1, 5.01, 5.01, pytest.approx(4)), (2, 9.0, 9.0, 8.0)]
+
+
+def test_planes_are_partitioned_once_and_a_restart_goes_on(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    planes = spark.createDataFrame([("N100", "Jet", 1999), ("N100", "Prop", 1950), ("N2", "Jet", 2000)], "tailNum string, kind string, year int")
+    join = lambda table: S.flights_with_planes_stream(watch_folder(spark, feed, LINES_SCHEMA), table, out, out + "/c", 3)
+    land(feed, "a.parquet", flight_rows("a", ["Year,Month", DELAYED, DELAYED.replace("N100", "0")]), FLIGHT_ARROW, 1_000)
+    assert sorted(tuple(r) for r in join(planes).collect()) == [("a", 2, "N100", "Jet", 1999), ("a", 2, "N100", "Prop", 1950)]
+    land(feed, "b.parquet", flight_rows("b", [DELAYED.replace("N100", "N2")]), FLIGHT_ARROW, 2_000)
+    again = join(planes.limit(0))  # the planes stored first are used
+    assert sorted(r["file_name"] for r in again.collect()) == ["a", "a", "b"]
+
+
+def test_timed_runs_end_and_resume(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    land(feed, "a.parquet", flight_rows("a", [DELAYED]), FLIGHT_ARROW, 1_000)
+    timed = lambda: S.delay_totals_stream(watch_folder(spark, feed, LINES_SCHEMA), out + "/o", out + "/c", available_now=False,
+                                          interval="1 second", timeout_s=15).count()
+    assert timed() == 1
+    land(feed, "b.parquet", flight_rows("b", [OTHER_MONTH]), FLIGHT_ARROW, 2_000)
+    assert timed() == 2
