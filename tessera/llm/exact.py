@@ -2,9 +2,11 @@
 
 Equal texts have equal hashes, so records are dealt to buckets by hash and
 each bucket is settled alone, in an open-addressing table (a Python ``dict``)
-whose keys are the complete texts. A bucket whose texts outgrow the table is
-not settled: all its records are written out and dealt again by another hash,
-until every bucket fits. Before the first deal every scan task folds the
+whose keys are the complete texts. There are as many buckets as the measured
+size of the texts needs; a task takes several of them, one after the other, if
+there are more buckets than tasks. A bucket whose texts outgrow the table
+nonetheless is not settled: all its records are written out and dealt again by
+another hash, until every bucket fits. Before the first deal every scan task folds the
 copies it sees itself, so a text repeated in a third of the corpus arrives as
 one record per task.
 """
@@ -24,9 +26,6 @@ from tessera.storage import materialize
 
 #: Bytes of text that one bucket's table may hold.
 TABLE_BYTES = 64_000_000
-#: A bucket that was too large is dealt to this many.
-FAN_OUT = 32
-
 _RECORD = "content binary, keep_id bigint, keepers bigint, copies bigint, digest binary"
 _FIELDS = ("content", "keep_id", "keepers", "copies", "digest")
 
@@ -78,11 +77,14 @@ def _fold(limit: int):
 
 
 def _settle(limit: int):
-    """One bucket: its distinct texts without content, or all its records with content if they don't fit."""
+    """Buckets in order: the distinct texts of each without content, or all its records with content if they don't fit."""
     def run(batches: Iterator[dict]) -> Iterator[dict]:
-        table, fits = _Table(), True
+        table, fits, current = _Table(), True, None
         for b in batches:
-            for row in zip(*(b[name].to_pylist() for name in _FIELDS[:-1])):
+            for bucket, *row in zip(*(b[name].to_pylist() for name in ("bucket", *_FIELDS[:-1]))):
+                if bucket != current:
+                    yield from table.empty(with_content=not fits)
+                    fits, current = True, bucket
                 table.add(*row)
                 if table.size > limit and len(table.rows) > 1:
                     fits = False
@@ -91,6 +93,11 @@ def _settle(limit: int):
     return run
 
 
+def buckets_per_task(size: int, tasks: int, table_bytes: int = TABLE_BYTES) -> int:
+    """How many buckets each task takes so that ``size`` bytes of records fill their tables to a half at most."""
+    return max(1, -(-2 * size // (tasks * table_bytes)))
+
+
 def duplicate_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """One row per distinct text: ``digest`` (SHA-256), ``keep_id`` (largest ``doc_id``), ``keepers`` (rows with it) and ``copies``.
 
@@ -99,16 +106,22 @@ def duplicate_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
     """
     spark = docs.sparkSession
     records = map_columns(docs.select("text", "doc_id"), _RECORD, _fold(table_bytes))
-    settled, seed, buckets = None, 0, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 200)).first()[0] or 0
+    settled, seed, tasks = None, 0, int(spark.conf.get("spark.sql.shuffle.partitions"))
     while True:
-        dealt = records.repartition(buckets, F.xxhash64("digest", F.lit(seed)))
+        share = buckets_per_task(size << 2 * seed, tasks, table_bytes)  # finer every time
+        dealt = (records.repartition(tasks, F.xxhash64("digest", F.lit(seed)))
+                 .withColumn("bucket", F.pmod(F.xxhash64("digest", F.lit(seed), F.lit(1)), F.lit(share))))
+        if share > 1:
+            dealt = dealt.sortWithinPartitions("bucket")
         out = materialize(map_columns(dealt, _RECORD, _settle(table_bytes)), new_work_dir(spark, "exact-level"))
         done = out.filter(F.col("content").isNull()).drop("content")
         settled = done if settled is None else settled.unionByName(done)
         records = out.filter(F.col("content").isNotNull())
-        if records.select("copies").isEmpty():
+        size = records.agg(F.sum(F.octet_length("content") + 200)).first()[0]
+        if size is None:
             return settled
-        seed, buckets = seed + 1, buckets * FAN_OUT
+        seed += 1
 
 
 def mark_duplicates(docs: DataFrame, columns: list[str] | None = None, table_bytes: int = TABLE_BYTES) -> DataFrame:

@@ -11,7 +11,6 @@ one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,12 +28,11 @@ LANDMARKS = 256
 HASH_BITS = 15
 LENGTHS = (2, 3, 4)
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
-def presence(texts: list[str]) -> np.ndarray:
-    """One row per text: 1 over the root of their number for each n-gram that occurs, else 0."""
-    out = np.zeros((len(texts), 1 << HASH_BITS), np.float32)
+def occurrence(texts: list[str]) -> np.ndarray:
+    """One row per text: 1 for each n-gram that occurs, else 0."""
+    out = np.zeros((len(texts), 1 << HASH_BITS), np.uint8)
     for row, text in zip(out, texts):
         codes = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.uint32)
         gram = codes
@@ -42,10 +40,14 @@ def presence(texts: list[str]) -> np.ndarray:
             gram = gram[:-1] * np.uint32(0x01000193) + codes[n - 1:]
             if n in LENGTHS:
                 row[(gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - HASH_BITS)] = 1
-        row /= np.sqrt(max(1.0, row.sum()))
     return out
 
 
+def presence(occurs: np.ndarray) -> np.ndarray:
+    """Rows of :func:`occurrence`, each divided by the root of its number of n-grams."""
+    return (occurs / np.sqrt(np.maximum(1, occurs.sum(axis=1, dtype=np.int64)))[:, None]).astype(np.float32)
+
+
 class LanguageModel(NamedTuple):
     """``languages`` and their columns of n-gram weights."""
 
@@ -56,20 +58,20 @@ class LanguageModel(NamedTuple):
         """Language and confidence of each text; ``und`` and 0 for a text without letters."""
         if not self.languages:
             return [(UNKNOWN, 0.0)] * len(texts)
-        margins = 4 * (presence(texts) @ self.weights)
+        margins = 4 * (presence(occurrence(texts)) @ self.weights)
         shares = np.exp(margins - margins.max(axis=1, keepdims=True))
         shares /= shares.sum(axis=1, keepdims=True)
-        return [(self.languages[k], float(p)) if _LETTER.search(t) else (UNKNOWN, 0.0)
+        return [(self.languages[k], float(p)) if any(map(str.isalpha, t)) else (UNKNOWN, 0.0)
                 for t, k, p in zip(texts, shares.argmax(axis=1), shares.max(axis=1))]
 
 
-def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS, ridge: float = 0.1) -> LanguageModel:
-    """Nyström features over ``landmarks`` of the texts, then one ridge regression per language."""
+def fit(occurs: np.ndarray, languages: list[str], landmarks: int = LANDMARKS, ridge: float = 0.1) -> LanguageModel:
+    """Nyström features over ``landmarks`` of the texts' n-grams, then one ridge regression per language."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((1 << HASH_BITS, 0), np.float32))
-    marks = presence([texts[i] for i in np.unique(np.linspace(0, len(texts) - 1, landmarks).astype(int))])
-    kernel = np.concatenate([presence(texts[i:i + 128]) @ marks.T for i in range(0, len(texts), 128)]).astype(float)
+    marks = presence(occurs[np.unique(np.linspace(0, len(occurs) - 1, landmarks).astype(int))])
+    kernel = np.concatenate([presence(occurs[i:i + 128]) @ marks.T for i in range(0, len(occurs), 128)]).astype(float)
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     use = values > 1e-6 * values.max()
     root = vectors[:, use] / np.sqrt(values[use])
@@ -80,11 +82,21 @@ def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS, ridg
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Fit on at most about ``sample`` documents of each ``lang``; rows with a null text or language are left out."""
+    """Fit on at most about ``sample`` documents of each ``lang``; rows with a null text or language are left out.
+
+    Texts stay on the executors; the driver gets a few kilobytes of n-gram bits for each.
+    """
+    def run(batches: Iterator[dict]) -> Iterator[dict]:
+        for b in batches:
+            bits = [np.packbits(occurrence([t])).tobytes() for t in b["text"].to_pylist()]
+            yield {"doc_id": b["doc_id"], "lang": b["lang"], "bits": bits}
+
     known = docs.select("doc_id", "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-    rows = per_class(known, "lang", "doc_id", sample).toPandas().sort_values(["doc_id", "text", "lang"])
+    rows = map_columns(per_class(known, "lang", "doc_id", sample), "doc_id bigint, lang string, bits binary", run).toPandas()
+    rows = rows.assign(bits=rows["bits"].map(bytes)).sort_values(["doc_id", "bits", "lang"])
     spread = rows.assign(turn=rows.groupby("lang").cumcount()).sort_values(["turn", "lang"])
-    return fit(spread["text"].tolist(), spread["lang"].tolist())
+    occurs = np.unpackbits(np.frombuffer(b"".join(spread["bits"]), np.uint8)).reshape(-1, 1 << HASH_BITS)
+    return fit(occurs, spread["lang"].tolist())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.bins import pack
 from tessera.llm.tables import map_columns
@@ -27,8 +29,9 @@ from tessera.storage import materialize
 
 SEQUENCE = 1024
 END_ID = 2
-#: Pieces of one length are ranked within this many hashed parts.
-PARTS = 64
+#: Pieces of one length are ranked within hashed parts, one for so many pieces that are shorter than a sequence.
+PART_PIECES = 50_000
+_LONG_GAP = re.compile(r"\s{50000}")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -40,6 +43,19 @@ def tokenizer(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def encoder(folder: str) -> Callable[[str], list[int]]:
+    """Text to token ids.
+
+    ``tiktoken`` is several times faster but fails on hundreds of thousands of
+    spaces in a row; ``tokenizers`` takes such texts, with the same vocabulary.
+    """
+    fast = tokenizer(folder).encode_ordinary
+    steady = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    steady.encode_special_tokens = True
+    return lambda text: steady.encode(text, add_special_tokens=False).ids if _LONG_GAP.search(text) else fast(text)
+
+
 def cut(n: int, size: int = SEQUENCE) -> list[tuple[int, int]]:
     """``(start, length)`` of the pieces of ``n`` tokens; only the first may be shorter than ``size``."""
     first = n % size or size
@@ -49,7 +65,7 @@ def cut(n: int, size: int = SEQUENCE) -> list[tuple[int, int]]:
 def tokenized_pieces(docs: DataFrame, folder: str, size: int = SEQUENCE) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and the ids' CRC-32 of every piece, with the end token."""
     def run(batches: Iterator[dict]) -> Iterator[dict]:
-        encode = tokenizer(folder).encode_ordinary
+        encode = encoder(folder)
         for b in batches:
             rows = []
             for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"].to_pylist()):
@@ -81,29 +97,35 @@ def pack_documents(docs: DataFrame, folder: str | None = None, size: int = SEQUE
     ``folder`` holds the tokenizer files (default: the environment variable
     ``TOKENIZER_DIR``). A null or empty text is one piece with the end token
     alone; repeated rows are packed separately; an empty table gives an empty
-    result. Sequences have no gaps. Only the counts per length and hashed part
-    reach the driver, at most ``size * PARTS`` numbers.
+    result. Sequences have no gaps. A piece as long as a sequence fills one alone
+    and takes its number from its own row; the others are ranked by length. Only
+    ``size`` counts reach the driver.
     """
     spark = docs.sparkSession
-    pieces = materialize(tokenized_pieces(docs, folder or os.environ["TOKENIZER_DIR"], size)
-                         .withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)).cast("int")),
-                         new_work_dir(spark, "pieces"))
-    counts = np.zeros((size + 1, PARTS), np.int64)
-    for length, part, n in pieces.groupBy("length", "part").count().collect():
-        counts[length, part] = n
-    shared = spark.sparkContext.broadcast((np.cumsum(counts, axis=1) - counts, place_table(counts.sum(axis=1), size)))
-    ranked = pieces.withColumn("turn", F.row_number().over(
-        Window.partitionBy("length", "part").orderBy("doc_id", "piece")))
+    pieces = materialize(tokenized_pieces(docs, folder or os.environ["TOKENIZER_DIR"], size), new_work_dir(spark, "pieces"))
+    whole, short = pieces.filter(F.col("length") == size), pieces.filter(F.col("length") < size)
+    parts = 1 + short.count() // PART_PIECES
+    short = short.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)).cast("int"))
+    counts = short.groupBy("length", "part").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    before = counts.select("length", "part", (F.sum("n").over(earlier) - F.col("n")).alias("before"))
+    histogram = np.zeros(size + 1, np.int64)
+    for length, n in counts.groupBy("length").agg(F.sum("n")).collect():
+        histogram[length] = n
+    shared = spark.sparkContext.broadcast(place_table(histogram, size))
+    turn = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece"))
+    ranked = short.join(before, ["length", "part"]).withColumn("rank", F.col("before") + turn - 1).drop("part", "before")
 
     def run(batches: Iterator[dict]) -> Iterator[dict]:
-        before, places = shared.value
+        places = shared.value
         key = places[:, 0] << 44 | places[:, 1]
         for b in batches:
-            length, part, turn = (b[c].to_numpy().astype(np.int64) for c in ("length", "part", "turn"))
-            rank = before[length, part] + turn - 1
+            length, rank = (b[c].to_numpy().astype(np.int64) for c in ("length", "rank"))
             place = places[np.searchsorted(key, length << 44 | rank, side="right") - 1]
             nth, within = np.divmod(rank - place[:, 1], place[:, 3])
             yield b | {"sequence_id": place[:, 2] + nth, "offset": place[:, 4] + within * length}
 
-    return map_columns(ranked, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
-                               "sequence_id bigint, offset bigint", run)
+    placed = map_columns(ranked, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
+                                 "sequence_id bigint, offset bigint", run)
+    alone = whole.withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    return placed.unionByName(alone)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
@@ -43,6 +44,10 @@ def test_mix_meets_targets(spark, odd):
         assert (r.source_size, pytest.approx(r.target)) == expected[r.source] and 0 <= r.copies <= 3
         taken[r.source] += r.size * r.copies
     assert all(abs(taken[s] - target) <= 0.005 * target for s, (_, target) in expected.items())
+    rates = {s: {r.size: r.rate for r in mixed if r.source == s and r.size} for s in expected}
+    for s, (size, target) in expected.items():  # exp(m * size): the logarithm is in proportion to the size
+        slopes = [math.log(rate) / n for n, rate in rates[s].items() if 1e-4 < rate < 3]
+        assert target == 3 * size or len(set(rates[s].values())) > 50 and max(slopes) - min(slopes) < 1e-3 * abs(slopes[0]) + 1e-6
     assert {r.doc_id: r.copies for r in mixing.mix(docs.repartition(7)).collect()} == {r.doc_id: r.copies for r in mixed}
 
 
@@ -92,6 +97,10 @@ def test_exact_groups(odd, table_bytes):
     assert got == brute.exact_groups([(i, t) for i, t, *_ in ODD])
 
 
+def test_buckets_grow_with_the_texts():
+    assert [exact.buckets_per_task(10 ** n, 1000) for n in (9, 12, 13, 14)] == [1, 32, 313, 3125]
+
+
 def test_exactly_one_of_repeated_rows_stays(odder):
     kept = exact.mark_duplicates(odder).filter("kept").collect()
     assert len(kept) == len({r.digest for r in kept}) == len({(t or "").translate(brute.LOWER) for t in TEXTS})
@@ -183,6 +192,16 @@ def test_end_marker_in_a_text_is_ordinary_text():
         assert ids == reference.encode(text, add_special_tokens=False).ids and 50256 not in ids
 
 
+def test_very_long_white_space_is_packed(spark):
+    text = "a" + " " * 10_000_000 + "b"
+    rows = packing.pack_documents(spark.createDataFrame([(1, text), (2, "x " * 5000)], "doc_id bigint, text string")).collect()
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = np.array([*reference.encode(text, add_special_tokens=False).ids, packing.END_ID], "<u4")
+    assert sorted((r.piece, r.ids_crc32) for r in rows if r.doc_id == 1) == [
+        (k, zlib.crc32(ids[s:s + n].tobytes())) for k, (s, n) in enumerate(packing.cut(len(ids)))]
+    assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
+
+
 def test_bins_hold_every_item_and_are_few():
     rng = np.random.default_rng(1)
     for n in (0, 1, 40, 100_000):
@@ -231,4 +250,4 @@ def test_languages_of_held_out_documents(spark):
     held_out = docs.filter("doc_id % 4 = 0")
     found = language.identify(held_out, model).join(held_out, "doc_id")
     assert found.filter("lang = lang_pred").count() > 0.95 * found.count()
-    assert model.predict(["", "123 !?"]) == [("und", 0.0)] * 2
+    assert model.predict(["", "123 !?", "½ ² Ⅷ_"]) == [("und", 0.0)] * 3
