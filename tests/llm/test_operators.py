@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
+import time
 import zlib
 from collections import Counter
 
@@ -133,24 +135,41 @@ def test_links_connect_what_brute_force_connects(spark):
 
 
 def test_secrets_match_plain_patterns():
-    """Random strings of made-up fragments of credentials."""
+    """Random strings of made-up fragments of credentials, against Python's own regular expressions."""
     rng = random.Random(1)
-    bits = ["password", "Token", "secret", "api_key", "APIKEY", " ", '"', "'", ":", "=", "AKIA", "ABCD1234", "deadbeef0123",
-            "a", "-", "\n", "ü", "ſecret", "xox", "eyJ", ".", "K"]
-    texts = [t or "" for t in TEXTS] + ["".join(rng.choices(bits, k=rng.randint(0, 60))) for _ in range(3000)]
-    kinds = {"assign": 0, "access": 1, "hex": 2}
-    found = [[(s["start"], kinds[s["kind"]], s["end"]) for s in x if s["kind"] in kinds] for x in secret_scan.find_secrets(texts)]
-    assert found == [brute.secrets(t) for t in texts] and any(found)
+    bits = ["password", "Token", "secret", "api_key", "APIKEY", " ", " ", '"', "'", ":", "=", "AKIA", "ABCD1234", "deadbeef0123",
+            "a", "-", "\n", "ü", "ſecret", "xoxb-", "eyJ", ".", "K", "ghp_", "AIza", "x1" * 18, "-----BEGIN ", "RSA ", "PRIVATE KEY-----",
+            "eyJ" + "h7" * 9 + "."]
+    texts = [t or "" for t in TEXTS] + ["".join(rng.choices(bits, k=rng.randint(0, 60))) for _ in range(6000)]
+    finder = secret_scan.scanner()
+    found = [[(s["kind"], s["start"], s["end"]) for s in x] for x in finder.find(texts)]
+    base = [(i, {"assign": 0, "access": 1, "hex": 2}[k], j) for x in found for k, i, j in x if k in ("assign", "access", "hex")]
+    assert base == [s for t in texts for s in brute.secrets(t)]
+    for rule in secret_scan.RULES[3:]:
+        pattern = re.compile(rule.pattern)
+        expected = [[m.span() for m in pattern.finditer(t) if len(m[0]) >= rule.least] for t in texts]
+        assert [[(i, j) for k, i, j in x if k == rule.kind] for x in found] == expected and any(expected), rule.kind
+
+
+def test_secrets_in_one_long_line():
+    """Ten megabytes without a line feed: made-up words, and one unbroken run of letters."""
+    secret = "token = Zx81Zx81 "
+    words, run = "some plain words (and more) " * 360_000, "Qz" * 1_000_000
+    begun = time.process_time()
+    found = secret_scan.scanner().find([words + secret + words[:99], run + " " + secret])
+    assert [[(s["start"], s["end"]) for s in x] for x in found] == [[(len(words), len(words) + 16)], [(len(run) + 1, len(run) + 17)]]
+    assert time.process_time() - begun < 60
 
 
 def test_automaton_agrees_with_regular_expressions():
-    import re
-
     patterns = ["a(b|cd)*e", "[a-c]{3}", "x+y?z", "d{2,}", "ab?c|e"]
     rng = random.Random(2)
     texts = ["".join(rng.choices("abcdexyz\n", k=rng.randint(0, 30))) for _ in range(2000)]
-    bits = automaton.Automaton([(p, False) for p in patterns]).scan([t.encode() for t in texts], lanes=64)
-    assert bits.tolist() == [sum(1 << k for k, p in enumerate(patterns) if re.search(p, t)) for t in texts]
+    for lanes in (1, 64):
+        bits = [0] * len(texts)
+        for number, _, new in zip(*automaton.Automaton([(p, False) for p in patterns]).scan([t.encode() for t in texts], lanes)):
+            bits[number] |= int(new)
+        assert bits == [sum(1 << k for k, p in enumerate(patterns) if re.search(p, t)) for t in texts]
 
 
 def test_repeats_match_brute_force(odd):
