@@ -23,10 +23,15 @@ OPERATORS = {
     "mix": mixing.mix, "judge": quality.judge, "licenses": licenses.scan, "exact": exact.mark_duplicates,
     "near": simhash.near_duplicates, "representatives": simhash.representatives, "secrets": secret_scan.scan,
     "repeats": repeats.remove_repeats, "language": lambda d: language.identify(d, language.train(d)),
-    "toxicity": lambda d: toxicity.score(d, toxicity.fit(["you scum", "fine"], [1, 0])),
+    "toxicity": lambda d: toxicity.score(d, toxicity.SentenceModel({"scum": 9.0}, -4.0)),
 }
 
 
+def trained(spark, texts: list[str], toxic: list[int]) -> toxicity.SentenceModel:
+    docs = spark.createDataFrame(list(zip(range(len(texts)), texts, toxic)), "doc_id bigint, text string, toxic int")
+    return toxicity.train(docs, docs)
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_and_empty_tables(odder, empty, name):
     n = OPERATORS[name](odder).count()
@@ -234,7 +239,7 @@ def test_bins_hold_every_item_and_are_few():
         assert (packed == histogram).all() and sum(r.bins for r in runs) <= 1.05 * least + 1
 
 
-def test_toxicity_finds_the_offending_sentence():
+def test_toxicity_finds_the_offending_sentence(spark):
     """Made-up insults in made-up sentences; every other document holds one."""
     rng = random.Random(3)
     words = [f"{a}{b}" for a in ("lo", "mi", "ra", "tu", "se") for b in ("ban", "dor", "lek", "mus", "pit", "vor")]
@@ -246,7 +251,7 @@ def test_toxicity_finds_the_offending_sentence():
             parts[rng.randrange(len(parts))] += " " + rng.choice(["scumbag", "nitwit", "lowlife"])
         documents.append(". ".join(parts))
         labels.append(i % 2)
-    model = toxicity.fit(documents[:400], labels[:400])
+    model = trained(spark, documents[:400], labels[:400])
     results = [model.score(d) for d in documents[400:]]
     assert np.mean([(p >= toxicity.THRESHOLD) == y for (p, *_), y in zip(results, labels[400:])]) > 0.97
     for (p, worst, _), d, y in zip(results, documents[400:], labels[400:]):
@@ -254,15 +259,28 @@ def test_toxicity_finds_the_offending_sentence():
             assert any(w in d.split(".")[worst] for w in ("scumbag", "nitwit", "lowlife"))
 
 
-def test_long_clean_texts_are_not_toxic():
+def test_long_clean_texts_are_not_toxic(spark):
     """Made-up insults; some toxic documents hold none, so the base probability stays above zero."""
     documents = [f"plain words here. {'you scumbag' if i % 2 and i % 20 > 1 else 'more of them'}. the end" for i in range(400)]
-    model = toxicity.fit(documents, [i % 2 for i in range(400)])
+    model = trained(spark, documents, [i % 2 for i in range(400)])
     clean = "plain words here. " * 100_000
     assert model.score(clean)[0] == pytest.approx(model.score("plain words here")[0]) and model.score(clean)[0] < 0.5
     assert model.score(clean + "you scumbag")[0] >= toxicity.THRESHOLD
 
 
+def test_toxicity_of_held_out_documents(spark):
+    """A few toxic documents hold no telling word; clean ones stay clean even when they are strung together."""
+    read = lambda name: spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{name}.parquet"))
+    known = read("documents").join(read("labels"), "doc_id").filter("text IS NOT NULL")
+    held_out = known.filter("crc32(string(doc_id)) % 3 = 1").select("text", "toxic").collect()
+    model = toxicity.train(known, known.filter("crc32(string(doc_id)) % 3 <> 1"))
+    found = [(model.score(r.text)[0] >= toxicity.THRESHOLD, r.toxic) for r in held_out]
+    assert np.mean([f for f, toxic in found if toxic]) > 0.85 and np.mean([f for f, toxic in found if not toxic]) < 0.005
+    sentences = ". ".join(r.text for r in held_out if not r.toxic).split(".")
+    for n in (1000, 10_000, 100_000):
+        assert model.score(".".join((sentences * 4)[:n]))[0] < toxicity.THRESHOLD
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = language.train(docs.filter("doc_id % 4 > 0"))
