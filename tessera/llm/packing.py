@@ -30,7 +30,7 @@ from tessera.storage import materialize
 SEQUENCE = 1024
 END_ID = 2
 #: Pieces of one length are ranked within hashed parts, one for so many pieces that are shorter than a sequence.
-PART_PIECES = 50_000
+PART_PIECES = 5_000
 _LONG_GAP = re.compile(r"\s{50000}")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
