@@ -1,12 +1,11 @@
-"""Removal of repeated passages, by sorting sampled suffixes and inducing the rest.
+"""Removal of repeated passages, by matching windows through their leaders.
 
 A byte goes if a string of ``width`` bytes around it also starts earlier in
-the corpus. Sorting every suffix would move many times the corpus, so only
-sampled suffixes are sorted, and the answer for the positions between them is
-induced: each window of ``width`` bytes is led by the suffix at its smallest
-hashed 32-gram, which depends on the window's content alone. Equal windows
-therefore have equal leaders at equal distances, and about one suffix in 36
-bytes leads all windows.
+the corpus. Comparing every such window would move many times the corpus. But
+each window has a leader, its 32-gram with the smallest hash, which depends on
+the window's content alone. Equal windows therefore have equal leaders at equal
+distances, neighbouring windows mostly share theirs, and about one leader in 36
+bytes stands for all windows. Equal content is told by 64-bit hashes.
 
 1. Leaders are dealt by their 32-gram, together with a fingerprint of the
    stretch of windows they lead. A stretch that occurred before in whole goes.
