@@ -9,7 +9,7 @@ Aggregates run before joins wherever the result allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.format import padded_int, weekday_name
@@ -220,3 +220,56 @@ def carrier_delays(flights: DataFrame, carriers: DataFrame) -> DataFrame:
         F.min_by("description", "line_no").alias("description"))
     return per.join(names, "carrier", "left").select("carrier", "description", "flights", "canceled",
                                                      "avg_arr_delay")
+
+
+def _minutes(clock: str) -> Column:
+    """Minutes since midnight of a clock time written as hhmm, or NULL if it is none."""
+    time = F.col(f"times.{clock}")
+    return F.when(time.between(0, 2359) & (time % 100 < 60), F.floor(time / 100) * 60 + time % 100)
+
+
+def _earlier_counts(events: DataFrame, moments: DataFrame) -> DataFrame:
+    """``(place, minute, before)``: how many ``events`` at its place are earlier than each of the ``moments``.
+
+    Both have ``place`` and ``minute``. Events are counted per minute and then
+    summed up within days and over days, so no window sorts more than the minutes
+    of a day or the days of a place.
+    """
+    day = F.floor(F.col("minute") / 1440).alias("day")
+    counts = (events.select("place", "minute", F.lit(1).alias("n")).unionByName(moments.select("place", "minute", F.lit(0).alias("n")))
+              .groupBy("place", day, "minute").agg(F.sum("n").alias("n")))
+    earlier = lambda *keys, by: Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    days = counts.groupBy("place", "day").agg(F.sum("n").alias("n")).select(
+        "place", "day", F.coalesce(F.sum("n").over(earlier("place", by="day")), F.lit(0)).alias("days_before"))
+    today = F.coalesce(F.sum("n").over(earlier("place", "day", by="minute")), F.lit(0))
+    return (counts.withColumn("today", today).join(days, ["place", "day"])
+            .select("place", "minute", (F.col("days_before") + F.col("today")).alias("before")))
+
+
+def missed_connections(flights: DataFrame, change_minutes: int = 30) -> DataFrame:
+    """``(file_name, line_no, dest, arr_delay, missed)``: the onward flights that each late flight's passengers miss.
+
+    These are the other flights from its destination that leave late enough to
+    be reached from a punctual arrival, but too early for the real one. Canceled
+    flights and those without a real date or scheduled departure don't count.
+    Flights are never joined to flights: what leaves within a span of time is the
+    difference of two running counts.
+    """
+    date = F.try_make_timestamp("date.year", "date.month", "date.dayOfMonth", F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    planned, due = _minutes("crsDepTime"), _minutes("crsArrTime")
+    flown = (flights.filter(~(F.col("canceled") > 0) & (F.col("date.year") > 0))
+             .select("file_name", "line_no", "origin", "dest", F.col("times.arrDelay").alias("arr_delay"), "diverted",
+                     (F.unix_date(date) * F.lit(1440).cast("long")).alias("midnight"), planned.alias("planned"), due.alias("due"),
+                     F.col("times.depDelay").cast("long").alias("dep_delay"))
+             .filter(F.col("midnight").isNotNull() & F.col("planned").isNotNull())
+             .withColumn("leaves", F.col("midnight") + F.col("planned") + F.col("dep_delay")))
+    reachable = F.col("midnight") + F.col("due") + F.when(F.col("due") < F.col("planned"), 1440).otherwise(0) + change_minutes
+    late = (flown.filter((F.col("arr_delay") > 0) & ~(F.col("diverted") > 0) & F.col("due").isNotNull())
+            .withColumn("start", reachable).withColumn("end", F.col("start") + F.col("arr_delay")))
+    spans = late.select(F.col("dest").alias("place"), F.explode(F.array("start", "end")).alias("minute"))
+    before = _earlier_counts(flown.select(F.col("origin").alias("place"), F.col("leaves").alias("minute")), spans)
+    at = lambda moment: before.select(F.col("place").alias("dest"), F.col("minute").alias(moment), F.col("before").alias(f"by_{moment}"))
+    itself = (F.col("origin") == F.col("dest")) & (F.col("leaves") >= F.col("start")) & (F.col("leaves") < F.col("end"))
+    return (late.join(at("start"), ["dest", "start"]).join(at("end"), ["dest", "end"])
+            .select("file_name", "line_no", "dest", "arr_delay",
+                    (F.col("by_end") - F.col("by_start") - itself.cast("int")).alias("missed")))

@@ -71,6 +71,23 @@ def with_previous(df: DataFrame, order: list, columns: list[str], name: str) ->
             .drop(_PART, _MONO, "__row", "__local", "__before"))
 
 
+def with_latest(df: DataFrame, order: list, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the last ``value`` that isn't NULL up to and with each row in ``order``.
+
+    As in :func:`with_previous`, a sorted partition takes what it lacks at its
+    start from a table with one row per partition.
+    """
+    ordered = _sorted_checkpoint(df, order).withColumn("__value", value)
+    last = ordered.groupBy(_PART).agg(F.max_by("__value", F.when(F.col("__value").isNotNull(), F.col(_MONO))).alias("__last"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    before = last.select(_PART, F.last("__last", ignorenulls=True).over(earlier).alias("__before"))
+    up_to = Window.partitionBy(_PART).orderBy(_MONO).rowsBetween(Window.unboundedPreceding, 0)
+    return (ordered.withColumn("__local", F.last("__value", ignorenulls=True).over(up_to))
+            .join(F.broadcast(before), _PART)
+            .withColumn(name, F.coalesce("__local", "__before"))
+            .drop(_PART, _MONO, "__value", "__local", "__before"))
+
+
 def with_following_tokens(df: DataFrame, order: list, tokens: str, n: int) -> DataFrame:
     """Add ``start``, the tokens before each row in ``order``, and ``following``, the next ``n`` tokens after it.
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import index_tokens, split_tokens, wildcard_phrase_regex, word_tokens
-from tessera.operators.ordering import top_k, with_following_tokens, with_row_number
+from tessera.functions.text import index_tokens, split_tokens, trim_control, wildcard_phrase_regex, word_tokens
+from tessera.operators.ordering import top_k, with_following_tokens, with_latest, with_row_number
 
 
 def tokens(lines: DataFrame, text: str = "line", lowercase: bool = True) -> DataFrame:
@@ -202,3 +202,22 @@ def ngram_counts(grams: DataFrame) -> DataFrame:
     counts = grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("n_seen"))
     return (with_row_number(counts, [F.col("n_seen").desc(), F.col("ngram").asc()])
             .select("rank", "ngram", "n_seen"))
+
+
+def speaker_words(lines: DataFrame) -> DataFrame:
+    """``(file_name, speaker, speeches, words)``: how often and how much each character of each play speaks.
+
+    A line of capitals with a full stop names who speaks the lines after it.
+    Stage directions (``[``) and headings (``ACT``) are spoken by nobody and end
+    no speech. Only word counts are sorted, not the lines.
+    """
+    line = trim_control(F.coalesce("line", F.lit("")))
+    spoken = lines.select("file_name", "line_no", line.alias("line")).filter(~F.col("line").rlike(r"^(\[|ACT )"))
+    name = F.when(F.col("line").rlike(r"^[A-Z]+( [A-Z]+)*\.\z"), F.rtrim("line", F.lit(".")))
+    counted = spoken.select("file_name", "line_no", name.alias("named"), F.size(word_tokens("line")).alias("n"))
+    speaking = F.when(F.col("named").isNotNull(), F.struct("file_name", F.col("named").alias("speaker")))
+    known = with_latest(counted, ["file_name", "line_no", "named", "n"], speaking, "now")
+    return (known.filter(F.col("now.file_name").eqNullSafe(F.col("file_name")) & F.col("now").isNotNull())
+            .groupBy("file_name", F.col("now.speaker").alias("speaker"))
+            .agg(F.count("named").alias("speeches"),
+                 F.coalesce(F.sum(F.when(F.col("named").isNull(), F.col("n"))), F.lit(0)).alias("words")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering as K
@@ -11,7 +11,7 @@ from tessera.session import new_work_dir
 from tessera.sources.bikes import FLAT_TRIP_SCHEMA, flatten_trips
 from tessera.sources.bikes import load_stations as parse_stations
 from tessera.sources.bikes import load_trips as parse_trips
-from tessera.sources.bikes import TRIP_COLUMNS, station_rejects, trip_candidates
+from tessera.sources.bikes import TRIP_COLUMNS, station_rejects, trip_candidates, trip_time
 from tessera.storage import data_files, materialize, read_pairs, read_table, write_pairs
 
 COORDS = ["latitude", "longitude"]
@@ -226,11 +226,15 @@ def resize_dataset(spark: SparkSession, base: str, n_files: int = 3, out: str |
     return spark.read.parquet(out).select("file_name", "line_no", "tripId", "tripDuration")
 
 
-def _time(parts: str) -> Column:
-    """A trip's date and time, or NULL if there is no such day or time of day."""
-    ymd = [F.col(f"{parts}.ymd.{p}") for p in ("year", "month", "day")]
-    hms = [F.col(f"{parts}.hms.{p}") for p in ("hour", "minute", "second")]
-    return F.when(hms[2] < 60, F.try_make_timestamp(*ymd, *hms))
+def _timed_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Trips with a real start and stop time, one row per trip id: the first by file and line."""
+    fields = {"trip_id": "tripId", "bike_id": "bikeId", "from_id": "fromStationId", "to_id": "toStationId"}
+    timed = (trips(spark, base)
+             .select("file_name", "line_no", *[F.col(c).alias(n) for n, c in fields.items()],
+                     trip_time("startTime").alias("begun"), trip_time("stopTime").alias("ended"))
+             .filter(F.col("begun").isNotNull() & F.col("ended").isNotNull()))
+    first = timed.groupBy("trip_id").agg(F.min(F.struct(*[c for c in timed.columns if c != "trip_id"])).alias("t"))
+    return first.select("trip_id", "t.*")
 
 
 def bike_moves(spark: SparkSession, base: str) -> DataFrame:
@@ -239,15 +243,37 @@ def bike_moves(spark: SparkSession, base: str) -> DataFrame:
     Trips without a real start or stop time are left out, and a trip stored
     repeatedly counts once.
     """
-    fields = {"trip_id": "tripId", "bike_id": "bikeId", "from_id": "fromStationId", "to_id": "toStationId"}
-    timed = (trips(spark, base)
-             .select("file_name", "line_no", *[F.col(c).alias(n) for n, c in fields.items()],
-                     _time("startTime").alias("begun"), _time("stopTime").alias("ended"))
-             .filter(F.col("begun").isNotNull() & F.col("ended").isNotNull()))
-    first = timed.groupBy("trip_id").agg(F.min(F.struct(*[c for c in timed.columns if c != "trip_id"])).alias("t"))
-    linked = with_previous(first.select("trip_id", "t.*"), ["bike_id", "begun", "trip_id"],
+    linked = with_previous(_timed_trips(spark, base), ["bike_id", "begun", "trip_id"],
                            ["bike_id", "to_id", "ended"], "before")
     return (linked.filter((F.col("before.bike_id") == F.col("bike_id")) & (F.col("before.to_id") != F.col("from_id")))
             .select("trip_id", "bike_id", F.col("before.to_id").alias("from_station_id"),
                     F.col("from_id").alias("to_station_id"), F.col("before.ended").alias("left_at"),
                     F.col("begun").alias("found_at")))
+
+
+def dock_needs(spark: SparkSession, base: str) -> DataFrame:
+    """How far each station's stock of bikes swings within a day, and whether its docks are too few for that.
+
+    The balance starts each day at 0, falls with every bike taken and rises with
+    every bike brought. Trips without a real start or stop time are left out, and
+    a trip stored repeatedly counts once.
+
+    Changes are summed per second first, so the running balance of a station and
+    day has at most 86,400 rows to sort, however many trips there are.
+    """
+    change = lambda station, at, taken, brought: F.struct(
+        F.col(station).alias("station_id"), F.col(at).alias("at"), F.lit(taken).alias("taken"), F.lit(brought).alias("brought"))
+    seconds = (_timed_trips(spark, base)
+               .select(F.inline(F.array(change("from_id", "begun", 1, 0), change("to_id", "ended", 0, 1))))
+               .groupBy("station_id", F.to_date("at").alias("day"), "at")
+               .agg(F.sum("taken").alias("taken"), F.sum("brought").alias("brought")))
+    so_far = Window.partitionBy("station_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    days = (seconds.withColumn("balance", F.sum(F.col("brought") - F.col("taken")).over(so_far))
+            .groupBy("station_id", "day")
+            .agg(F.sum("taken").alias("taken"), F.sum("brought").alias("brought"),
+                 F.least(F.min("balance"), F.lit(0)).alias("lowest"), F.greatest(F.max("balance"), F.lit(0)).alias("highest")))
+    docks = stations(spark, base).groupBy(F.col("id").alias("station_id")).agg(
+        F.min_by("capacity", "line_no").alias("capacity"))
+    return days.join(docks, "station_id", "left").select(
+        "station_id", "day", "taken", "brought", "lowest", "highest", "capacity",
+        (F.col("highest") - F.col("lowest") > F.col("capacity")).alias("short"))

@@ -155,14 +155,40 @@ def _moment(x: str) -> str:
     return f"CASE WHEN {second} < 60 AND {part[3]} < 24 THEN try_cast({text} AS TIMESTAMP) END"
 
 
-# Bikes found at another station than the one where their last trip ended.
-BIKE_MOVES = f"""WITH {TRIPS_CTE}, timed AS (
+# Trips with real times, the first row of each trip id.
+_TIMED_TRIPS = f"""{TRIPS_CTE}, timed AS (
   SELECT t.*, {_moment('p.c2')} AS begun, {_moment('p.c3')} AS ended
   FROM (SELECT DISTINCT * FROM trips) t JOIN (SELECT DISTINCT file_name, line_no, p FROM trip_parts) USING (file_name, line_no)
 ), once AS (
   SELECT DISTINCT ON (tripId) * FROM timed WHERE begun IS NOT NULL AND ended IS NOT NULL ORDER BY tripId, file_name, line_no
-), linked AS (
+)"""
+
+# Bikes found at another station than the one where their last trip ended.
+BIKE_MOVES = f"""WITH {_TIMED_TRIPS}, linked AS (
   SELECT *, lag(toStationId) OVER w AS was, lag(ended) OVER w AS left_at
   FROM once WINDOW w AS (PARTITION BY bikeId ORDER BY begun, tripId))
 SELECT tripId AS trip_id, bikeId AS bike_id, was AS from_station_id, fromStationId AS to_station_id, left_at, begun AS found_at
 FROM linked WHERE was <> fromStationId"""
+
+# Swings of each station's stock within a day: the balance after each change, over all changes up to its second.
+DOCK_NEEDS = f"""WITH {STATIONS_CTE}, {_TIMED_TRIPS}, changes AS (
+  SELECT fromStationId AS station_id, begun AS moment, -1 AS change FROM once
+  UNION ALL SELECT toStationId, ended, 1 FROM once
+), balances AS (
+  SELECT *, moment::DATE AS day, sum(change) OVER (PARTITION BY station_id, moment::DATE ORDER BY moment) AS balance FROM changes
+), days AS (
+  SELECT station_id, day, count(*) FILTER (WHERE change < 0) AS taken, count(*) FILTER (WHERE change > 0) AS brought,
+         least(min(balance), 0)::BIGINT AS lowest, greatest(max(balance), 0)::BIGINT AS highest
+  FROM balances GROUP BY ALL
+), docks AS (SELECT id AS station_id, arg_min(capacity, line_no) AS capacity FROM stations GROUP BY id)
+SELECT station_id, day, taken, brought, lowest, highest, capacity, highest - lowest > capacity AS short
+FROM days LEFT JOIN docks USING (station_id)"""
+
+# Bikes at each station, by the last trip of every bike.
+PARKED_BIKES = f"""WITH {TRIPS_CTE}, ended AS (
+  SELECT t.*, {_moment('p.c3')} AS moment
+  FROM (SELECT DISTINCT * FROM trips) t JOIN (SELECT DISTINCT file_name, line_no, p FROM trip_parts) USING (file_name, line_no)
+), last AS (
+  SELECT DISTINCT ON (bikeId) * FROM ended WHERE moment IS NOT NULL
+  ORDER BY bikeId, moment DESC, tripId DESC, file_name DESC, line_no DESC)
+SELECT toStationId AS station_id, count(*) AS bikes, max(moment) AS last_return FROM last GROUP BY toStationId"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import flights as FL
 from tessera.operators.graph import page_rank
 from tessera.operators.jsondata import rows_to_json as render_json
+from tessera.operators.lateness import departures, score_lateness, train_lateness
 from tessera.operators.sampling import sample_with_replacement
 from tessera.session import new_work_dir
 from tessera.sources import dimensions as D
@@ -244,3 +245,20 @@ def airport_pagerank(spark: SparkSession, base: str) -> DataFrame:
     names = airports(spark, base).groupBy(F.col("iata").alias("node")).agg(F.min_by("airport", "line_no").alias("airport"))
     return (page_rank(routes.checkpoint()).join(names, "node", "left")
             .select(F.col("node").alias("code"), "airport", "score"))
+
+
+def missed_connections(spark: SparkSession, base: str) -> DataFrame:
+    """For every late flight, the number of onward flights that its passengers miss at the destination."""
+    return FL.missed_connections(flights(spark, base))
+
+
+def late_arrival_risk(spark: SparkSession, base: str, last_year: int = 2008, out: str | None = None) -> DataFrame:
+    """Learn from the flights up to ``last_year`` how likely later ones are to arrive 15 or more minutes late.
+
+    The model is stored as ``model`` under ``out`` for flights to come. Canceled
+    and diverted flights are left out.
+    """
+    out = out or new_work_dir(spark, "lateness")
+    known = departures(flights(spark, base))
+    model = train_lateness(known.filter(F.col("year") <= last_year), f"{out}/model")
+    return score_lateness(model, known.filter(F.col("year") > last_year)).select("file_name", "line_no", "risk", "late")

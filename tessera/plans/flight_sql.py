@@ -204,3 +204,19 @@ per AS (SELECT carrier, count(*) AS flights, count(*) FILTER (WHERE canceled > 0
 names AS (SELECT code, arg_min(description, line_no) AS description FROM carriers GROUP BY code)
 SELECT per.carrier, names.description, per.flights, per.canceled, per.avg_arr_delay
 FROM per LEFT JOIN names ON per.carrier = names.code"""
+
+# Onward flights missed, by comparing every late flight with every flight from its destination.
+MISSED_CONNECTIONS = f"""WITH {FLIGHTS_CTE}, known AS (
+  SELECT *, row_number() OVER () AS id, times.crsDepTime AS dep, times.crsArrTime AS arr,
+         try_cast(printf('%04d-%02d-%02d', date.year, date.month, date.dayOfMonth) AS DATE) AS day
+  FROM flights WHERE canceled <= 0 AND date.year > 0
+), flown AS (
+  SELECT *, epoch(day) / 60 + dep // 100 * 60 + dep % 100 + times.depDelay AS leaves,
+         epoch(day) / 60 + arr // 100 * 60 + arr % 100 + CASE WHEN arr < dep THEN 1440 ELSE 0 END AS due
+  FROM known WHERE day IS NOT NULL AND dep BETWEEN 0 AND 2359 AND dep % 100 < 60
+)
+SELECT l.file_name, l.line_no, l.dest, l.times.arrDelay AS arr_delay, count(o.id) AS missed
+FROM flown l LEFT JOIN flown o ON o.origin = l.dest AND o.leaves >= l.due + 30
+  AND o.leaves < l.due + 30 + l.times.arrDelay AND o.id <> l.id
+WHERE l.times.arrDelay > 0 AND l.diverted <= 0 AND l.arr BETWEEN 0 AND 2359 AND l.arr % 100 < 60
+GROUP BY l.id, l.file_name, l.line_no, l.dest, l.times.arrDelay"""

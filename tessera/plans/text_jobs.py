@@ -13,6 +13,7 @@ from tessera.operators import index
 from tessera.operators import text as T
 from tessera.operators.bayes import NaiveBayes
 from tessera.operators.ordering import top_k
+from tessera.operators.topics import find_topics
 from tessera.session import new_work_dir
 from tessera.sources.mail import crawl, crawl_line, load_crawl_output as parse_crawl_lines, mail_corpus, read_mail_folder
 from tessera.storage import materialize, read_pairs, read_table, write_ordered_lines, write_pairs
@@ -128,6 +129,11 @@ def tokenize(spark: SparkSession, base: str, separator: str = "word", lower_case
     return toks.select("file_name", "line_no", (F.col("pos") + 1).alias("pos"), "word")
 
 
+def speaker_words(spark: SparkSession, base: str) -> DataFrame:
+    """How often and how much each character speaks in each play."""
+    return T.speaker_words(_plays(spark, base))
+
+
 # ---------------------------------------------------------------- mail
 
 def crawl_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -228,6 +234,11 @@ def spam_classifier(spark: SparkSession, base: str, out: str | None = None) -> D
             .withColumn("predicted", F.when(F.col("log_odds") > 0, "spam").otherwise("ham")))
 
 
+def mail_topics(spark: SparkSession, base: str, k: int = 10, out: str | None = None) -> DataFrame:
+    """Each crawled mail's share of ``k`` topics, with the topics' typical words; the model is stored under ``out``."""
+    return find_topics(_docs(spark, base), out or new_work_dir(spark, "mail-topics"), k)
+
+
 def top_words(spark: SparkSession, base: str, k: int = 100, min_length: int = 1) -> DataFrame:
     """The k most frequent mail tokens of at least a minimum length."""
     return T.top_words(_docs(spark, base), k, min_length)

@@ -165,3 +165,14 @@ SELECT CAST(row_number() OVER (ORDER BY doc_id, text) AS INTEGER) AS rank, doc_i
 FROM docs WHERE text <> '' ORDER BY doc_id, text LIMIT 10"""
 
 MAIL_FILES = "SELECT path, contents FROM mail_files"
+
+# Speeches and words per play and speaker; a line belongs to the last name at or before it.
+SPEAKER_WORDS = r"""
+WITH t AS (SELECT file_name, line_no, regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS line FROM play_lines),
+s AS (SELECT *, CASE WHEN regexp_full_match(line, '[A-Z]+( [A-Z]+)*\.') THEN line[:-2] END AS named
+      FROM t WHERE NOT starts_with(line, '[') AND NOT starts_with(line, 'ACT ')),
+k AS (SELECT *, last_value(named IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY line_no, named NULLS FIRST
+                                                    ROWS UNBOUNDED PRECEDING) AS speaker FROM s)
+SELECT file_name, speaker, count(named) AS speeches,
+       coalesce(sum(len(regexp_extract_all(lower(line), '[A-Za-z0-9_]+'))) FILTER (named IS NULL), 0)::BIGINT AS words
+FROM k WHERE speaker IS NOT NULL GROUP BY file_name, speaker"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import month_first_date, month_first_datetime, strict_double, strict_int
@@ -77,6 +77,13 @@ def load_trips(lines: DataFrame) -> DataFrame:
     return trip_candidates(lines).filter(F.col("reason").isNull()).select(*TRIP_COLUMNS)
 
 
+def trip_time(parts: str) -> Column:
+    """The date and time in column ``parts`` of a trip, or NULL if there is no such day or time of day."""
+    ymd = [F.col(f"{parts}.ymd.{p}") for p in ("year", "month", "day")]
+    hms = [F.col(f"{parts}.hms.{p}") for p in ("hour", "minute", "second")]
+    return F.when(hms[2] < 60, F.try_make_timestamp(*ymd, *hms))
+
+
 def trip_rejects(lines: DataFrame) -> DataFrame:
     """Non-header trip lines that do not load, with the reason."""
     c = trip_candidates(lines)

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tessera.operators.clustering import nearest_centre
 from tessera.operators.flights import delay_shares, delay_totals
+from tessera.sources.bikes import load_trips, trip_time
 from tessera.sources.edits import normalize_edits
 from tessera.sources.flights import FLIGHT_COLUMNS, classify_flight_lines, flight_columns, load_flights
 from tessera.sources.mail import crawl
 from tessera.sources.points import POINT_COLUMNS, parse_points, point_candidates
 from tessera.functions.text import index_tokens
-from tessera.storage import path_exists
-from tessera.streaming.runtime import read_batches, run, write_batch
+from tessera.storage import path_exists, subfolders
+from tessera.streaming.runtime import batch_path, read_batches, run, write_batch
 from tessera.streaming.windows import incremental_top_k_writer, read_ranked
 
 
@@ -156,6 +157,34 @@ def surges(counts: DataFrame, key: str, surge: int) -> DataFrame:
             .select("interval", key, "n", (F.col("seen") / passed).alias("baseline")))
 
 
+def parked_bikes_stream(lines: DataFrame, out: str, checkpoint: str, **run_args) -> DataFrame:
+    """``(station_id, bikes, last_return)``: how many bikes stand at each station, by the last trip of every bike.
+
+    The stream's state is each bike's last trip, so late and repeated trips change
+    nothing, and it grows with the bikes, not with the trips. Every micro-batch
+    writes the counts anew under its number; :func:`parked_bikes` reads the newest.
+    """
+    ended = load_trips(lines).withColumn("at", trip_time("stopTime")).filter(F.col("at").isNotNull())
+    last = ended.groupBy("bikeId").agg(
+        F.max(F.struct("at", "tripId", "file_name", "line_no", "toStationId")).alias("last"))
+
+    def handle(bikes: DataFrame, batch_id: int) -> None:
+        write_batch(bikes.groupBy(F.col("last.toStationId").alias("station_id")).agg(
+            F.count(F.lit(1)).alias("bikes"), F.max("last.at").alias("last_return")), out, batch_id)
+
+    run(last, handle, checkpoint, output_mode="complete", **run_args)
+    return parked_bikes(lines.sparkSession, out)
+
+
+def parked_bikes(spark: SparkSession, out: str) -> DataFrame:
+    """The counts after the last whole micro-batch of :func:`parked_bikes_stream`; none before the first."""
+    numbers = sorted((int(name.split("=")[1]) for name in subfolders(spark, out)), reverse=True)
+    newest = next((n for n in numbers if path_exists(spark, f"{batch_path(out, n)}/_SUCCESS")), None)
+    if newest is None:
+        return spark.createDataFrame([], "station_id int, bikes bigint, last_return timestamp")
+    return spark.read.parquet(batch_path(out, newest))
+
+
 def lines_stream(lines: DataFrame, out: str, checkpoint: str, **run_args) -> DataFrame:
     """Lines of landed text files as they are, with the micro-batch that brought them."""
     run(lines.select("value"), lambda batch, batch_id: write_batch(batch, out, batch_id), checkpoint, **run_args)

@@ -104,6 +104,9 @@ MORE = [
     (flight_jobs.carrier_delays, flight_sql.CARRIER_DELAYS, {}),
     (edit_jobs.hourly_edit_activity, edit_sql.HOURLY_EDIT_ACTIVITY, {}),
     (bike_jobs.bike_moves, bike_sql.BIKE_MOVES, {}),
+    (bike_jobs.dock_needs, bike_sql.DOCK_NEEDS, {}),
+    (flight_jobs.missed_connections, flight_sql.MISSED_CONNECTIONS, {}),
+    (text_jobs.speaker_words, text_sql.SPEAKER_WORDS, {}),
     (edit_jobs.edit_sessions, edit_sql.EDIT_SESSIONS, {}),
     (text_jobs.tokenize, text_sql.TOKENIZE, {}),
     (text_jobs.rank_mail, text_sql.RANK_MAIL, {}),

@@ -113,3 +113,29 @@ def test_timed_runs_end_and_resume(spark, tmp_path):
     assert timed() == 1
     land(feed, "b.parquet", flight_rows("b", [OTHER_MONTH]), FLIGHT_ARROW, 2_000)
     assert timed() == 2
+
+
+def trip_rows(name, trips):
+    """Lines of invented trips, given as (trip, bike, end station, end time)."""
+    lines = [f"{trip},6/1/2013 8:00,{end},{bike},60,1,A,{to},B,Subscriber,Male,1980" for trip, bike, to, end in trips]
+    return [{"file_name": name, "line_no": i + 1, "line": line} for i, line in enumerate(lines)]
+
+
+def test_bikes_stand_where_their_last_trip_ended(spark, tmp_path):
+    schema = pa.schema([("file_name", pa.string()), ("line_no", pa.int32()), ("line", pa.string())])
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+
+    def counts():
+        stream = watch_folder(spark, feed, "file_name string, line_no int, line string")
+        found = S.parked_bikes_stream(stream, out + "/counts", out + "/checkpoint")
+        return sorted((r.station_id, r.bikes, str(r.last_return)) for r in found.collect())
+
+    assert S.parked_bikes(spark, out + "/counts").collect() == []
+    first = [(1, 7, 20, "6/1/2013 9:00"), (2, 8, 20, "6/1/2013 9:30"), (3, 9, 30, "2/30/2013 9:00")]  # no 30 February
+    land(feed, "a.parquet", trip_rows("a", first), schema, 1_000)
+    assert counts() == [(20, 2, "2013-06-01 09:30:00")]
+    # Bike 8 moves on; a trip of bike 7 arrives too late to move it back; the first lines come again.
+    land(feed, "b.parquet", trip_rows("b", [(4, 8, 30, "6/1/2013 10:00"), (0, 7, 40, "6/1/2013 8:30")]), schema, 2_000)
+    land(feed, "c.parquet", trip_rows("a", first), schema, 3_000)
+    assert counts() == [(20, 1, "2013-06-01 09:00:00"), (30, 1, "2013-06-01 10:00:00")]
+    assert len(counts()) == 2  # nothing new
