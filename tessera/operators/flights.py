@@ -253,7 +253,8 @@ def missed_connections(flights: DataFrame, change_minutes: int = 30) -> DataFram
     be reached from a punctual arrival, but too early for the real one. Canceled
     flights and those without a real date or scheduled departure don't count.
     Flights are never joined to flights: what leaves within a span of time is the
-    difference of two running counts.
+    difference of two running counts. Flights and counts are used repeatedly and
+    computed once, as checkpoints.
     """
     date = F.try_make_timestamp("date.year", "date.month", "date.dayOfMonth", F.lit(0), F.lit(0), F.lit(0)).cast("date")
     planned, due = _minutes("crsDepTime"), _minutes("crsArrTime")
@@ -262,12 +263,12 @@ def missed_connections(flights: DataFrame, change_minutes: int = 30) -> DataFram
                      (F.unix_date(date) * F.lit(1440).cast("long")).alias("midnight"), planned.alias("planned"), due.alias("due"),
                      F.col("times.depDelay").cast("long").alias("dep_delay"))
              .filter(F.col("midnight").isNotNull() & F.col("planned").isNotNull())
-             .withColumn("leaves", F.col("midnight") + F.col("planned") + F.col("dep_delay")))
+             .withColumn("leaves", F.col("midnight") + F.col("planned") + F.col("dep_delay")).checkpoint())
     reachable = F.col("midnight") + F.col("due") + F.when(F.col("due") < F.col("planned"), 1440).otherwise(0) + change_minutes
     late = (flown.filter((F.col("arr_delay") > 0) & ~(F.col("diverted") > 0) & F.col("due").isNotNull())
             .withColumn("start", reachable).withColumn("end", F.col("start") + F.col("arr_delay")))
     spans = late.select(F.col("dest").alias("place"), F.explode(F.array("start", "end")).alias("minute"))
-    before = _earlier_counts(flown.select(F.col("origin").alias("place"), F.col("leaves").alias("minute")), spans)
+    before = _earlier_counts(flown.select(F.col("origin").alias("place"), F.col("leaves").alias("minute")), spans).checkpoint()
     at = lambda moment: before.select(F.col("place").alias("dest"), F.col("minute").alias(moment), F.col("before").alias(f"by_{moment}"))
     itself = (F.col("origin") == F.col("dest")) & (F.col("leaves") >= F.col("start")) & (F.col("leaves") < F.col("end"))
     return (late.join(at("start"), ["dest", "start"]).join(at("end"), ["dest", "end"])
