@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tessera.llm import (automaton, bins, exact, language, licenses, mixing, packing, quality, repeats, secret_scan,
                          simhash, toxicity)
 from tests.llm import brute
-from tests.llm.conftest import ODD, TEXTS
+from tests.llm.conftest import ODD, PASSAGE, TEXTS
 
 OPERATORS = {
     "mix": mixing.mix, "judge": quality.judge, "licenses": licenses.scan, "exact": exact.mark_duplicates,
@@ -185,12 +185,23 @@ def test_repeats_match_brute_force(odd):
         assert {i: (*x[:3], hashlib.sha256(x[3]).hexdigest()) for i, x in got.items()} == expected
 
 
-def test_crowded_passages_are_compared_by_window(odd, monkeypatch):
-    monkeypatch.setattr(repeats, "CROWD", 1)
+@pytest.mark.parametrize("limit", ["CROWD", "CROWD_IN_TASK"])
+def test_crowded_passages_are_compared_by_window(odd, monkeypatch, limit):
+    monkeypatch.setattr(repeats, limit, 0)
     got = {r.doc_id: r.n_removed for r in repeats.remove_repeats(odd).collect()}
     assert got == {i: x[1] for i, x in brute.repeats([(i, t) for i, t, *_ in ODD]).items()}
 
 
+def test_a_passage_in_every_document_sends_few_rows_to_one_task(spark):
+    texts = [(i, f"{i * 7919} opens number {i}, {PASSAGE[:150]} and {i * 104729} closes it") for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3).cache()
+    placed = docs.selectExpr("doc_id AS doc", "xxhash64(text) AS text_key", "text")
+    largest = repeats._leaders(placed, 100).groupBy("cell").count().agg({"count": "max"}).first()[0]
+    assert largest <= 3 * (repeats.CROWD_IN_TASK + 2)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans)) for r in repeats.remove_repeats(docs).collect()}
+    assert got == {i: x[:3] for i, x in brute.repeats(texts).items()}
+
+
 def test_packing_round_trip(odd):
     rows = packing.pack_documents(odd).collect()
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
