@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tessera.sources.flights import LINES_SCHEMA
+from tessera.storage import subfolders
 from tessera.streaming import jobs as S
 from tessera.streaming.runtime import watch_folder
+from tessera.streaming.windows import incremental_top_k_writer, read_ranked
 
 DELAYED = "2008,3,4,2,935,900,1150,1110,UA,17,N100,135,100,110,40,35,AAP,SAP,800,10,15,0,,0,10,0,0,0,0"
 PLAIN = "2008,3,5,3,NA,900,NA,1110,UA,17,N100,NA,100,NA,NA,NA,AAP,SAP,800,NA,NA,1,B,0,NA,NA,NA,NA,NA"
@@ -139,3 +141,14 @@ def test_bikes_stand_where_their_last_trip_ended(spark, tmp_path):
     land(feed, "c.parquet", trip_rows("a", first), schema, 3_000)
     assert counts() == [(20, 1, "2013-06-01 09:00:00"), (30, 1, "2013-06-01 10:00:00")]
     assert len(counts()) == 2  # nothing new
+
+
+
+def test_batches_only_count_and_reading_ranks(spark, tmp_path):
+    """Made-up routes; the second batch is late and changes a window that the first one filled."""
+    handle = incremental_top_k_writer(str(tmp_path), "at", ["route"], "10 seconds", "10 seconds", 1)
+    noon = dt.datetime(2024, 1, 1, 12)
+    for i, routes in enumerate((["a", "a", "b"], ["b", "b"])):
+        handle(spark.createDataFrame([(noon, r) for r in routes], "at timestamp, route string"), i)
+        assert subfolders(spark, str(tmp_path)) == ["counts", "settings"]
+        assert [(r.route, r.n) for r in read_ranked(spark, str(tmp_path), ["route"]).collect()] == [[("a", 2)], [("b", 3)]][i]
