@@ -12,7 +12,7 @@ import pytest
 from tessera.sources.flights import LINES_SCHEMA
 from tessera.storage import subfolders
 from tessera.streaming import jobs as S
-from tessera.streaming.runtime import watch_folder
+from tessera.streaming.runtime import run, watch_folder
 from tessera.streaming.windows import incremental_top_k_writer, read_ranked
 
 DELAYED = "2008,3,4,2,935,900,1150,1110,UA,17,N100,135,100,110,40,35,AAP,SAP,800,10,15,0,,0,10,0,0,0,0"
@@ -143,6 +143,18 @@ def test_bikes_stand_where_their_last_trip_ended(spark, tmp_path):
     assert len(counts()) == 2  # nothing new
 
 
+def test_small_batches_shuffle_into_few_partitions(spark, tmp_path):
+    feed, setting = str(tmp_path / "feed"), "spark.sql.shuffle.partitions"
+    land(feed, "a.parquet", flight_rows("a", [DELAYED]), FLIGHT_ARROW, 1_000)
+    usual, seen = spark.conf.get(setting), []
+    spark.conf.set(setting, "500")
+    try:
+        run(watch_folder(spark, feed, LINES_SCHEMA), lambda batch, _: seen.append(int(batch.sparkSession.conf.get(setting))),
+            str(tmp_path / "checkpoint"))
+        assert seen == [min(500, spark.sparkContext.defaultParallelism)] and spark.conf.get(setting) == "500"
+    finally:
+        spark.conf.set(setting, usual)
+
 
 def test_batches_only_count_and_reading_ranks(spark, tmp_path):
     """Made-up routes; the second batch is late and changes a window that the first one filled."""
