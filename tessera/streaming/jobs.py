@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -240,6 +241,9 @@ def initial_centres(k: int = 10, weight: float = 10.0) -> list[tuple[int, float,
     return [(i, 10.0 * i - 45.0, 0.0, weight) for i in range(k)]
 
 
+_STATE = pa.schema([("cluster", pa.int32()), ("x", pa.float64()), ("y", pa.float64()), ("weight", pa.float64())])
+
+
 def _load_state(spark: SparkSession, state: str, batch_id: int, start) -> list[tuple[int, float, float, float]]:
     if batch_id == 0:
         return list(start)
@@ -277,9 +281,10 @@ def kmeans_stream(points: DataFrame, state: str, checkpoint: str, start=None, de
     """
     start = start or initial_centres()
     spark = points.sparkSession
+    known = {}  # the state after the last batch of this run
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = _load_state(spark, state, batch_id, start)
+        current = known.get(batch_id - 1) or _load_state(spark, state, batch_id, start)
         near = nearest_centre(F.col("x"), F.col("y"), [(x, y) for _, x, y, _ in current])
         kept = parse_points(batch).filter(~F.col("test"))
         sums = {r["cluster"]: r for r in kept.groupBy(near["id"].alias("cluster")).agg(
@@ -294,8 +299,10 @@ def kmeans_stream(points: DataFrame, state: str, checkpoint: str, start=None, de
             updated.append((cluster, float(x), float(y), float(old)))
         if fade < 1:
             updated = revive_dying(updated)
-        table = spark.createDataFrame(updated, "cluster int, x double, y double, weight double")
-        table.coalesce(1).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        table = pa.Table.from_pylist([dict(zip(_STATE.names, row)) for row in updated], schema=_STATE)
+        write_batch(spark.createDataFrame(table).coalesce(1), state, batch_id)
+        known.clear()
+        known[batch_id] = updated
 
     run(points, handle, checkpoint, **run_args)
     stored = read_batches(spark, state)

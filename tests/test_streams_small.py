@@ -164,3 +164,16 @@ def test_batches_only_count_and_reading_ranks(spark, tmp_path):
         handle(spark.createDataFrame([(noon, r) for r in routes], "at timestamp, route string"), i)
         assert subfolders(spark, str(tmp_path)) == ["counts", "settings"]
         assert [(r.route, r.n) for r in read_ranked(spark, str(tmp_path), ["route"]).collect()] == [[("a", 2)], [("b", 3)]][i]
+
+
+def test_centres_are_read_back_only_after_a_restart(spark, tmp_path, monkeypatch):
+    """Invented points in three batches, the last of them after a restart."""
+    feed, read, load = str(tmp_path / "points"), [], S._load_state
+    monkeypatch.setattr(S, "_load_state", lambda spark, state, batch_id, start: read.append(batch_id) or load(spark, state, batch_id, start))
+    schema = pa.schema([("file_name", pa.string()), ("line_no", pa.int32()), ("line", pa.string())])
+    point = lambda b: land(feed, f"b{b}.parquet", [{"file_name": f"points/training/b{b}", "line_no": 1, "line": "[-45.0,0.0]"}], schema, 1_000 * (b + 1))
+    centres = lambda: S.kmeans_stream(watch_folder(spark, feed, "file_name string, line_no int, line string"), f"{tmp_path}/s", f"{tmp_path}/c")
+    point(0), point(1)
+    centres()
+    point(2)
+    assert centres().filter("cluster = 0").first()["weight"] == 13 and read == [0, 2]
