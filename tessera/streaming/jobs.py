@@ -5,6 +5,11 @@ Each job takes a streaming DataFrame of raw rows (from
 :func:`tessera.streaming.runtime.watch_folder` or any other source), an
 output folder and a checkpoint folder, runs the query, and returns a batch
 DataFrame over what it wrote.
+
+Rows are parsed in the stream's own plan, which is built once: building a
+parser's hundreds of column expressions anew takes a good part of a
+micro-batch. The stream selects what the handler needs, since Spark computes
+every column that it hands over.
 """
 
 from __future__ import annotations
@@ -66,12 +71,10 @@ def flights_with_planes_stream(lines: DataFrame, planes: DataFrame, out: str, ch
         (planes.select("tailNum", "kind", "year").repartition(buckets, "tailNum").write.mode("overwrite")
          .bucketBy(buckets, "tailNum").option("path", folder).saveAsTable(name))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        flights = load_flights(batch).filter(F.col("tailNum").startswith("N")).select("file_name", "line_no", "tailNum")
-        write_batch(flights.join(batch.sparkSession.table(name).hint("shuffle_hash"), "tailNum"), f"{out}/joined", batch_id)
-
+    flights = load_flights(lines).filter(F.col("tailNum").startswith("N")).select("file_name", "line_no", "tailNum")
+    joined = flights.join(spark.table(name).hint("shuffle_hash"), "tailNum")
     try:
-        run(lines, handle, checkpoint, **run_args)
+        run(joined, lambda batch, batch_id: write_batch(batch, f"{out}/joined", batch_id), checkpoint, **run_args)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")  # the files stay
     return read_batches(spark, f"{out}/joined").select("file_name", "line_no", "tailNum", "kind", "year")
