@@ -170,8 +170,8 @@ def departures_to_prefix(flights: DataFrame, airports: DataFrame, prefix: str =
     return _joined_count(to_prefix, airports, "origin").select(F.col("n").cast("long").alias("n"))
 
 
-def delay_totals(flights: DataFrame, keys: list) -> DataFrame:
-    """Scheduled minutes of all flights and the four cause minutes of delayed flights per key.
+def total_columns() -> list[Column]:
+    """Aggregates: scheduled minutes of all flights, and the four cause minutes and number of delayed flights.
 
     A flight is delayed when its carrier, weather, NAS or late-aircraft delay
     is positive; its sums then include any -1 in the other causes.
@@ -182,20 +182,23 @@ def delay_totals(flights: DataFrame, keys: list) -> DataFrame:
     delayed = (F.col("carrierDelay") > 0) | (F.col("weatherDelay") > 0) | (F.col("nasDelay") > 0) | (
         F.col("lateAircraftDelay") > 0)
     sums = [F.coalesce(F.sum(F.when(delayed, F.col(src))), F.lit(0)).cast("long").alias(name) for name, src in causes]
-    return flights.groupBy(*keys).agg(F.sum("times.crsElapsedTime").cast("long").alias("elapsed"), *sums,
-                                      F.count_if(delayed).alias("delayed_flights"))
+    return [F.sum("times.crsElapsedTime").cast("long").alias("elapsed"), *sums, F.count_if(delayed).alias("delayed_flights")]
 
 
-def delay_shares(totals: DataFrame, keys: list) -> DataFrame:
-    """Each cause as 100 * minutes / scheduled minutes; NULL when scheduled minutes are 0.
+def delay_totals(flights: DataFrame, keys: list) -> DataFrame:
+    """The delay sums of :func:`total_columns` per key."""
+    return flights.groupBy(*keys).agg(*total_columns())
 
-    Keys without a delayed flight are left out.
-    """
-    def share(c):
-        return F.try_divide(F.col(c) * F.lit(100.0), F.col("elapsed").cast("double")).cast("double")
-    return totals.filter(F.col("delayed_flights") > 0).select(
-        *keys, share("carrier").alias("carrier_pct"), share("weather").alias("weather_pct"),
-        share("nas").alias("nas_pct"), share("late_aircraft").alias("late_aircraft_pct"))
+
+def share_columns() -> list[Column]:
+    """Each cause of :func:`total_columns` as 100 * minutes / scheduled minutes; NULL when scheduled minutes are 0."""
+    return [F.try_divide(F.col(c) * F.lit(100.0), F.col("elapsed").cast("double")).cast("double").alias(f"{c}_pct")
+            for c in ("carrier", "weather", "nas", "late_aircraft")]
+
+
+def delay_shares(totals: DataFrame, keys: list) -> DataFrame:
+    """The shares of :func:`share_columns`; keys without a delayed flight are left out."""
+    return totals.filter(F.col("delayed_flights") > 0).select(*keys, *share_columns())
 
 
 def monthly_delay_shares(flights: DataFrame) -> DataFrame:

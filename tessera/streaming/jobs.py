@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.clustering import nearest_centre
-from tessera.operators.flights import delay_shares, delay_totals
+from tessera.operators.flights import share_columns, total_columns
 from tessera.sources.bikes import load_trips, trip_time
 from tessera.sources.edits import normalize_edits
 from tessera.sources.flights import FLIGHT_COLUMNS, classify_flight_lines, flight_columns, load_flights
@@ -33,6 +33,11 @@ from tessera.streaming.runtime import batch_path, read_batches, run, write_batch
 from tessera.streaming.windows import incremental_top_k_writer, read_ranked
 
 
+def _dealt(lines: DataFrame) -> DataFrame:
+    """Lines dealt to all cores; a landed file is often one row group, which a single task would parse alone."""
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_no")
+
+
 def ingest_flights(lines: DataFrame, table: str, quarantine: str, checkpoint: str, **run_args) -> DataFrame:
     """Append typed flights to ``table`` and rejected lines to ``quarantine``, one folder per batch.
 
@@ -80,8 +85,11 @@ def flights_with_planes_stream(lines: DataFrame, planes: DataFrame, out: str, ch
     return read_batches(spark, f"{out}/joined").select("file_name", "line_no", "tailNum", "kind", "year")
 
 
-def _month_keys():
-    return [F.col("date.year").alias("year"), F.col("date.month").alias("month")]
+def _monthly_delays(lines: DataFrame) -> DataFrame:
+    """Month, scheduled minutes and delay causes of each flight."""
+    return load_flights(_dealt(lines)).select(
+        "date.year", "date.month", F.struct("times.crsElapsedTime").alias("times"),
+        "carrierDelay", "weatherDelay", "nasDelay", "lateAircraftDelay")
 
 
 _TOTAL_COLUMNS = ["batch_id", "year", "month", "elapsed", "carrier", "weather", "nas", "late_aircraft"]
@@ -89,20 +97,24 @@ _TOTAL_COLUMNS = ["batch_id", "year", "month", "elapsed", "carrier", "weather",
 
 def delay_totals_stream(lines: DataFrame, out: str, checkpoint: str, **run_args) -> DataFrame:
     """Per micro-batch and (year, month): scheduled minutes and the four delay-cause sums."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        totals = delay_totals(load_flights(batch), _month_keys())
-        write_batch(totals, out, batch_id)
+    sums = total_columns()
 
-    run(lines, handle, checkpoint, **run_args)
+    def handle(flights: DataFrame, batch_id: int) -> None:
+        write_batch(flights.groupBy("year", "month").agg(*sums), out, batch_id)
+
+    run(_monthly_delays(lines), handle, checkpoint, **run_args)
     return read_batches(lines.sparkSession, out).select(*_TOTAL_COLUMNS, "delayed_flights")
 
 
 def delay_shares_stream(lines: DataFrame, out: str, checkpoint: str, **run_args) -> DataFrame:
     """Per micro-batch and (year, month) with a delayed flight: each cause as a share of scheduled minutes."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(delay_shares(delay_totals(load_flights(batch), _month_keys()), ["year", "month"]), out, batch_id)
+    sums, shares = total_columns(), share_columns()
 
-    run(lines, handle, checkpoint, **run_args)
+    def handle(flights: DataFrame, batch_id: int) -> None:
+        totals = flights.groupBy("year", "month").agg(*sums)
+        write_batch(totals.filter("delayed_flights > 0").select("year", "month", *shares), out, batch_id)
+
+    run(_monthly_delays(lines), handle, checkpoint, **run_args)
     return read_batches(lines.sparkSession, out).select(
         "batch_id", "year", "month", "carrier_pct", "weather_pct", "nas_pct", "late_aircraft_pct")
 
