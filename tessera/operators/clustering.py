@@ -47,8 +47,9 @@ def scale_features(df: DataFrame, cols: list[str], out: list[str]) -> DataFrame:
 
 
 def _centre_array(centres: list[tuple[float, float]]):
-    return F.array(*[F.struct(F.lit(i).alias("id"), F.lit(float(x)).alias("cx"), F.lit(float(y)).alias("cy"))
-                     for i, (x, y) in enumerate(centres)])
+    # One SQL text: a stream builds this anew in every micro-batch, and single literals took longer than the points.
+    rows = [f"struct({i} AS id, double('{float(x)!r}') AS cx, double('{float(y)!r}') AS cy)" for i, (x, y) in enumerate(centres)]
+    return F.expr(f"array({', '.join(rows)})")
 
 
 def nearest_centre(x, y, centres: list[tuple[float, float]]):

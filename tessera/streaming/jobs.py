@@ -332,13 +332,13 @@ def cluster_members_stream(points: DataFrame, centres: list[tuple[float, float]]
     Points are first counted per (cluster, label), so each list is built
     from at most one entry per label.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        test = parse_points(batch).filter(F.col("test"))
-        near = nearest_centre(F.col("x"), F.col("y"), centres)
+    near = nearest_centre(F.col("x"), F.col("y"), centres)
+
+    def handle(test: DataFrame, batch_id: int) -> None:
         per_label = test.groupBy(near["id"].alias("cluster"), "label_id").agg(F.count(F.lit(1)).alias("c"))
         lists = per_label.groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("label_id", "c"))).alias("e"))
         labels = F.flatten(F.transform("e", lambda e: F.array_repeat(e["label_id"], e["c"].cast("int"))))
         write_batch(lists.select(F.col("cluster").cast("int"), labels.alias("label_ids")), out, batch_id)
 
-    run(points, handle, checkpoint, **run_args)
+    run(parse_points(points).filter(F.col("test")).select("label_id", "x", "y"), handle, checkpoint, **run_args)
     return read_batches(points.sparkSession, out).select("batch_id", "cluster", "label_ids")
