@@ -301,8 +301,7 @@ def kmeans_stream(points: DataFrame, state: str, checkpoint: str, start=None, de
     def handle(batch: DataFrame, batch_id: int) -> None:
         current = known.get(batch_id - 1) or _load_state(spark, state, batch_id, start)
         near = nearest_centre(F.col("x"), F.col("y"), [(x, y) for _, x, y, _ in current])
-        kept = parse_points(batch).filter(~F.col("test"))
-        sums = {r["cluster"]: r for r in kept.groupBy(near["id"].alias("cluster")).agg(
+        sums = {r["cluster"]: r for r in batch.groupBy(near["id"].alias("cluster")).agg(
             F.count(F.lit(1)).alias("m"), F.sum("x").alias("sx"), F.sum("y").alias("sy")).collect()}
         fade = decay * (0.5 ** (sum(s["m"] for s in sums.values()) / half_life) if half_life else 1.0)
         updated = []
@@ -319,7 +318,7 @@ def kmeans_stream(points: DataFrame, state: str, checkpoint: str, start=None, de
         known.clear()
         known[batch_id] = updated
 
-    run(points, handle, checkpoint, **run_args)
+    run(parse_points(points).filter(~F.col("test")).select("x", "y"), handle, checkpoint, **run_args)
     stored = read_batches(spark, state)
     last = stored.agg(F.max("batch_id")).first()[0]
     return stored.filter(F.col("batch_id") == last).select("cluster", "x", "y", "weight")
