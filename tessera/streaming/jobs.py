@@ -43,17 +43,19 @@ def ingest_flights(lines: DataFrame, table: str, quarantine: str, checkpoint: st
 
     Each batch is classified once and cached for its two writes.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_flight_lines(batch).persist()
+    columns = flight_columns()
+
+    def handle(classified: DataFrame, batch_id: int) -> None:
+        classified.persist()
         try:
-            write_batch(classified.filter(F.col("status") == "ok").select(*flight_columns()), table, batch_id)
+            write_batch(classified.filter(F.col("status") == "ok").select(*columns), table, batch_id)
             write_batch(classified.filter(F.col("status").isin("short", "empty_last"))
                         .select("file_name", "line_no", "line", F.col("status").alias("reason")),
                         quarantine, batch_id)
         finally:
             classified.unpersist()
 
-    run(lines, handle, checkpoint, **run_args)
+    run(classify_flight_lines(_dealt(lines)), handle, checkpoint, **run_args)
     return read_batches(lines.sparkSession, table).select(*FLIGHT_COLUMNS)
 
 

@@ -177,3 +177,44 @@ def test_centres_are_read_back_only_after_a_restart(spark, tmp_path, monkeypatch
     centres()
     point(2)
     assert centres().filter("cluster = 0").first()["weight"] == 13 and read == [0, 2]
+
+
+POINT_ARROW = pa.schema([("file_name", pa.string()), ("line_no", pa.int32()), ("line", pa.string())])
+
+
+def counted_calls(monkeypatch, name):
+    calls, usual = [], getattr(S, name)
+    monkeypatch.setattr(S, name, lambda *args, **kwargs: calls.append(1) or usual(*args, **kwargs))
+    return calls
+
+
+@pytest.mark.parametrize("job, parser", [("join", "load_flights"), ("shares", "load_flights"), ("ingest", "classify_flight_lines")])
+def test_flight_parsers_are_built_once_for_all_batches(spark, tmp_path, monkeypatch, job, parser):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for i in range(3):
+        land(feed, f"{i}.parquet", flight_rows(f"f{i}", [DELAYED]), FLIGHT_ARROW, 1_000 + i)
+    calls, lines = counted_calls(monkeypatch, parser), watch_folder(spark, feed, LINES_SCHEMA)
+    if job == "join":
+        planes = spark.createDataFrame([("N100", "Balloon", 1999)], "tailNum string, kind string, year int")
+        got = S.flights_with_planes_stream(lines, planes, out, out + "/c", 2)
+    elif job == "shares":
+        got = S.delay_shares_stream(lines, out + "/o", out + "/c")
+    else:
+        got = S.ingest_flights(lines, out + "/t", out + "/q", out + "/c")
+    assert got.count() == 3 and len(calls) == 1
+
+
+@pytest.mark.parametrize("kind", ["training", "test"])
+def test_point_parsers_are_built_once_for_all_batches(spark, tmp_path, monkeypatch, kind):
+    feed, out = str(tmp_path / "points"), str(tmp_path / "out")
+    line = "[-45.0,0.0]" if kind == "training" else "(AL,[-45.0,0.0])"
+    for i in range(3):
+        land(feed, f"{i}.parquet", [{"file_name": f"points/{kind}/{i}", "line_no": 1, "line": line}], POINT_ARROW, 1_000 + i)
+    calls, lines = counted_calls(monkeypatch, "parse_points"), watch_folder(spark, feed, "file_name string, line_no int, line string")
+    if kind == "training":
+        rows = S.kmeans_stream(lines, out + "/s", out + "/c", half_life=100).orderBy("cluster").collect()
+        assert rows[0]["weight"] > rows[1]["weight"]
+    else:
+        rows = S.cluster_members_stream(lines, [(-45.0, 0.0), (45.0, 0.0)], out + "/m", out + "/c").collect()
+        assert sorted(tuple(r) for r in rows) == [(b, 0, [1]) for b in range(3)]
+    assert len(calls) == 1
