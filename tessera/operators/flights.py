missed_connections: shuffle each late flight once

Symptom: missed_connections wrote 162 MB of shuffle for 48 MB of flight lines, three times what it reads.
Evidence: late flights crossed two shuffles whole, to look up the running count at the start and at the end of their span, and the table of counts was shuffled for both joins.
Fix: only ids go through the count, two rows per late flight; their difference is joined to the flights once. Each day starts from the total of earlier days, which saves a join and a checkpoint.
Effect: at 1 GB of input CPU 928 -> 698 s, shuffle 1.63 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 4196 -> 3233 s, shuffle 8.86 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 73 -> 79 s, peak JVM execution memory of a task 570 -> 671 MB; with hot keys, at 1 GB of input CPU 873 -> 677 s, shuffle 1.62 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 39 -> 37 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -232,21 +232,22 @@ def _minutes(clock: str) -> Column:
 
 
 def _earlier_counts(events: DataFrame, moments: DataFrame) -> DataFrame:
-    """``(place, minute, before)``: how many ``events`` at its place are earlier than each of the ``moments``.
+    """``moments`` with ``before``: how many ``events`` at the same place are earlier than each of them.
 
-    Both have ``place`` and ``minute``. Events are counted per minute and then
-    summed up within days and over days, so no window sorts more than the minutes
+    Both have ``place`` and ``minute``; rows without either are left out. All rows
+    of a place's day meet once and are counted in order of time. Each day starts
+    from the total of the days before it, so no window sorts more than the rows
     of a day or the days of a place.
     """
-    day = F.floor(F.col("minute") / 1440).alias("day")
-    counts = (events.select("place", "minute", F.lit(1).alias("n")).unionByName(moments.select("place", "minute", F.lit(0).alias("n")))
-              .groupBy("place", day, "minute").agg(F.sum("n").alias("n")))
-    earlier = lambda *keys, by: Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
-    days = counts.groupBy("place", "day").agg(F.sum("n").alias("n")).select(
-        "place", "day", F.coalesce(F.sum("n").over(earlier("place", by="day")), F.lit(0)).alias("days_before"))
-    today = F.coalesce(F.sum("n").over(earlier("place", "day", by="minute")), F.lit(0))
-    return (counts.withColumn("today", today).join(days, ["place", "day"])
-            .select("place", "minute", (F.col("days_before") + F.col("today")).alias("before")))
+    rows = (events.select("place", "minute", F.lit(1).alias("n")).unionByName(moments.withColumn("n", F.lit(0)), allowMissingColumns=True)
+            .dropna(subset=["place", "minute"]).withColumn("day", F.floor(F.col("minute") / 1440)))
+    earlier = lambda *keys, by: F.sum("n").over(Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1))
+    days_before = (rows.groupBy("place", "day").agg(F.sum("n").alias("n"))
+                   .select("place", "day", earlier("place", by=["day"]).alias("n")).filter(F.col("n") > 0))
+    # Without a minute, the total of earlier days sorts first; moments (n = 0) sort before the events of their minute.
+    return (rows.unionByName(days_before, allowMissingColumns=True)
+            .withColumn("before", F.coalesce(earlier("place", "day", by=["minute", "n"]), F.lit(0)))
+            .filter(F.col("n") == 0).select(*moments.columns, "before"))
 
 
 def missed_connections(flights: DataFrame, change_minutes: int = 30) -> DataFrame:
@@ -256,8 +257,8 @@ def missed_connections(flights: DataFrame, change_minutes: int = 30) -> DataFram
     be reached from a punctual arrival, but too early for the real one. Canceled
     flights and those without a real date or scheduled departure don't count.
     Flights are never joined to flights: what leaves within a span of time is the
-    difference of two running counts. Flights and counts are used repeatedly and
-    computed once, as checkpoints.
+    difference of the running counts at its end and at its start. Only ids go
+    through the counting. Flights are used repeatedly and parsed once, as a checkpoint.
     """
     date = F.try_make_timestamp("date.year", "date.month", "date.dayOfMonth", F.lit(0), F.lit(0), F.lit(0)).cast("date")
     planned, due = _minutes("crsDepTime"), _minutes("crsArrTime")
@@ -266,14 +267,16 @@ def missed_connections(flights: DataFrame, change_minutes: int = 30) -> DataFram
                      (F.unix_date(date) * F.lit(1440).cast("long")).alias("midnight"), planned.alias("planned"), due.alias("due"),
                      F.col("times.depDelay").cast("long").alias("dep_delay"))
              .filter(F.col("midnight").isNotNull() & F.col("planned").isNotNull())
-             .withColumn("leaves", F.col("midnight") + F.col("planned") + F.col("dep_delay")).checkpoint())
+             .withColumn("leaves", F.col("midnight") + F.col("planned") + F.col("dep_delay"))
+             .withColumn("id", F.monotonically_increasing_id()).checkpoint())  # a repeated line is a flight of its own
     reachable = F.col("midnight") + F.col("due") + F.when(F.col("due") < F.col("planned"), 1440).otherwise(0) + change_minutes
-    late = (flown.filter((F.col("arr_delay") > 0) & ~(F.col("diverted") > 0) & F.col("due").isNotNull())
-            .withColumn("start", reachable).withColumn("end", F.col("start") + F.col("arr_delay")))
-    spans = late.select(F.col("dest").alias("place"), F.explode(F.array("start", "end")).alias("minute"))
-    before = _earlier_counts(flown.select(F.col("origin").alias("place"), F.col("leaves").alias("minute")), spans).checkpoint()
-    at = lambda moment: before.select(F.col("place").alias("dest"), F.col("minute").alias(moment), F.col("before").alias(f"by_{moment}"))
     itself = (F.col("origin") == F.col("dest")) & (F.col("leaves") >= F.col("start")) & (F.col("leaves") < F.col("end"))
-    return (late.join(at("start"), ["dest", "start"]).join(at("end"), ["dest", "end"])
-            .select("file_name", "line_no", "dest", "arr_delay",
-                    (F.col("by_end") - F.col("by_start") - itself.cast("int")).alias("missed")))
+    late = (flown.filter((F.col("arr_delay") > 0) & ~(F.col("diverted") > 0) & F.col("due").isNotNull())
+            .withColumn("start", reachable).withColumn("end", F.col("start") + F.col("arr_delay"))
+            .withColumn("itself", itself.cast("int")))
+    spans = late.select("id", F.col("dest").alias("place"), F.explode(F.array("start", "end")).alias("minute"))
+    counts = _earlier_counts(flown.select(F.col("origin").alias("place"), F.col("leaves").alias("minute")), spans)
+    # The two counts of a flight meet in order of id, which the join needs anyway; no task holds a table of ids.
+    between = counts.select("id", (F.lead("before").over(Window.partitionBy("id").orderBy("before")) - F.col("before")).alias("between")).dropna()
+    return (late.select("id", "file_name", "line_no", "dest", "arr_delay", "itself").join(between, "id")
+            .select("file_name", "line_no", "dest", "arr_delay", (F.col("between") - F.col("itself")).alias("missed")))

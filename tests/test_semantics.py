@@ -481,3 +481,51 @@ def test_external_table_counts_blank_books_and_leaves_the_files(spark, tmp_path)
     before = {r[0] for r in spark.sql("SHOW DATABASES").collect()}
     assert {tuple(r) for r in external_table_verses(spark, str(tmp_path)).collect()} == {("Gen", 2), ("   ", 1)}
     assert file.exists() and {r[0] for r in spark.sql("SHOW DATABASES").collect()} == before
+
+
+FLOWN = ("file_name string, line_no int, date struct<year:int,month:int,dayOfMonth:int>, times struct<crsDepTime:int,crsArrTime:int,arrDelay:int,"
+         "depDelay:int>, origin string, dest string, canceled int, diverted int")
+
+
+def exchanges_with(df, column):
+    """How many shuffles of the plan carry ``column``."""
+    found, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        node = node.initialPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
+        output, children = node.output(), node.children()
+        found += node.nodeName() == "Exchange" and any(output.apply(i).name() == column for i in range(output.size()))
+        nodes += [children.apply(i) for i in range(children.size())]
+    return found
+
+
+def test_missed_connections_by_hand(spark):
+    """Late flights at midnight, over several days, to their own origin and to places without departures."""
+    rnd, rows = random.Random(5), []
+    for i in range(300):
+        origin, dest = rnd.choice(["A", "A", "B", "C"]), rnd.choice(["A", "A", "B", "D"])
+        out, back = rnd.choice([0, 5, 1200, 2330, 2359]), rnd.choice([0, 10, 1230, 2329, 2330])
+        rows.append((f"f{i % 3}", i, (2008, 2, rnd.choice([27, 28, 29])), (out, back, rnd.choice([-3, 0, 1, 40, 700, 5000]), rnd.choice([0, 0, 3, 90])), origin, dest, 0, 0))
+    rows += rows[:20]  # repeated lines are flights of their own
+    minutes = lambda clock: clock // 100 * 60 + clock % 100
+    midnight = lambda date: (dt.date(*date) - dt.date(1970, 1, 1)).days * 1440
+    leaves = [midnight(r[2]) + minutes(r[3][0]) + r[3][3] for r in rows]
+    expected = []
+    for i, (name, line, date, (out, back, late, _), _, dest, _, _) in enumerate(rows):
+        start = midnight(date) + minutes(back) + (1440 if back < out else 0) + 30
+        if late > 0:
+            missed = sum(j != i and rows[j][4] == dest and start <= leaves[j] < start + late for j in range(len(rows)))
+            expected.append((name, line, dest, late, missed))
+    odd = [("odd", 1, (2008, 2, 28), (1200, 1300, 60, 0), "Z", None, 0, 0), ("odd", 2, (2008, 2, 28), (1200, 1300, 60, 0), None, "D", 0, 0),
+           ("odd", 3, (2008, 2, 28), (1200, 1300, 60, None), "B", "D", 0, 0), ("odd", 4, (2008, 2, 28), (1200, 1300, 60, None), "D", "D", 0, 0)]
+    expected += [("odd", 2, "D", 60, 0), ("odd", 3, "D", 60, 0), ("odd", 4, "D", 60, None)]  # nobody lands at an unknown place
+    got = FL.missed_connections(spark.createDataFrame(rows + odd, FLOWN).repartition(5)).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
+
+
+def test_missed_connections_shuffles_late_flights_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert exchanges_with(FL.missed_connections(spark.createDataFrame([], FLOWN)), "file_name") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
