sliding_ngrams: shuffle lines once, not their token arrays

Symptom: sliding_ngrams wrote 122 MB of shuffle for 13 MB of play lines; ngram_counts, which builds on it, wrote 188 MB.
Evidence: every line's token array crossed two shuffles, one for the order (53 MB) and one to look at the next line (60 MB), and lines were tokenised twice, as the sort samples its input.
Fix: lines are sorted as text and tokenised afterwards. N-grams within a line are cut in place, with positions counted per partition; only the first and last tokens of a line are shuffled again, for n-grams across lines.
Effect: at 1 GB of input CPU 324 -> 218 s, shuffle 1.22 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 151 -> 101 MB; at 6 GB of input CPU 976 -> 636 s, shuffle 7.35 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 329 -> 252 s, shuffle 1.22 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 151 -> 101 MB.

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 _PART, _MONO = "__part", "__mono"
 
 
-def _sorted_checkpoint(df: DataFrame, order: list) -> DataFrame:
-    ordered = (df.orderBy(*order)
+def _sorted_checkpoint(df: DataFrame, order: list, *columns: Column) -> DataFrame:
+    """``df`` in ``order``; ``columns``, if given, are computed after the sort and kept in place of its own."""
+    ordered = (df.orderBy(*order).select(*columns or ["*"])
                .withColumn(_PART, F.spark_partition_id())
                .withColumn(_MONO, F.monotonically_increasing_id()))
     return ordered.checkpoint(eager=True)
@@ -88,29 +89,31 @@ def with_latest(df: DataFrame, order: list, value: Column, name: str) -> DataFra
             .drop(_PART, _MONO, "__value", "__local", "__before"))
 
 
-def with_following_tokens(df: DataFrame, order: list, tokens: str, n: int) -> DataFrame:
-    """Add ``start``, the tokens before each row in ``order``, and ``following``, the next ``n`` tokens after it.
+def with_following_tokens(df: DataFrame, order: list, tokens: Column, n: int) -> DataFrame:
+    """``(pos, run)``: each token along the rows in ``order``, numbered from 1, with the ``n`` tokens after it.
 
-    Every row must hold at least one token. Rows stay whole: each one looks at
-    the first tokens of the next ``n`` rows, and at the end of a sorted
-    partition at those of the next partitions, which hold ``n`` tokens each.
+    Tokens with fewer than ``n`` after them, at the very end, are left out. Rows
+    are shuffled once, for their order, and split into ``tokens`` after that. Runs
+    within a row are cut from it in place. For those that go on in later rows,
+    the first and last tokens of each row meet by the position where a run starts.
     """
-    ordered = _sorted_checkpoint(df, order).withColumn("__head", F.slice(tokens, 1, n))
-    rows = Window.partitionBy(_PART).orderBy(_MONO)
-    near = F.flatten(F.collect_list("__head").over(rows.rowsBetween(1, max(n, 1))))
-    done = F.sum(F.size(tokens).cast("long")).over(rows.rowsBetween(Window.unboundedPreceding, -1))
-    local = ordered.withColumns({"__near": near, "__done": F.coalesce(done, F.lit(0))})
-    parts = ordered.groupBy(_PART).agg(F.sum(F.size(tokens).cast("long")).alias("__w"), F.min(_MONO).alias("__first"))
-    heads = (local.join(F.broadcast(parts), _PART).filter(F.col(_MONO) == F.col("__first"))
-             .select(_PART, "__w", F.slice(F.concat("__head", "__near"), 1, n).alias("__opening")))
-    by_part = Window.orderBy(_PART)
-    around = heads.select(
-        _PART, F.coalesce(F.sum("__w").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
-        F.flatten(F.collect_list("__opening").over(by_part.rowsBetween(1, max(n, 1)))).alias("__far"))
-    return (local.join(F.broadcast(around), _PART)
-            .withColumns({"start": F.col("__before") + F.col("__done"),
-                          "following": F.slice(F.concat("__near", "__far"), 1, n)})
-            .drop(_PART, _MONO, "__head", "__near", "__done", "__before", "__far"))
+    ordered = _sorted_checkpoint(df, order, F.coalesce(tokens, F.array().cast("array<string>")).alias("__tokens"))
+    offsets = _partition_offsets(ordered, F.size("__tokens").cast("long")).select(_PART, "__before")
+    row_in_part = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # the upper bits number the partition
+    placed = (ordered.select(_PART, "__tokens", F.size("__tokens").alias("size"), F.posexplode("__tokens").alias("i", "token"))
+              .withColumn("__local", row_in_part).join(F.broadcast(offsets), _PART)
+              .withColumn("pos", F.col("__before") + F.col("__local") + 1))
+    fits = lambda first: (first >= 0) & (first + n < F.col("size"))
+    inside = placed.filter(fits(F.col("i"))).select("pos", F.slice("__tokens", F.col("i") + 1, n + 1).alias("run"))
+    # A token is the k-th of the run that starts k tokens before it.
+    shared = (placed.filter((F.col("i") < n) | ~fits(F.col("i")))
+              .select("pos", "i", "size", "token", F.explode(F.sequence(F.lit(0), F.lit(n))).alias("k"))
+              .filter(~fits(F.col("i") - F.col("k"))))
+    places = [f"t{k}" for k in range(n + 1)]
+    across = (shared.groupBy((F.col("pos") - F.col("k")).alias("pos"))
+              .agg(*[F.max(F.when(F.col("k") == k, F.col("token"))).alias(place) for k, place in enumerate(places)])
+              .dropna().select("pos", F.array(*places).alias("run")))
+    return inside.unionByName(across)
 
 
 def top_k(df: DataFrame, k: int, order: list, name: str = "rank") -> DataFrame:

@@ -182,19 +182,9 @@ def top_phrases(lines: DataFrame, pattern: str = "% love % %", k: int = 100, tex
 
 
 def sliding_ngrams(lines: DataFrame, n: int, order: tuple = ("file_name", "line_no"), text: str = "line") -> DataFrame:
-    """``(pos, ngram)``: every run of ``n`` adjacent word tokens along the whole corpus.
-
-    Each line forms its own n-grams and borrows only the next ``n - 1`` tokens
-    of the lines after it, so single tokens never cross a shuffle; runs still
-    cross line and file ends.
-    """
-    per_line = lines.select(*order, word_tokens(text).alias("toks")).filter(F.size("toks") > 0)
-    placed = with_following_tokens(per_line, [F.col(c) for c in order], "toks", n - 1)
-    run = placed.select("start", F.size("toks").alias("size"), F.concat("toks", "following").alias("run"))
-    shifted = F.arrays_zip(*[F.slice("run", j + 1, F.col("size")).alias(f"t{j}") for j in range(n)])
-    words = [F.col(f"w.t{j}") for j in range(n)]
-    return (run.select("start", F.posexplode(shifted).alias("i", "w")).filter(words[-1].isNotNull())
-            .select((F.col("start") + F.col("i") + 1).cast("long").alias("pos"), F.concat_ws(" ", *words).alias("ngram")))
+    """``(pos, ngram)``: every run of ``n`` adjacent word tokens along the whole corpus, across line and file ends."""
+    runs = with_following_tokens(lines.select(*order, text), [F.col(c) for c in order], word_tokens(text), n - 1)
+    return runs.select("pos", F.concat_ws(" ", "run").alias("ngram"))
 
 
 def ngram_counts(grams: DataFrame) -> DataFrame:

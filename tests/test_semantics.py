@@ -487,14 +487,15 @@ FLOWN = ("file_name string, line_no int, date struct<year:int,month:int,dayOfMon
          "depDelay:int>, origin string, dest string, canceled int, diverted int")
 
 
-def exchanges_with(df, column):
-    """How many shuffles of the plan carry ``column``."""
-    found, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+def shuffled_columns(df):
+    """The columns, with their types, that each shuffle of the plan carries."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         node = node.initialPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
         output, children = node.output(), node.children()
-        found += node.nodeName() == "Exchange" and any(output.apply(i).name() == column for i in range(output.size()))
+        if node.nodeName() == "Exchange":
+            found.append({output.apply(i).name(): output.apply(i).dataType().typeName() for i in range(output.size())})
         nodes += [children.apply(i) for i in range(children.size())]
     return found
 
@@ -526,6 +527,25 @@ def test_missed_connections_by_hand(spark):
 def test_missed_connections_shuffles_late_flights_once(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert exchanges_with(FL.missed_connections(spark.createDataFrame([], FLOWN)), "file_name") == 1
+        shuffles = shuffled_columns(FL.missed_connections(spark.createDataFrame([], FLOWN)))
+        assert sum("file_name" in columns for columns in shuffles) == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 4])
+def test_sliding_ngrams_of_odd_lines(spark, n):
+    """Lines without text or words, with one word, and lines that come twice."""
+    texts = ["One", None, "", "two three", "...", "four", "five", "two three", "six seven eight nine ten eleven", None, "12", "a_b c"]
+    rows = [("f", i, s) for i, s in enumerate(texts)] + [("g", 1, "twice over"), ("g", 1, "twice over"), ("g", None, "first"), (None, 5, "zero")]
+    words = " ".join(["zero", *(s.lower() for s in texts if s and s != "..."), "first", "twice over twice over"]).split()
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = T.sliding_ngrams(df.repartition(3), n).orderBy("pos")
+    assert got.dtypes == [("pos", "bigint"), ("ngram", "string")]
+    assert [tuple(r) for r in got.collect()] == [(p + 1, " ".join(words[p:p + n])) for p in range(len(words) - n + 1)]
+    assert T.sliding_ngrams(lines_df(spark, ["", "a"]), 2).count() == T.sliding_ngrams(lines_df(spark, []), n).count() == 0
+
+
+def test_sliding_ngrams_shuffle_no_whole_lines_after_the_sort(spark):
+    shuffles = shuffled_columns(T.sliding_ngrams(lines_df(spark, ["a b c", "d"]), 2))
+    assert shuffles and not [columns for columns in shuffles if "array" in columns.values()]
